@@ -347,13 +347,15 @@ def join_chain(t: RentalTables) -> DataFrame:
     last so the largest intermediate result is formed only once.
     """
     renters = t.renter.select(F.col("customer_id").alias("renter_id"), "customer_id", "address_id")
+    towns = t.city.select(F.col("city_id").alias("town_id"), "city")
     chain = (
         t.film.select("film_id")
         .join(t.inventory.select("inventory_id", "film_id"), "film_id", "left")
         .join(t.rental.select("rental_id", "inventory_id", F.col("customer_id").alias("renter_id")), "inventory_id", "left")
         .join(renters, "renter_id", "left")
-        .join(t.address.select("address_id", "city_id"), "address_id", "left")
-        .join(F.broadcast(t.city.select("city_id", "city")), "city_id", "left")
+        .join(t.address.select("address_id", F.col("city_id").alias("address_city_id")), "address_id", "left")
+        .join(F.broadcast(towns), F.col("address_city_id") == F.col("town_id"), "left")
+        .withColumnRenamed("town_id", "city_id")
     )
     named = t.film_category.select("film_id", "category_id").join(
         F.broadcast(t.category.select("category_id", "name")), "category_id", "left"
