@@ -10,8 +10,12 @@ read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelstat.plans import basics, reports
+from reelstat.functions.dates import as_date
+from reelstat.plans import basics, feed_columns, reports, snapshots
+from reelstat.session import fresh_work_dir
+from reelstat.sources import feed
 from reelstat.sources.tables import RentalTables
 from reelstat.sources.tables import table_scan as scan
 
@@ -236,3 +240,124 @@ def top_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 def union_all(spark: SparkSession, root: str) -> DataFrame:
     return basics.union_all(_t(spark, root))
+
+
+# Feed snapshots -------------------------------------------------------------
+#
+# Defaults are the feed loader's usual parameters: the backfill covers
+# 2021-01-01 to 2021-04-18, the daily schedule 2021-07-19 to 2021-08-23, and the
+# feed's answers span 2021-01-01 to 2021-08-31.
+
+BACKFILL_FROM, BACKFILL_TO = "2021-01-01", "2021-04-18"
+FEED_SPAN_FROM, FEED_SPAN_TO = "2021-01-01", "2021-08-31"
+
+
+def _store(spark: SparkSession, purpose: str) -> snapshots.SnapshotStore:
+    return snapshots.SnapshotStore(fresh_work_dir(spark, purpose))
+
+
+def snapshot_source(spark: SparkSession, root: str) -> DataFrame:
+    """Typed answers for every day of the backfill range, one row per request."""
+    return feed.responses_for_days(feed.read_capture(spark, root), BACKFILL_FROM, BACKFILL_TO)
+
+
+def snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill the range into a new store and read the stored records back."""
+    store = _store(spark, "snapshot-backfill")
+    snapshots.backfill(feed.read_capture(spark, root), store, BACKFILL_FROM, BACKFILL_TO)
+    return snapshots.read_records(spark, store, BACKFILL_FROM, BACKFILL_TO)
+
+
+def snapshot_one_day(spark: SparkSession, root: str, day: str = "2021-06-15") -> DataFrame:
+    """Load one day into a new store and read that day back."""
+    store = _store(spark, "snapshot-one-day")
+    loaded = snapshots.load_day(feed.read_capture(spark, root), store, day)
+    return snapshots.read_records(spark, store, loaded, loaded)
+
+
+def partitioned_json_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Store every day's current snapshot as JSON lines per day folder and read it back."""
+    store = _store(spark, "snapshot-sink")
+    snapshots.load_all_days(feed.read_capture(spark, root), store)
+    return snapshots.read_records(spark, store)
+
+
+def quarantine_failed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Load every day and list the failed answers from the quarantine table."""
+    store = _store(spark, "snapshot-quarantine")
+    snapshots.load_all_days(feed.read_capture(spark, root), store)
+    return snapshots.quarantine_report(snapshots.read_quarantine(spark, store))
+
+
+def overwrite_dates(spark: SparkSession, root: str, rerun_from: str = "2021-03-01", rerun_to: str = "2021-03-31") -> DataFrame:
+    """Store every day's first good answer, rerun a month with the latest ones, read all back.
+
+    Only the rerun days change; an empty latest answer empties its day.
+    """
+    capture = feed.read_capture(spark, root)
+    store = _store(spark, "snapshot-overwrite")
+    snapshots.load_all_days(capture, store, pick=snapshots.EARLIEST)
+    snapshots.backfill(capture, store, rerun_from, rerun_to, pick=snapshots.LATEST)
+    return snapshots.read_records(spark, store)
+
+
+def snapshot_readback(spark: SparkSession, root: str, date_from: str = "2021-02-01", date_to: str = "2021-02-28") -> DataFrame:
+    """Store every day, then read one month's folders back with the product id typed."""
+    store = _store(spark, "snapshot-readback")
+    snapshots.load_all_days(feed.read_capture(spark, root), store)
+    return snapshots.typed_records(snapshots.read_records(spark, store, date_from, date_to))
+
+
+def snapshot_load_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the feed span: answers, failures, loaded flag and stored record count."""
+    responses = feed.typed_responses(feed.read_capture(spark, root))
+    return snapshots.load_status(spark, responses, FEED_SPAN_FROM, FEED_SPAN_TO)
+
+
+def out_of_stock_days_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Store every day, then count days and records per product over the stored snapshots."""
+    store = _store(spark, "snapshot-products")
+    snapshots.load_all_days(feed.read_capture(spark, root), store)
+    return snapshots.out_of_stock_days_per_product(snapshots.read_records(spark, store))
+
+
+def replay_quarantined_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store first answers, then reload every quarantined day; return the replayed days' records."""
+    capture = feed.read_capture(spark, root)
+    store = _store(spark, "snapshot-replay")
+    snapshots.load_all_days(capture, store, pick=snapshots.EARLIEST)
+    days = snapshots.replay_quarantined(capture, store, spark)
+    return snapshots.read_records(spark, store).join(F.broadcast(days), "process_date", "left_semi")
+
+
+# Feed answers, one expression at a time --------------------------------------
+
+DEFAULT_TODAY = "2021-08-23"
+
+
+def parse_date(spark: SparkSession, root: str) -> DataFrame:
+    return feed_columns.parse_date(feed.read_capture(spark, root))
+
+
+def add_days(spark: SparkSession, root: str) -> DataFrame:
+    return feed_columns.add_days(feed.read_capture(spark, root))
+
+
+def default_date(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) -> DataFrame:
+    return feed_columns.default_date(feed.read_capture(spark, root), as_date(today))
+
+
+def concat_strings(spark: SparkSession, root: str) -> DataFrame:
+    return feed_columns.snapshot_file_keys(feed.read_capture(spark, root))
+
+
+def json_array_rows(spark: SparkSession, root: str) -> DataFrame:
+    return feed_columns.array_rows(feed.read_capture(spark, root))
+
+
+def json_field(spark: SparkSession, root: str) -> DataFrame:
+    return feed_columns.product_ids(feed.read_capture(spark, root))
+
+
+def json_encode(spark: SparkSession, root: str) -> DataFrame:
+    return feed_columns.encode_metadata(feed.read_capture(spark, root))
