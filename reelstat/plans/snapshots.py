@@ -38,6 +38,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from reelstat.functions.dates import as_date, check_range, date_range
 from reelstat.functions.feed_json import array_length, failure_reason, parse_records, product_id
@@ -115,9 +116,15 @@ def choose_snapshots(classified: DataFrame, pick: str = LATEST) -> DataFrame:
     ``response_id``); ``earliest`` the first one, as the first daily run stored it.
     Columns: ``process_date, response_id, fetched_at, records``.
     """
+    good = classified.where(F.col("reason").isNull())
+    return choose_among(good.select("process_date", "response_id", "fetched_at", "records"), pick)
+
+
+def choose_among(good: DataFrame, pick: str = LATEST) -> DataFrame:
+    """The snapshot of each day among good answers ``(process_date, response_id, fetched_at, records)``."""
     key, how = _version(pick)
-    good = classified.where(F.col("reason").isNull() & F.col("process_date").isNotNull())
     agg = F.max if how == "max" else F.min
+    good = good.where(F.col("process_date").isNotNull())
     chosen = good.groupBy("process_date").agg(agg(F.struct(key.alias("v"), "records")).alias("c"))
     return chosen.select(
         "process_date",
@@ -167,15 +174,14 @@ def append_quarantine(classified: DataFrame, store: SnapshotStore) -> None:
     failed.write.mode("append").partitionBy("process_date").parquet(store.quarantine)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def read_part(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read one part of a store; a part never written yet reads as empty."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _day_filter(df: DataFrame, date_from, date_to) -> DataFrame:
@@ -190,25 +196,18 @@ def read_records(
     spark: SparkSession, store: SnapshotStore, date_from: dt.date | str | None = None, date_to: dt.date | str | None = None
 ) -> DataFrame:
     """Stored records ``(process_date, pos, record)``; a day range prunes day folders."""
-    if not _exists(spark, store.records):
-        return _empty(spark, RECORDS_SCHEMA).select("process_date", "pos", "record")
-    df = spark.read.schema(RECORDS_SCHEMA).json(store.records)
+    df = read_part(spark, store.records, RECORDS_SCHEMA, "json")
     df = _day_filter(df, date_from, date_to)
     return df.where(F.col("pos").isNotNull()).select("process_date", "pos", "record")
 
 
 def read_manifest(spark: SparkSession, store: SnapshotStore) -> DataFrame:
-    if not _exists(spark, store.manifest):
-        return _empty(spark, MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(store.manifest)
+    return read_part(spark, store.manifest, MANIFEST_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """Failed answers ``(response_id, process_date, status, reason, error, fetched_at)``, each once."""
-    if not _exists(spark, store.quarantine):
-        df = _empty(spark, QUARANTINE_SCHEMA)
-    else:
-        df = spark.read.schema(QUARANTINE_SCHEMA).parquet(store.quarantine)
+    df = read_part(spark, store.quarantine, QUARANTINE_SCHEMA)
     return df.dropDuplicates(["response_id"]).select(
         "response_id", "process_date", "status", "reason", "error", "fetched_at"
     )

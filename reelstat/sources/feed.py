@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.dates import as_date, check_range, parse_day
-from reelstat.sources.tables import read_table
+from reelstat.sources.tables import read_table, schema_of
 
 # Typed answers: the requested day parsed to a date.
 RESPONSE_COLUMNS = ("response_id", "process_date", "fetched_at", "status", "body", "error")
@@ -55,3 +55,15 @@ def responses_for_day_set(capture: DataFrame, days: DataFrame) -> DataFrame:
     """
     typed = typed_responses(capture)
     return typed.join(F.broadcast(days.select("process_date").distinct()), "process_date", "left_semi")
+
+
+def read_capture_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answers arriving as Parquet files in a landing folder, as a streaming DataFrame.
+
+    Files are picked up in arrival order; the stream's checkpoint records which
+    files were processed, so a restart reads only new ones.
+    """
+    reader = spark.readStream.schema(schema_of("stock_feed"))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landing)
