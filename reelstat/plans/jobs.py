@@ -361,3 +361,13 @@ def json_field(spark: SparkSession, root: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, root: str) -> DataFrame:
     return feed_columns.encode_metadata(feed.read_capture(spark, root))
+
+
+# All reports at once --------------------------------------------------------
+
+
+def all_rental_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the nine rental reports over shared scans to a new folder; list what was written."""
+    from reelstat.plans.batch import write_rental_reports
+
+    return write_rental_reports(_t(spark, root), fresh_work_dir(spark, "rental-reports"))

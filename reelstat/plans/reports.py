@@ -88,6 +88,41 @@ def category_names_per_film(t: RentalTables) -> DataFrame:
     return t.film.select("film_id").join(named, "film_id", "left")
 
 
+def segment_hours_per_film(t: RentalTables, segments: list[tuple[str, Column]] | None = None) -> DataFrame:
+    """``(title, film_id, hours)``: rounded hours of the rentals of segment renters, per film.
+
+    A film appears under a segment when any of its rentals has a renter living in
+    the segment; ``hours`` is NULL when all those rentals are open.
+    """
+    hours = t.rental.select("inventory_id", "customer_id", rental_hours("rental_date", "return_date").alias("hours"))
+    in_segment = hours.join(segment_renters(t, segments), "customer_id")
+    return (
+        in_segment.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("title", "film_id")
+        .agg(F.sum("hours").alias("hours"))
+    )
+
+
+class FilmFacts:
+    """Per-film totals the reports are built on, each computed from its own scan.
+
+    Reports accept any provider with these three methods; ``plans.batch`` supplies
+    one that computes all of them in a single pass for running every report at once.
+    """
+
+    def __init__(self, t: RentalTables):
+        self.t = t
+
+    def rentals(self) -> DataFrame:
+        return rentals_per_film(self.t)
+
+    def revenue(self) -> DataFrame:
+        return revenue_per_film(self.t)
+
+    def segment_hours(self, segments: list[tuple[str, Column]] | None = None) -> DataFrame:
+        return segment_hours_per_film(self.t, segments)
+
+
 # ---------------------------------------------------------------------------
 # Films per category
 # ---------------------------------------------------------------------------
@@ -126,13 +161,14 @@ def _group_by_actor(per_id: DataFrame, t: RentalTables, measure: str) -> DataFra
     return joined.groupBy("actor_id", "first_name", "last_name").agg(F.sum(measure).alias(measure))
 
 
-def actor_rental_counts(t: RentalTables) -> DataFrame:
+def actor_rental_counts(t: RentalTables, facts: FilmFacts | None = None) -> DataFrame:
     """``(actor_id, first_name, last_name, rents)``: rental credits per actor group.
 
     Every cast credit of a film is credited with every rental of its copies; only
     films with a ``film`` row count. Groups without credits are absent.
     """
-    film_rentals = rentals_per_film(t).join(t.film.select("film_id"), "film_id")
+    facts = facts or FilmFacts(t)
+    film_rentals = facts.rentals().join(t.film.select("film_id"), "film_id")
     per_id = (
         t.film_actor.select(F.col("actor_id").alias("bridge_actor_id"), "film_id")
         .join(film_rentals, "film_id")
@@ -142,9 +178,9 @@ def actor_rental_counts(t: RentalTables) -> DataFrame:
     return _group_by_actor(per_id, t, "rents")
 
 
-def top_actors_by_rentals(t: RentalTables, k: int = 10) -> DataFrame:
+def top_actors_by_rentals(t: RentalTables, k: int = 10, facts: FilmFacts | None = None) -> DataFrame:
     """``(actor_id, first_name, last_name)`` of the ``k`` actor groups with most credits."""
-    counts = actor_rental_counts(t)
+    counts = actor_rental_counts(t, facts)
     best = top_k(counts, [F.col("rents").desc(), F.col("actor_id").asc_nulls_last()], k)
     return best.select("actor_id", "first_name", "last_name")
 
@@ -215,7 +251,7 @@ def top_actors_in_category(t: RentalTables, category: str = DEFAULT_CATEGORY, ra
 # ---------------------------------------------------------------------------
 
 
-def category_revenue_totals(t: RentalTables) -> DataFrame:
+def category_revenue_totals(t: RentalTables, facts: FilmFacts | None = None) -> DataFrame:
     """``(name, revenue)``: payments per category name, for every group any film reaches.
 
     Names are merged as stored (ids sharing a name merge); uncategorised films,
@@ -223,16 +259,19 @@ def category_revenue_totals(t: RentalTables) -> DataFrame:
     credits its full revenue to both.
     """
     # One row per film row and bridge row, each carrying its film's whole revenue.
-    per_film_name = category_names_per_film(t).join(revenue_per_film(t), "film_id", "left")
+    facts = facts or FilmFacts(t)
+    per_film_name = category_names_per_film(t).join(facts.revenue(), "film_id", "left")
     return per_film_name.groupBy("name").agg(F.sum("revenue").cast("decimal(15,2)").alias("revenue"))
 
 
-def top_category_by_revenue(t: RentalTables, k: int = 1, nulls_first: bool = True) -> DataFrame:
+def top_category_by_revenue(
+    t: RentalTables, k: int = 1, nulls_first: bool = True, facts: FilmFacts | None = None
+) -> DataFrame:
     """``(name)`` of the category group(s) with the largest revenue.
 
     With ``nulls_first`` a group with no revenue ranks above every number.
     """
-    totals = category_revenue_totals(t)
+    totals = category_revenue_totals(t, facts)
     return top_k(totals, [_desc("revenue", nulls_first), F.col("name").asc_nulls_last()], k).select("name")
 
 
@@ -296,7 +335,7 @@ def segment_renters(t: RentalTables, segments: list[tuple[str, Column]] | None =
 
 
 def segment_category_rental_hours(
-    t: RentalTables, segments: list[tuple[str, Column]] | None = None
+    t: RentalTables, segments: list[tuple[str, Column]] | None = None, facts: FilmFacts | None = None
 ) -> DataFrame:
     """``(title, name, sum_rental)``: rounded rental hours per segment and category name.
 
@@ -305,30 +344,28 @@ def segment_category_rental_hours(
     Rentals are filtered to segment renters and summed per film before meeting the
     category bridge, which then multiplies per-film totals.
     """
-    hours = t.rental.select("inventory_id", "customer_id", rental_hours("rental_date", "return_date").alias("hours"))
-    in_segment = hours.join(segment_renters(t, segments), "customer_id")
-    per_film = (
-        in_segment.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
-        .groupBy("title", "film_id")
-        .agg(F.sum("hours").alias("hours"))
-    )
+    facts = facts or FilmFacts(t)
     names = category_names_per_film(t).select("film_id", "name")
     return (
-        per_film.join(names, "film_id")
+        facts.segment_hours(segments)
+        .join(names, "film_id")
         .groupBy("title", "name")
         .agg(F.sum("hours").cast("decimal(28,2)").alias("sum_rental"))
     )
 
 
 def top_category_by_rental_hours(
-    t: RentalTables, segments: list[tuple[str, Column]] | None = None, nulls_first: bool = True
+    t: RentalTables,
+    segments: list[tuple[str, Column]] | None = None,
+    nulls_first: bool = True,
+    facts: FilmFacts | None = None,
 ) -> DataFrame:
     """``(title, name)``: per segment, the category name with the most rental hours.
 
     With ``nulls_first`` a NULL total counts as largest. Ties go to the smaller name,
     NULL last. A segment with no rentals gives no row.
     """
-    totals = segment_category_rental_hours(t, segments)
+    totals = segment_category_rental_hours(t, segments, facts)
     order = Window.partitionBy("title").orderBy(_desc("sum_rental", nulls_first), F.col("name").asc_nulls_last())
     return totals.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).select("title", "name")
 
