@@ -50,8 +50,11 @@ def segment_labels(segments: list[tuple[str, Column]]) -> Column:
 
 
 def any_segment(segments: list[tuple[str, Column]]) -> Column:
-    """True when the row is in at least one segment (a filter the scan can use)."""
+    """True when the row is in at least one segment; a filter the Parquet scan can use.
+
+    NULL (an unknown name) is treated as outside by ``where``.
+    """
     cond = None
     for _, test in segments:
         cond = test if cond is None else (cond | test)
-    return F.coalesce(cond, F.lit(False))
+    return cond

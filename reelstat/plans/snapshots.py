@@ -7,14 +7,15 @@ A *snapshot store* is one folder with four parts:
     one line per array element in order, repeats kept. A day whose snapshot is an
     empty array holds one marker line ``{}`` so that rewriting it still empties it;
     readers drop markers.
-``manifest/process_date=.../*.parquet``
-    Which answer each stored day came from (``response_id``, ``fetched_at``) and
-    how many records it had. Streaming loads use it to never replace a day with an
-    older answer.
-``quarantine/process_date=.../*.parquet``
-    Every failed answer with its status, reason and error, appended by each load.
-    Readers de-duplicate on ``response_id``, so retried or repeated loads are
-    harmless.
+``manifest/*.parquet``
+    An append-only log of which answer each load stored for each day
+    (``response_id``, ``fetched_at``, record count, load time). The latest entry
+    per day describes the stored day; streaming loads use it to never replace a
+    day with an older answer.
+``quarantine/*.parquet``
+    An append-only log of every failed answer with its day, status, reason and
+    error. Readers de-duplicate on ``response_id``, so retried or repeated loads
+    are harmless.
 ``pending/process_date=.../*.parquet``
     For streaming loads: the newest good answer of each day past the current end
     date, kept so that a restart with a later end date can load it.
@@ -33,6 +34,7 @@ reads them; the chosen set has one row per calendar day and is broadcast.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -48,7 +50,9 @@ LATEST = "latest"
 EARLIEST = "earliest"
 
 RECORDS_SCHEMA = "pos int, record string, process_date date"
-MANIFEST_SCHEMA = "response_id bigint, fetched_at timestamp_ntz, records bigint, process_date date"
+MANIFEST_SCHEMA = (
+    "process_date date, response_id bigint, fetched_at timestamp_ntz, records bigint, load_id bigint"
+)
 QUARANTINE_SCHEMA = (
     "response_id bigint, fetched_at timestamp_ntz, status int, reason string, error string, process_date date"
 )
@@ -158,12 +162,24 @@ def _overwrite_days(df: DataFrame):
 
 
 def write_records(records: DataFrame, store: SnapshotStore) -> None:
-    """Replace the stored records of exactly the days present in ``records``."""
-    _overwrite_days(records.select("pos", "record", "process_date")).json(store.records)
+    """Replace the stored records of exactly the days present in ``records``.
+
+    Rows are grouped by day first so each day is one file written by one task; a
+    day's rows come from a single answer, so no task receives more than one
+    answer's records per day. The partition count is fixed to the session's
+    shuffle parallelism so the day folders are written in parallel.
+    """
+    parallelism = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_day = records.repartition(parallelism, "process_date").select("pos", "record", "process_date")
+    _overwrite_days(by_day).json(store.records)
 
 
 def write_manifest(chosen: DataFrame, store: SnapshotStore) -> None:
-    _overwrite_days(chosen.select("response_id", "fetched_at", "records", "process_date")).parquet(store.manifest)
+    """Append which answer was stored for each day, stamped with this load's order."""
+    load_id = time.time_ns()
+    chosen.select(
+        "process_date", "response_id", "fetched_at", "records", F.lit(load_id).alias("load_id")
+    ).write.mode("append").parquet(store.manifest)
 
 
 def append_quarantine(classified: DataFrame, store: SnapshotStore) -> None:
@@ -171,7 +187,7 @@ def append_quarantine(classified: DataFrame, store: SnapshotStore) -> None:
     failed = classified.where(F.col("reason").isNotNull()).select(
         "response_id", "fetched_at", "status", "reason", "error", "process_date"
     )
-    failed.write.mode("append").partitionBy("process_date").parquet(store.quarantine)
+    failed.write.mode("append").parquet(store.quarantine)
 
 
 def read_part(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -202,7 +218,17 @@ def read_records(
 
 
 def read_manifest(spark: SparkSession, store: SnapshotStore) -> DataFrame:
-    return read_part(spark, store.manifest, MANIFEST_SCHEMA)
+    """The stored answer of each day: ``(process_date, response_id, fetched_at, records)``."""
+    log = read_part(spark, store.manifest, MANIFEST_SCHEMA)
+    latest = log.groupBy("process_date").agg(
+        F.max(F.struct("load_id", "fetched_at", "response_id", "records")).alias("m")
+    )
+    return latest.select(
+        "process_date",
+        F.col("m.response_id").alias("response_id"),
+        F.col("m.fetched_at").alias("fetched_at"),
+        F.col("m.records").alias("records"),
+    )
 
 
 def read_quarantine(spark: SparkSession, store: SnapshotStore) -> DataFrame:
