@@ -16,6 +16,10 @@ A *snapshot store* is one folder with four parts:
     An append-only log of every failed answer with its day, status, reason and
     error. Readers de-duplicate on ``response_id``, so retried or repeated loads
     are harmless.
+``capture/*.parquet``
+    For live fetches: every answer the feed gave, appended once per fetch, with
+    the columns of the captured answers table. Loads read answers from here, so
+    each answer is fetched exactly once and any load can be replayed.
 ``pending/process_date=.../*.parquet``
     For streaming loads: the newest good answer of each day past the current end
     date, kept so that a restart with a later end date can load it.
@@ -81,6 +85,10 @@ class SnapshotStore:
     def pending(self) -> str:
         return f"{self.root.rstrip('/')}/pending"
 
+    @property
+    def capture(self) -> str:
+        return f"{self.root.rstrip('/')}/capture"
+
 
 # ---------------------------------------------------------------------------
 # Classifying answers and choosing snapshots
@@ -295,6 +303,36 @@ def load_all_days(capture: DataFrame, store: SnapshotStore, pick: str = LATEST)
     load_responses(feed.typed_responses(capture), store, pick)
 
 
+def fetch_and_backfill(
+    spark: SparkSession,
+    store: SnapshotStore,
+    date_from: dt.date | str,
+    date_to: dt.date | str,
+    source_options: dict[str, str],
+) -> None:
+    """Ask the live feed for every day of a range, keep the answers, then load them.
+
+    The answers are appended to the store's capture log in one pass over the
+    source (one partition per day, fetched on executors); the backfill then reads
+    the log, so a retried task or a second action never asks the feed again.
+    """
+    from reelstat.sources.feed_source import register
+
+    lo, hi = as_date(date_from), as_date(date_to)
+    check_range(lo, hi)
+    register(spark)
+    answers = (
+        spark.read.format("outofstock_feed")
+        .options(**source_options)
+        .option("date_from", lo.isoformat())
+        .option("date_to", hi.isoformat())
+        .load()
+    )
+    answers.write.mode("append").parquet(store.capture)
+    captured = spark.read.schema(feed.schema_of("stock_feed")).parquet(store.capture)
+    backfill(captured, store, lo, hi)
+
+
 def replay_quarantined(capture: DataFrame, store: SnapshotStore, spark: SparkSession) -> DataFrame:
     """Reload every day that has a quarantined answer; returns the replayed days.
 

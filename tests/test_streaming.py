@@ -60,3 +60,35 @@ def test_restart_loads_only_new_answers_and_later_days(spark, scratch):
     # Nothing new: a restart processes no answers and changes nothing.
     assert run(spark, landing, store, "2021-07-21", checkpoint) == 0
     assert contents(spark, store) == {"2021-07-19": [{"Product_id": 6}], "2021-07-21": [{"Product_id": 3}]}
+
+
+def test_live_source_stream_asks_each_day_once(spark, scratch):
+    from reelstat.sources.feed_source import register
+
+    folder = os.path.join(scratch, "answers")
+    os.makedirs(folder)
+    for day, body in {"2021-07-19": '[{"Product_id": 1}]', "2021-07-20": "[]", "2021-07-21": '[{"Product_id": 3}]'}.items():
+        with open(os.path.join(folder, f"{day}.json"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    register(spark)
+    store = SnapshotStore(os.path.join(scratch, "store"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def run_to(end):
+        stream = (
+            spark.readStream.format("outofstock_feed")
+            .option("transport", "files")
+            .option("path", folder)
+            .option("date_from", "2021-07-19")
+            .option("date_to", end)
+            .load()
+        )
+        query = start_incremental_load(stream, store, "2021-07-19", end, checkpoint)
+        query.awaitTermination()
+        return sum(p["numInputRows"] for p in query.recentProgress)
+
+    assert run_to("2021-07-20") == 2
+    assert contents(spark, store) == {"2021-07-19": [{"Product_id": 1}]}
+    assert run_to("2021-07-22") == 2
+    assert contents(spark, store) == {"2021-07-19": [{"Product_id": 1}], "2021-07-21": [{"Product_id": 3}]}
+    assert {r.process_date.isoformat() for r in snapshots.read_quarantine(spark, store).collect()} == {"2021-07-22"}
