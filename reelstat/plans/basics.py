@@ -271,3 +271,17 @@ def union_all(t: RentalTables) -> DataFrame:
     for branch in branches[1:]:
         out = out.unionByName(branch)
     return out
+
+
+def renters_sharing_address(t: RentalTables) -> DataFrame:
+    """Renters whose address is shared, with how many other renters are registered there.
+
+    The table meets itself on ``address_id`` through a per-address count joined
+    back, so an address holding many renters costs one row per renter rather than
+    one per pair.
+    """
+    housed = t.renter.where(F.col("address_id").isNotNull()).select("customer_id", "address_id")
+    counted = with_group_total(housed, ["address_id"], F.count(F.lit(1)), "residents")
+    return counted.where(F.col("residents") > 1).select(
+        "customer_id", "address_id", (F.col("residents") - 1).alias("others")
+    )

@@ -371,3 +371,7 @@ def all_rental_reports(spark: SparkSession, root: str) -> DataFrame:
     from reelstat.plans.batch import write_rental_reports
 
     return write_rental_reports(_t(spark, root), fresh_work_dir(spark, "rental-reports"))
+
+
+def renters_sharing_address(spark: SparkSession, root: str) -> DataFrame:
+    return basics.renters_sharing_address(_t(spark, root))
