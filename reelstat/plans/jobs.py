@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.dates import as_date
-from reelstat.plans import basics, feed_columns, reports, snapshots
+from reelstat.plans import basics, batch, feed_columns, reports, snapshots
 from reelstat.session import fresh_work_dir
 from reelstat.sources import feed
 from reelstat.sources.tables import RentalTables
@@ -368,9 +368,7 @@ def json_encode(spark: SparkSession, root: str) -> DataFrame:
 
 def all_rental_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write the nine rental reports over shared scans to a new folder; list what was written."""
-    from reelstat.plans.batch import write_rental_reports
-
-    return write_rental_reports(_t(spark, root), fresh_work_dir(spark, "rental-reports"))
+    return batch.write_rental_reports(_t(spark, root), fresh_work_dir(spark, "rental-reports"))
 
 
 def renters_sharing_address(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,7 @@ from pyspark.errors import AnalysisException
 from reelstat.functions.dates import as_date, check_range, date_range
 from reelstat.functions.feed_json import array_length, failure_reason, parse_records, product_id
 from reelstat.sources import feed
+from reelstat.sources.feed_source import register as register_feed_source
 
 LATEST = "latest"
 EARLIEST = "earliest"
@@ -316,11 +317,9 @@ def fetch_and_backfill(
     source (one partition per day, fetched on executors); the backfill then reads
     the log, so a retried task or a second action never asks the feed again.
     """
-    from reelstat.sources.feed_source import register
-
     lo, hi = as_date(date_from), as_date(date_to)
     check_range(lo, hi)
-    register(spark)
+    register_feed_source(spark)
     answers = (
         spark.read.format("outofstock_feed")
         .options(**source_options)
