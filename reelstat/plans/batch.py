@@ -10,6 +10,8 @@ so the nine report writes reuse it and a lost executor never forces a rescan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from reelstat.functions import cities
 from reelstat.functions.durations import rental_hours
 from reelstat.plans import reports
 from reelstat.plans.reports import FilmFacts
+from reelstat.session import cut_lineage
 from reelstat.sources.tables import RentalTables
 
 
@@ -26,7 +29,7 @@ class SharedFilmFacts(FilmFacts):
     def __init__(self, t: RentalTables, segments: list[tuple[str, Column]] | None = None):
         super().__init__(t)
         self.segments = segments or cities.default_segments()
-        self.table = self._build().checkpoint()
+        self.table = cut_lineage(self._build())
 
     def _build(self) -> DataFrame:
         t = self.t
@@ -99,17 +102,30 @@ def rental_reports(t: RentalTables, facts: FilmFacts | None = None) -> dict[str,
     }
 
 
-def write_rental_reports(t: RentalTables, out_root: str) -> DataFrame:
+def write_rental_reports(t: RentalTables, out_root: str, concurrency: int = 4) -> DataFrame:
     """Write each report to ``<out_root>/<report>`` as Parquet; return ``(report, path, rows)``.
 
-    Sorted reports keep their order across the written part files.
+    The per-film facts are computed once; the nine writes are then submitted from
+    ``concurrency`` driver threads so their (mostly small) jobs share the cluster
+    instead of queueing one after another. Sorted reports keep their order across
+    the written part files.
     """
+    root = out_root.rstrip("/")
+    reports_by_name = rental_reports(t)
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        written = list(pool.map(write, reports_by_name.items()))
+
     summary = None
-    for name, df in rental_reports(t).items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written = t.spark.read.parquet(path).groupBy().count().select(
+    for name in written:
+        path = f"{root}/{name}"
+        rows = t.spark.read.parquet(path).groupBy().count().select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), F.col("count").alias("rows")
         )
-        summary = written if summary is None else summary.unionByName(written)
+        summary = rows if summary is None else summary.unionByName(rows)
     return summary

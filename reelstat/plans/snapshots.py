@@ -48,6 +48,7 @@ from pyspark.errors import AnalysisException
 
 from reelstat.functions.dates import as_date, check_range, date_range
 from reelstat.functions.feed_json import array_length, failure_reason, parse_records, product_id
+from reelstat.session import cut_lineage
 from reelstat.sources import feed
 from reelstat.sources.feed_source import register as register_feed_source
 
@@ -339,7 +340,7 @@ def replay_quarantined(capture: DataFrame, store: SnapshotStore, spark: SparkSes
     answer stays as it was and its failures stay in the quarantine.
     """
     days = read_quarantine(spark, store).where(F.col("process_date").isNotNull()).select("process_date").distinct()
-    days = days.checkpoint()
+    days = cut_lineage(days)
     load_responses(feed.responses_for_day_set(capture, days), store, LATEST)
     return days
 

@@ -30,6 +30,7 @@ from reelstat.functions.dates import as_date, check_range
 from reelstat.functions.feed_json import array_length
 from reelstat.plans import snapshots
 from reelstat.plans.snapshots import SnapshotStore
+from reelstat.session import cut_lineage
 from reelstat.sources.feed import typed_responses
 
 
@@ -67,17 +68,17 @@ def load_batch(batch: DataFrame, store: SnapshotStore, start: dt.date, end: dt.d
             "process_date", "response_id", "fetched_at", array_length("body").cast("bigint").alias("records")
         )
         chosen = snapshots.choose_among(good.unionByName(parked_good))
-        fresh = _newer_than(chosen, snapshots.read_manifest(spark, store)).checkpoint()
+        fresh = cut_lineage(_newer_than(chosen, snapshots.read_manifest(spark, store)))
         bodies = in_range.select("response_id", "body").unionByName(pending.select("response_id", "body"))
         snapshots.write_records(snapshots.snapshot_records(bodies, fresh), store)
         snapshots.write_manifest(fresh, store)
 
         later_chosen = snapshots.choose_snapshots(snapshots.classify(later))
         later_fresh = _newer_than(later_chosen, _read_pending(spark, store))
-        parked = (
-            later.select("response_id", "body")
-            .join(F.broadcast(later_fresh.select("response_id", "process_date", "fetched_at")), "response_id")
-            .checkpoint()
+        parked = cut_lineage(
+            later.select("response_id", "body").join(
+                F.broadcast(later_fresh.select("response_id", "process_date", "fetched_at")), "response_id"
+            )
         )
         parked.select("response_id", "fetched_at", "body", "process_date").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
