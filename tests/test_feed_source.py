@@ -67,3 +67,23 @@ def test_fetch_and_backfill_keeps_answers_and_loads_good_days(spark, scratch):
     reasons = sorted((r.process_date.isoformat(), r.reason) for r in snapshots.read_quarantine(spark, store).collect())
     assert reasons == [("2021-01-03", "bad_body"), ("2021-01-04", "http_error")]
     assert spark.read.parquet(store.capture).count() == 4
+
+
+def test_connection_failure_becomes_a_no_response_row(spark, monkeypatch):
+    # Made-up credentials; nothing listens on the address, so every request fails to connect.
+    monkeypatch.setenv("FEED_TEST_USER", "someone")
+    monkeypatch.setenv("FEED_TEST_PASSWORD", "not-a-real-password")
+    register(spark)
+    rows = (
+        spark.read.format("outofstock_feed")
+        .option("url", "http://127.0.0.1:9")
+        .option("username_env", "FEED_TEST_USER")
+        .option("password_env", "FEED_TEST_PASSWORD")
+        .option("timeout", "2")
+        .option("date_from", "2021-01-01")
+        .option("date_to", "2021-01-02")
+        .load()
+        .collect()
+    )
+    assert sorted(r.process_date for r in rows) == ["2021-01-01", "2021-01-02"]
+    assert all(r.status is None and r.body is None and r.error for r in rows)
