@@ -13,7 +13,7 @@ Each report reads like its question but is planned for a large, skewed fact tabl
   rentals).
 * Global ranks avoid single-partition windows (see ``operators.ranking``).
 
-NULL ordering follows the reports' original dialect: in a descending sort NULL comes
+NULL ordering follows the PostgreSQL convention: in a descending sort NULL comes
 first, so a category with no revenue or hours wins unless ``nulls_first=False``.
 Ties at a cut go to the smaller key, NULL last. Entity ids (``film_id``,
 ``actor_id``, ...) are unique in their own tables; the reports rely on that only to

@@ -1,6 +1,6 @@
 """Loading the daily out-of-stock feed into per-day storage.
 
-A *snapshot store* is one folder with four parts:
+A *snapshot store* is one folder with five parts:
 
 ``records/process_date=YYYY-MM-DD/*.json``
     The day's current snapshot as JSON lines ``{"pos": n, "record": "<element>"}``,
@@ -51,6 +51,7 @@ from reelstat.functions.feed_json import array_length, failure_reason, parse_rec
 from reelstat.session import cut_lineage
 from reelstat.sources import feed
 from reelstat.sources.feed_source import register as register_feed_source
+from reelstat.sources.tables import schema_of
 
 LATEST = "latest"
 EARLIEST = "earliest"
@@ -329,7 +330,7 @@ def fetch_and_backfill(
         .load()
     )
     answers.write.mode("append").parquet(store.capture)
-    captured = spark.read.schema(feed.schema_of("stock_feed")).parquet(store.capture)
+    captured = spark.read.schema(schema_of("stock_feed")).parquet(store.capture)
     backfill(captured, store, lo, hi)
 
 
