@@ -59,3 +59,22 @@ def test_twelve_place_value_rounds_half_up(spark):
     # 1 us = 2.777...e-10 h, 2 us = 5.555...e-10 h.
     assert rows[0].num == Decimal("0.000000000278")
     assert rows[1].num == Decimal("0.000000000556")
+
+
+def test_random_lengths_match_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal as D
+
+    rnd = random.Random(11)
+    micros = [rnd.choice([-1, 1]) * rnd.randint(0, 400 * 3600 * 10**6) for _ in range(400)]
+    # Exact halves and near-halves of a hundredth of an hour.
+    micros += [18_000_000 + k * 36_000_000 + d for k in range(3) for d in (-1, 0, 1)]
+    micros += [-m for m in micros[-9:]]
+    rows = _lengths(spark, [dt.timedelta(microseconds=m) for m in micros])
+    for m, r in zip(micros, rows):
+        hours = D(m) / D(3_600_000_000)
+        assert r.sec == (D(m) / D(10**6)).quantize(D("0.000001"))
+        assert r.abs_h == abs(hours).quantize(D("0.01"), rounding=ROUND_HALF_UP)
+        assert r.h == hours.quantize(D("0.01"), rounding=ROUND_HALF_UP)
+        assert r.num == abs(hours).quantize(D("0.000000000001"), rounding=ROUND_HALF_UP)
+        assert abs(r.dbl - float(hours)) <= 1e-12 * max(1.0, abs(float(hours)))
