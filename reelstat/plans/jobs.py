@@ -28,66 +28,82 @@ def _t(spark: SparkSession, root: str) -> RentalTables:
 
 
 def films_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """``(category_id, category_name, num)``: bridge rows per category id, largest first."""
     return reports.films_per_category(_t(spark, root))
 
 
 def films_per_category_name(spark: SparkSession, root: str) -> DataFrame:
+    """``(cat_name, num)``: the same groups, named only; equal names stay separate rows."""
     return reports.films_per_category_name(_t(spark, root))
 
 
 def top_actors_by_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """``(actor_id, first_name, last_name)`` of the ``k`` actor groups with most credits."""
     return reports.top_actors_by_rentals(_t(spark, root))
 
 
 def actor_rental_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(actor_id, first_name, last_name, rents)``: rental credits per actor group."""
     return reports.actor_rental_counts(_t(spark, root))
 
 
 def top_actors_by_rental_duration(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` actor groups with the largest ``sum_rent``; a NULL total ranks first."""
     return reports.top_actors_by_rental_duration(_t(spark, root))
 
 
 def top_category_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """``(name)`` of the category group(s) with the largest revenue."""
     return reports.top_category_by_revenue(_t(spark, root), nulls_first=True)
 
 
 def top_category_by_revenue_nulls_last(spark: SparkSession, root: str) -> DataFrame:
+    """``(name)`` of the category group(s) with the largest revenue."""
     return reports.top_category_by_revenue(_t(spark, root), nulls_first=False)
 
 
 def category_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
+    """``(name, revenue)``: payments per category name, for every group any film reaches."""
     return reports.category_revenue_totals(_t(spark, root))
 
 
 def films_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """``(film_id, title)`` of films with no inventory row."""
     return reports.films_not_in_inventory(_t(spark, root))
 
 
 def top_actors_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """Actors in the ``ranks`` highest dense ranks of films in ``category``, ties kept."""
     return reports.top_actors_in_category(_t(spark, root))
 
 
 def category_actor_film_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(actor_id, cnt, pos)``: film credits per actor id in a category, with dense rank."""
     return reports.category_actor_film_counts(_t(spark, root))
 
 
 def customer_activity_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """``(c_id, city, ca, cna)`` for every city, by ``cna`` descending with NULL first."""
     return reports.customer_activity_by_city(_t(spark, root))
 
 
 def top_category_by_rental_hours(spark: SparkSession, root: str) -> DataFrame:
+    """``(title, name)``: per segment, the category name with the most rental hours."""
     return reports.top_category_by_rental_hours(_t(spark, root), nulls_first=True)
 
 
 def top_category_by_rental_hours_nulls_last(spark: SparkSession, root: str) -> DataFrame:
+    """``(title, name)``: per segment, the category name with the most rental hours."""
     return reports.top_category_by_rental_hours(_t(spark, root), nulls_first=False)
 
 
 def segment_category_rental_hours(spark: SparkSession, root: str) -> DataFrame:
+    """``(title, name, sum_rental)``: rounded rental hours per segment and category name."""
     return reports.segment_category_rental_hours(_t(spark, root))
 
 
 def join_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Every film joined outward through copies, rentals, renters, addresses and cities,"""
     return reports.join_chain(_t(spark, root))
 
 
@@ -95,150 +111,187 @@ def join_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored rental row and column, read with the declared schema."""
     return scan(spark, root, "rental")
 
 
 def project_alias(spark: SparkSession, root: str) -> DataFrame:
+    """Category columns renamed for joining: ``id`` and ``cat_name``."""
     return basics.project_alias(_t(spark, root))
 
 
 def literal_column(spark: SparkSession, root: str) -> DataFrame:
+    """Cities of the lower-case ``a`` segment tagged with the segment's label."""
     return basics.literal_column(_t(spark, root))
 
 
 def filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    """Categories whose name is exactly ``value`` (case, blanks and accents matter)."""
     return basics.filter_equals(_t(spark, root))
 
 
 def filter_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Cities whose name starts with ``prefix``, case-sensitive."""
     return basics.filter_prefix(_t(spark, root))
 
 
 def filter_like(spark: SparkSession, root: str) -> DataFrame:
+    """Cities whose name contains ``text`` (the ASCII hyphen-minus by default)."""
     return basics.filter_like(_t(spark, root))
 
 
 def string_left(spark: SparkSession, root: str) -> DataFrame:
+    """First character of every city name as stored."""
     return basics.string_left(_t(spark, root))
 
 
 def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
+    """Open rentals: no return date."""
     return basics.filter_is_null(_t(spark, root))
 
 
 def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Returned rentals, including returns dated before the rental."""
     return basics.filter_not_null(_t(spark, root))
 
 
 def filter_at_most(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals whose rounded absolute length in hours is at most ``bound``."""
     return basics.filter_at_most(_t(spark, root))
 
 
 def case_when(spark: SparkSession, root: str) -> DataFrame:
+    """Per renter, active and inactive flags that stay NULL when the status is unknown."""
     return basics.case_when(_t(spark, root))
 
 
 def timestamp_subtract(spark: SparkSession, root: str) -> DataFrame:
+    """Rental length as an ``interval day to second``."""
     return basics.timestamp_subtract(_t(spark, root))
 
 
 def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Rental length in seconds, exact to the microsecond, sign kept."""
     return basics.epoch_seconds(_t(spark, root))
 
 
 def divide(spark: SparkSession, root: str) -> DataFrame:
+    """Rental length in hours as a ``double``, not truncated, sign kept."""
     return basics.divide(_t(spark, root))
 
 
 def absolute(spark: SparkSession, root: str) -> DataFrame:
+    """Rental length in seconds made positive."""
     return basics.absolute(_t(spark, root))
 
 
 def cast_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Absolute rental length in hours as ``decimal(38,12)``, before rounding to hundredths."""
     return basics.cast_numeric(_t(spark, root))
 
 
 def round_half_up(spark: SparkSession, root: str) -> DataFrame:
+    """Signed rental length in hours rounded to 0.01, halves away from zero."""
     return basics.round_half_up(_t(spark, root))
 
 
 def rental_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Absolute rental length in hours rounded to 0.01, halves up; NULL for open rentals."""
     return basics.rental_hours(_t(spark, root))
 
 
 def format_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each rental's calendar day as ``YYYY-MM-DD``."""
     return basics.format_date(_t(spark, root))
 
 
 def left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every city with each of its addresses; cities without one keep a NULL address."""
     return basics.left_join(_t(spark, root))
 
 
 def inner_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each rental with the film of its copy; rentals of unknown copies are dropped."""
     return basics.inner_join(_t(spark, root))
 
 
 def anti_join(spark: SparkSession, root: str) -> DataFrame:
+    """Renters who never rented anything."""
     return basics.anti_join_renters(_t(spark, root))
 
 
 def semi_join(spark: SparkSession, root: str) -> DataFrame:
+    """Films filed under ``category`` (matched exactly), each listed once."""
     return basics.semi_join_films(_t(spark, root))
 
 
 def aggregate_then_join(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals per renter id (NULL ids as one group), named after counting."""
     return basics.aggregate_then_join(_t(spark, root))
 
 
 def group_count(spark: SparkSession, root: str) -> DataFrame:
+    """Returned rentals per staff member (non-NULL return dates only)."""
     return basics.group_count(_t(spark, root))
 
 
 def group_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Total paid per customer id; NULL ids form one group, refunds count negative."""
     return basics.group_sum(_t(spark, root))
 
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``(film_id, category_id)`` pairs of the bridge."""
     return basics.distinct_rows(_t(spark, root))
 
 
 def derived_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every film with its payment total, computed per film in a nested step."""
     return basics.derived_table(_t(spark, root))
 
 
 def window_count(spark: SparkSession, root: str) -> DataFrame:
+    """Each bridge row with the number of bridge rows of its category."""
     return basics.window_count(_t(spark, root))
 
 
 def window_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment with the total paid by its customer id (NULL ids as one group)."""
     return basics.window_sum(_t(spark, root))
 
 
 def window_conditional_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Each city-address-renter pairing with its city's active count (NULL if no status known)."""
     return basics.window_conditional_sum(_t(spark, root))
 
 
 def window_dense_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Films ranked by number of rentals, dense ranks without gaps (most rented is 1)."""
     return basics.window_dense_rank(_t(spark, root))
 
 
 def sort_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """All films by rental duration, longest first, unknown durations at the top."""
     return basics.sort_by_column(_t(spark, root))
 
 
 def sort_by_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Copies by how often they were rented, least rented first."""
     return basics.sort_by_expression(_t(spark, root))
 
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` most rented films; ties go to the smaller film id."""
     return basics.top_k(_t(spark, root))
 
 
 def top_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose rental count is among the ``n`` largest distinct counts, ties kept."""
     return basics.top_ranks(_t(spark, root))
 
 
 def union_all(spark: SparkSession, root: str) -> DataFrame:
+    """Both city segments stacked; a city in both appears twice."""
     return basics.union_all(_t(spark, root))
 
 
@@ -289,7 +342,9 @@ def quarantine_failed_dates(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.quarantine_report(snapshots.read_quarantine(spark, store))
 
 
-def overwrite_dates(spark: SparkSession, root: str, rerun_from: str = "2021-03-01", rerun_to: str = "2021-03-31") -> DataFrame:
+def overwrite_dates(
+    spark: SparkSession, root: str, rerun_from: str = "2021-03-01", rerun_to: str = "2021-03-31"
+) -> DataFrame:
     """Store every day's first good answer, rerun a month with the latest ones, read all back.
 
     Only the rerun days change; an empty latest answer empties its day.
@@ -301,7 +356,9 @@ def overwrite_dates(spark: SparkSession, root: str, rerun_from: str = "2021-03-0
     return snapshots.read_records(spark, store)
 
 
-def snapshot_readback(spark: SparkSession, root: str, date_from: str = "2021-02-01", date_to: str = "2021-02-28") -> DataFrame:
+def snapshot_readback(
+    spark: SparkSession, root: str, date_from: str = "2021-02-01", date_to: str = "2021-02-28"
+) -> DataFrame:
     """Store every day, then read one month's folders back with the product id typed."""
     store = _store(spark, "snapshot-readback")
     snapshots.load_all_days(feed.read_capture(spark, root), store)
@@ -336,30 +393,37 @@ DEFAULT_TODAY = "2021-08-23"
 
 
 def parse_date(spark: SparkSession, root: str) -> DataFrame:
+    """``(response_id, process_date, day)``: the requested day parsed, padded or not."""
     return feed_columns.parse_date(feed.read_capture(spark, root))
 
 
 def add_days(spark: SparkSession, root: str) -> DataFrame:
+    """``(response_id, day, next_day)``: the requested day and the day ``n`` later."""
     return feed_columns.add_days(feed.read_capture(spark, root))
 
 
 def default_date(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) -> DataFrame:
+    """``(response_id, day)``: the requested day, or ``today`` when it is missing or blank."""
     return feed_columns.default_date(feed.read_capture(spark, root), as_date(today))
 
 
 def concat_strings(spark: SparkSession, root: str) -> DataFrame:
+    """``(day, file_key)``: one row per requested day with its ``YYYY-MM-DD/YYYY-MM-DD.json`` key."""
     return feed_columns.snapshot_file_keys(feed.read_capture(spark, root))
 
 
 def json_array_rows(spark: SparkSession, root: str) -> DataFrame:
+    """``(response_id, pos, record)``: every element of every good answer, in order."""
     return feed_columns.array_rows(feed.read_capture(spark, root))
 
 
 def json_field(spark: SparkSession, root: str) -> DataFrame:
+    """``(response_id, pos, product_id)``: the typed product id of every good answer's elements."""
     return feed_columns.product_ids(feed.read_capture(spark, root))
 
 
 def json_encode(spark: SparkSession, root: str) -> DataFrame:
+    """``(response_id, doc)``: id, padded day, status and error as a JSON object with explicit nulls."""
     return feed_columns.encode_metadata(feed.read_capture(spark, root))
 
 
@@ -372,4 +436,5 @@ def all_rental_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def renters_sharing_address(spark: SparkSession, root: str) -> DataFrame:
+    """Renters whose address is shared, with how many other renters are registered there."""
     return basics.renters_sharing_address(_t(spark, root))
