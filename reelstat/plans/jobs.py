@@ -38,7 +38,7 @@ def films_per_category_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_actors_by_rentals(spark: SparkSession, root: str) -> DataFrame:
-    """``(actor_id, first_name, last_name)`` of the ``k`` actor groups with most credits."""
+    """The ten actor groups with the most rental credits; ties to the smaller id."""
     return reports.top_actors_by_rentals(_t(spark, root))
 
 
@@ -48,17 +48,17 @@ def actor_rental_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_actors_by_rental_duration(spark: SparkSession, root: str) -> DataFrame:
-    """The ``k`` actor groups with the largest ``sum_rent``; a NULL total ranks first."""
+    """The ten actor groups with the largest total rental duration; a NULL total ranks first."""
     return reports.top_actors_by_rental_duration(_t(spark, root))
 
 
 def top_category_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """``(name)`` of the category group(s) with the largest revenue."""
+    """Name of the category group with the largest revenue; a NULL revenue ranks first."""
     return reports.top_category_by_revenue(_t(spark, root), nulls_first=True)
 
 
 def top_category_by_revenue_nulls_last(spark: SparkSession, root: str) -> DataFrame:
-    """``(name)`` of the category group(s) with the largest revenue."""
+    """Name of the category group with the largest revenue; a NULL revenue ranks last."""
     return reports.top_category_by_revenue(_t(spark, root), nulls_first=False)
 
 
@@ -73,12 +73,12 @@ def films_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_actors_in_category(spark: SparkSession, root: str) -> DataFrame:
-    """Actors in the ``ranks`` highest dense ranks of films in ``category``, ties kept."""
+    """Actors in the three highest dense ranks of Children films, from rank three down to one."""
     return reports.top_actors_in_category(_t(spark, root))
 
 
 def category_actor_film_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(actor_id, cnt, pos)``: film credits per actor id in a category, with dense rank."""
+    """``(actor_id, cnt, pos)``: Children film credits per actor id with their dense rank."""
     return reports.category_actor_film_counts(_t(spark, root))
 
 
@@ -88,12 +88,12 @@ def customer_activity_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category_by_rental_hours(spark: SparkSession, root: str) -> DataFrame:
-    """``(title, name)``: per segment, the category name with the most rental hours."""
+    """Per city segment, the category name with the most rental hours; a NULL total ranks first."""
     return reports.top_category_by_rental_hours(_t(spark, root), nulls_first=True)
 
 
 def top_category_by_rental_hours_nulls_last(spark: SparkSession, root: str) -> DataFrame:
-    """``(title, name)``: per segment, the category name with the most rental hours."""
+    """Per city segment, the category name with the most rental hours; a NULL total ranks last."""
     return reports.top_category_by_rental_hours(_t(spark, root), nulls_first=False)
 
 
@@ -281,12 +281,12 @@ def sort_by_expression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
-    """The ``k`` most rented films; ties go to the smaller film id."""
+    """The ten most rented films; ties go to the smaller film id."""
     return basics.top_k(_t(spark, root))
 
 
 def top_ranks(spark: SparkSession, root: str) -> DataFrame:
-    """Films whose rental count is among the ``n`` largest distinct counts, ties kept."""
+    """Films whose rental count is among the three largest distinct counts, ties kept."""
     return basics.top_ranks(_t(spark, root))
 
 
