@@ -16,7 +16,7 @@ A *snapshot store* is one folder with five parts:
     An append-only log of every failed answer with its day, status, reason and
     error. Readers de-duplicate on ``response_id``, so retried or repeated loads
     are harmless.
-``capture/*.parquet``
+``capture/process_date=YYYY-MM-DD/*.parquet``
     For live fetches: every answer the feed gave, appended once per fetch, with
     the columns of the captured answers table. Loads read answers from here, so
     each answer is fetched exactly once and any load can be replayed.
@@ -51,7 +51,6 @@ from reelstat.functions.feed_json import array_length, failure_reason, parse_rec
 from reelstat.session import cut_lineage
 from reelstat.sources import feed
 from reelstat.sources.feed_source import register as register_feed_source
-from reelstat.sources.tables import schema_of
 
 LATEST = "latest"
 EARLIEST = "earliest"
@@ -64,6 +63,9 @@ QUARANTINE_SCHEMA = (
     "response_id bigint, fetched_at timestamp_ntz, status int, reason string, error string, process_date date"
 )
 PENDING_SCHEMA = "response_id bigint, fetched_at timestamp_ntz, body string, process_date date"
+CAPTURE_SCHEMA = (
+    "response_id bigint, fetched_at timestamp_ntz, status int, body string, error string, process_date string"
+)
 
 
 @dataclass(frozen=True)
@@ -329,9 +331,24 @@ def fetch_and_backfill(
         .option("date_to", hi.isoformat())
         .load()
     )
-    answers.write.mode("append").parquet(store.capture)
-    captured = spark.read.schema(schema_of("stock_feed")).parquet(store.capture)
-    backfill(captured, store, lo, hi)
+    answers.write.mode("append").partitionBy("process_date").parquet(store.capture)
+    backfill(read_capture_log(spark, store, lo, hi), store, lo, hi)
+
+
+def read_capture_log(
+    spark: SparkSession, store: SnapshotStore, date_from: dt.date | str | None = None, date_to: dt.date | str | None = None
+) -> DataFrame:
+    """Answers kept by live fetches, with the captured table's columns.
+
+    The log is partitioned by the requested day (always a padded ``YYYY-MM-DD``
+    there), so a day range reads only that range's folders.
+    """
+    log = read_part(spark, store.capture, CAPTURE_SCHEMA)
+    if date_from is not None:
+        log = log.where(F.col("process_date") >= F.lit(as_date(date_from).isoformat()))
+    if date_to is not None:
+        log = log.where(F.col("process_date") <= F.lit(as_date(date_to).isoformat()))
+    return log.select(*feed.RESPONSE_COLUMNS)
 
 
 def replay_quarantined(capture: DataFrame, store: SnapshotStore, spark: SparkSession) -> DataFrame:

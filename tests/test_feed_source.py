@@ -66,7 +66,8 @@ def test_fetch_and_backfill_keeps_answers_and_loads_good_days(spark, scratch):
     ]
     reasons = sorted((r.process_date.isoformat(), r.reason) for r in snapshots.read_quarantine(spark, store).collect())
     assert reasons == [("2021-01-03", "bad_body"), ("2021-01-04", "http_error")]
-    assert spark.read.parquet(store.capture).count() == 4
+    assert snapshots.read_capture_log(spark, store).count() == 4
+    assert snapshots.read_capture_log(spark, store, "2021-01-02", "2021-01-03").count() == 2
 
 
 def test_connection_failure_becomes_a_no_response_row(spark, monkeypatch):
