@@ -160,8 +160,8 @@ def anti_join_renters(t: RentalTables) -> DataFrame:
 
 def semi_join_films(t: RentalTables, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Films filed under ``category`` (matched exactly), each listed once."""
-    ids = t.category.where(F.col("name") == F.lit(category)).select("category_id")
-    bridge = t.film_category.select("film_id", "category_id").join(F.broadcast(ids), "category_id", "left_semi")
+    ids = t.fixed("category").where(F.col("name") == F.lit(category)).select("category_id")
+    bridge = t.film_category.select("film_id", "category_id").join(ids, "category_id", "left_semi")
     return semi_join(t.film.select("film_id", "title"), bridge, "film_id")
 
 

@@ -83,7 +83,7 @@ def category_names_per_film(t: RentalTables) -> DataFrame:
     and NULL names give a NULL ``name``. Repeated bridge rows stay repeated.
     """
     named = t.film_category.select("film_id", "category_id").join(
-        F.broadcast(t.category.select("category_id", "name")), "category_id", "left"
+        t.fixed("category").select("category_id", "name"), "category_id", "left"
     )
     return t.film.select("film_id").join(named, "film_id", "left")
 
@@ -135,7 +135,7 @@ def films_per_category(t: RentalTables) -> DataFrame:
     """
     counts = t.film_category.groupBy("category_id").agg(F.count(F.lit(1)).alias("num"))
     named = counts.join(
-        F.broadcast(t.category.select("category_id", F.col("name").alias("category_name"))),
+        t.fixed("category").select("category_id", F.col("name").alias("category_name")),
         "category_id",
         "left",
     )
@@ -213,8 +213,8 @@ def category_actor_film_counts(t: RentalTables, category: str = DEFAULT_CATEGORY
     ``category`` is matched exactly against ``category.name``. Every cast row of a
     film pairs with every bridge row filing it under a matching category id.
     """
-    ids = t.category.where(F.col("name") == F.lit(category)).select("category_id")
-    bridge = t.film_category.select("film_id", "category_id").join(F.broadcast(ids), "category_id", "left_semi")
+    ids = t.fixed("category").where(F.col("name") == F.lit(category)).select("category_id")
+    bridge = t.film_category.select("film_id", "category_id").join(ids, "category_id", "left_semi")
     per_film = bridge.groupBy("film_id").agg(F.count(F.lit(1)).alias("m"))
     counts = (
         t.film_actor.select("actor_id", "film_id")
@@ -230,8 +230,8 @@ def top_actors_in_category(t: RentalTables, category: str = DEFAULT_CATEGORY, ra
 
     Rows run from the highest rank number down to rank 1.
     """
-    ids = t.category.where(F.col("name") == F.lit(category)).select("category_id")
-    bridge = t.film_category.select("film_id", "category_id").join(F.broadcast(ids), "category_id", "left_semi")
+    ids = t.fixed("category").where(F.col("name") == F.lit(category)).select("category_id")
+    bridge = t.film_category.select("film_id", "category_id").join(ids, "category_id", "left_semi")
     per_film = bridge.groupBy("film_id").agg(F.count(F.lit(1)).alias("m"))
     counts = (
         t.film_actor.select("actor_id", "film_id")
@@ -325,10 +325,10 @@ def customer_activity_by_city(t: RentalTables) -> DataFrame:
 def segment_renters(t: RentalTables, segments: list[tuple[str, Column]] | None = None) -> DataFrame:
     """``(customer_id, title)``: renters living in each segment's cities (one row per segment)."""
     segments = segments or cities.default_segments()
-    seg_cities = t.city.where(cities.any_segment(segments)).select(
+    seg_cities = t.fixed("city").where(cities.any_segment(segments)).select(
         "city_id", F.explode(cities.segment_labels(segments)).alias("title")
     )
-    seg_addresses = t.address.select("address_id", "city_id").join(F.broadcast(seg_cities), "city_id")
+    seg_addresses = t.address.select("address_id", "city_id").join(seg_cities, "city_id")
     return t.renter.select("customer_id", "address_id").join(
         seg_addresses.select("address_id", "title"), "address_id"
     ).select("customer_id", "title")
@@ -384,18 +384,18 @@ def join_chain(t: RentalTables) -> DataFrame:
     last so the largest intermediate result is formed only once.
     """
     renters = t.renter.select(F.col("customer_id").alias("renter_id"), "customer_id", "address_id")
-    towns = t.city.select(F.col("city_id").alias("town_id"), "city")
+    towns = t.fixed("city").select(F.col("city_id").alias("town_id"), "city")
     chain = (
         t.film.select("film_id")
         .join(t.inventory.select("inventory_id", "film_id"), "film_id", "left")
         .join(t.rental.select("rental_id", "inventory_id", F.col("customer_id").alias("renter_id")), "inventory_id", "left")
         .join(renters, "renter_id", "left")
         .join(t.address.select("address_id", F.col("city_id").alias("address_city_id")), "address_id", "left")
-        .join(F.broadcast(towns), F.col("address_city_id") == F.col("town_id"), "left")
+        .join(towns, F.col("address_city_id") == F.col("town_id"), "left")
         .withColumnRenamed("town_id", "city_id")
     )
     named = t.film_category.select("film_id", "category_id").join(
-        F.broadcast(t.category.select("category_id", "name")), "category_id", "left"
+        t.fixed("category").select("category_id", "name"), "category_id", "left"
     )
     return chain.join(named, "film_id", "left").select(
         "film_id", "inventory_id", "rental_id", "customer_id", "address_id", "city_id", "city", "category_id", "name"
