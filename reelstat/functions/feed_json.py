@@ -57,6 +57,15 @@ def parse_records(body: Column | str) -> Column:
     return F.from_json(_col(body), RECORDS_TYPE)
 
 
+def element_text(pos: Column | str, element: Column | str) -> Column:
+    """An exploded element's JSON text; a JSON ``null`` element is the text ``null``.
+
+    Parsing yields SQL NULL for a ``null`` element, so it is written back as text
+    wherever the element exists (``pos`` is set).
+    """
+    return F.when(_col(pos).isNotNull(), F.coalesce(_col(element), F.lit("null")))
+
+
 def product_id(record: Column | str, key: str = PRODUCT_KEY) -> Column:
     """The record's product id as ``bigint``.
 

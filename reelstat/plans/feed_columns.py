@@ -43,7 +43,11 @@ def array_rows(capture: DataFrame) -> DataFrame:
     good = capture.where(feed_json.failure_reason("status", "body").isNull())
     return good.select(
         "response_id", F.posexplode(feed_json.parse_records("body")).alias("pos", "record")
-    ).select("response_id", F.col("pos").cast("int").alias("pos"), "record")
+    ).select(
+        "response_id",
+        F.col("pos").cast("int").alias("pos"),
+        feed_json.element_text("pos", "record").alias("record"),
+    )
 
 
 def product_ids(capture: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ A *snapshot store* is one folder with five parts:
 ``records/process_date=YYYY-MM-DD/*.json``
     The day's current snapshot as JSON lines ``{"pos": n, "record": "<element>"}``,
     one line per array element in order, repeats kept. A day whose snapshot is an
-    empty array holds one marker line ``{}`` so that rewriting it still empties it;
-    readers drop markers.
+    empty array holds one marker line ``{"pos": null, "record": null}`` so that
+    rewriting it still empties it; readers drop markers.
 ``manifest/*.parquet``
     An append-only log of which answer each load stored for each day
     (``response_id``, ``fetched_at``, record count, load time). The latest entry
@@ -47,7 +47,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from reelstat.functions.dates import as_date, check_range, date_range
-from reelstat.functions.feed_json import array_length, failure_reason, parse_records, product_id
+from reelstat.functions.feed_json import array_length, element_text, failure_reason, parse_records, product_id
 from reelstat.session import cut_lineage
 from reelstat.sources import feed
 from reelstat.sources.feed_source import register as register_feed_source
@@ -162,7 +162,7 @@ def snapshot_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     )
     return bodies.select(
         "process_date", F.posexplode_outer(parse_records("body")).alias("pos", "record")
-    ).select("process_date", F.col("pos").cast("int").alias("pos"), "record")
+    ).select("process_date", F.col("pos").cast("int").alias("pos"), element_text("pos", "record").alias("record"))
 
 
 # ---------------------------------------------------------------------------
@@ -184,7 +184,7 @@ def write_records(records: DataFrame, store: SnapshotStore) -> None:
     """
     parallelism = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_day = records.repartition(parallelism, "process_date").select("pos", "record", "process_date")
-    _overwrite_days(by_day).json(store.records)
+    _overwrite_days(by_day).option("ignoreNullFields", "false").json(store.records)
 
 
 def write_manifest(chosen: DataFrame, store: SnapshotStore) -> None:

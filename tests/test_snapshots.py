@@ -120,6 +120,18 @@ def test_store_layout_is_one_json_lines_folder_per_day(spark, scratch):
             lines += [json.loads(line) for line in fh if line.strip()]
     assert sorted(line["pos"] for line in lines) == [0, 1]
     assert all(set(line) == {"pos", "record"} for line in lines)
+    empty = []
+    for path in glob.glob(os.path.join(store.records, "process_date=2021-01-02", "*.json")):
+        with open(path, encoding="utf-8") as fh:
+            empty += [json.loads(line) for line in fh if line.strip()]
+    assert empty == [{"pos": None, "record": None}]
+
+
+def test_null_elements_are_stored_as_json_null(spark, scratch):
+    store = SnapshotStore(scratch)
+    snapshots.backfill(answers(spark, [(1, D1, "2021-01-02 03", 200, '[null, {"Product_id": 1}, null]', None)]), store, D1, D1)
+    rows = sorted((r.pos, r.record) for r in snapshots.read_records(spark, store).collect())
+    assert [(p, json.loads(r)) for p, r in rows] == [(0, None), (1, {"Product_id": 1}), (2, None)]
 
 
 def test_readback_reads_only_requested_day_folders(spark, scratch, capsys):
