@@ -51,38 +51,54 @@ def _newer_than(chosen: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_batch(batch: DataFrame, store: SnapshotStore, start: dt.date, end: dt.date) -> None:
-    """Apply one batch of answers to the store (the body of each micro-batch)."""
-    spark = batch.sparkSession
-    typed = typed_responses(batch).persist(StorageLevel.MEMORY_AND_DISK)
+def _load_days_in_range(
+    spark: SparkSession, in_range: DataFrame, store: SnapshotStore, start: dt.date, end: dt.date
+) -> None:
+    """Quarantine failures and store each day's newest good answer, if newer than the stored one."""
+    classified = snapshots.classify(in_range).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        in_range = typed.where(F.col("process_date").between(F.lit(start), F.lit(end)))
-        later = typed.where(F.col("process_date") > F.lit(end))
-
-        classified = snapshots.classify(in_range)
         snapshots.append_quarantine(classified, store)
-
         pending = _read_pending(spark, store).where(F.col("process_date").between(F.lit(start), F.lit(end)))
         good = classified.where(F.col("reason").isNull()).select("process_date", "response_id", "fetched_at", "records")
         parked_good = pending.select(
             "process_date", "response_id", "fetched_at", array_length("body").cast("bigint").alias("records")
         )
         chosen = snapshots.choose_among(good.unionByName(parked_good))
+        # Materialised before the manifest it was compared with is appended to.
         fresh = cut_lineage(_newer_than(chosen, snapshots.read_manifest(spark, store)))
         bodies = in_range.select("response_id", "body").unionByName(pending.select("response_id", "body"))
         snapshots.write_records(snapshots.snapshot_records(bodies, fresh), store)
         snapshots.write_manifest(fresh, store)
+    finally:
+        classified.unpersist()
 
-        later_chosen = snapshots.choose_snapshots(snapshots.classify(later))
-        later_fresh = _newer_than(later_chosen, _read_pending(spark, store))
-        parked = cut_lineage(
-            later.select("response_id", "body").join(
-                F.broadcast(later_fresh.select("response_id", "process_date", "fetched_at")), "response_id"
-            )
+
+def _park_later_days(spark: SparkSession, later: DataFrame, store: SnapshotStore) -> None:
+    """Keep the newest good answer of each day after the end date for a later run."""
+    chosen = snapshots.choose_snapshots(snapshots.classify(later))
+    fresh = _newer_than(chosen, _read_pending(spark, store))
+    # Materialised before the pending days it was compared with are rewritten.
+    parked = cut_lineage(
+        later.select("response_id", "body").join(
+            F.broadcast(fresh.select("response_id", "process_date", "fetched_at")), "response_id"
         )
-        parked.select("response_id", "fetched_at", "body", "process_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("process_date").parquet(store.pending)
+    )
+    parked.select("response_id", "fetched_at", "body", "process_date").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("process_date").parquet(store.pending)
+
+
+def load_batch(batch: DataFrame, store: SnapshotStore, start: dt.date, end: dt.date) -> None:
+    """Apply one batch of answers to the store (the body of each micro-batch).
+
+    Answers for days before ``start`` are ignored; days after ``end`` are parked.
+    """
+    spark = batch.sparkSession
+    typed = typed_responses(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        in_range = typed.where(F.col("process_date").between(F.lit(start), F.lit(end)))
+        _load_days_in_range(spark, in_range, store, start, end)
+        _park_later_days(spark, typed.where(F.col("process_date") > F.lit(end)), store)
     finally:
         typed.unpersist()
 
