@@ -438,3 +438,8 @@ def all_rental_reports(spark: SparkSession, root: str) -> DataFrame:
 def renters_sharing_address(spark: SparkSession, root: str) -> DataFrame:
     """Renters whose address is shared, with how many other renters are registered there."""
     return basics.renters_sharing_address(_t(spark, root))
+
+
+def rental_hours_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded rental hours per city and category name, every city with rentals."""
+    return reports.rental_hours_by_city(_t(spark, root))

@@ -370,6 +370,37 @@ def top_category_by_rental_hours(
     return totals.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).select("title", "name")
 
 
+def rental_hours_by_city(t: RentalTables) -> DataFrame:
+    """``(city_id, city, name, sum_rental)``: rounded rental hours per city and category name.
+
+    The unsegmented form of ``segment_category_rental_hours``: every rental whose
+    renter's address names a city counts for that city, with the same per-rental
+    rounding and the same category fan-out. Rentals are summed per city and film
+    before the bridge, so a city or film holding many rentals is combined early.
+    """
+    homes = t.renter.select("customer_id", "address_id").join(
+        t.address.select("address_id", "city_id"), "address_id"
+    ).join(t.fixed("city").select("city_id"), "city_id")
+    hours = t.rental.select(
+        "inventory_id", "customer_id", rental_hours("rental_date", "return_date").alias("hours")
+    )
+    per_film = (
+        hours.join(homes.select("customer_id", "city_id"), "customer_id")
+        .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("city_id", "film_id")
+        .agg(F.sum("hours").alias("hours"))
+    )
+    names = category_names_per_film(t).select("film_id", "name")
+    totals = (
+        per_film.join(names, "film_id")
+        .groupBy("city_id", "name")
+        .agg(F.sum("hours").cast("decimal(28,2)").alias("sum_rental"))
+    )
+    return totals.join(t.fixed("city").select("city_id", "city"), "city_id").select(
+        "city_id", "city", "name", "sum_rental"
+    )
+
+
 # ---------------------------------------------------------------------------
 # The full chain
 # ---------------------------------------------------------------------------

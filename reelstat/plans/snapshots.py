@@ -162,7 +162,9 @@ def snapshot_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     )
     return bodies.select(
         "process_date", F.posexplode_outer(parse_records("body")).alias("pos", "record")
-    ).select("process_date", F.col("pos").cast("int").alias("pos"), element_text("pos", "record").alias("record"))
+    ).select(
+        "process_date", F.col("pos").cast("int").alias("pos"), element_text("pos", "record").alias("record")
+    )
 
 
 # ---------------------------------------------------------------------------
