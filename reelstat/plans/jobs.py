@@ -443,3 +443,8 @@ def renters_sharing_address(spark: SparkSession, root: str) -> DataFrame:
 def rental_hours_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Rounded rental hours per city and category name, every city with rentals."""
     return reports.rental_hours_by_city(_t(spark, root))
+
+
+def snapshot_history_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every good answer of every day with its record count and whether it is the stored snapshot."""
+    return snapshots.snapshot_history(feed.typed_responses(feed.read_capture(spark, root)))

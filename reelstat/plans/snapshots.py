@@ -395,6 +395,25 @@ def out_of_stock_days_per_product(records: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_history(responses: DataFrame) -> DataFrame:
+    """Every good answer per day, with its record count and whether it is the day's snapshot.
+
+    ``(process_date, response_id, fetched_at, records, current)``: audits reruns and
+    late answers. The snapshot of each day (one row per day) is broadcast back onto
+    the answers.
+    """
+    classified = classify(responses)
+    good = classified.where(F.col("reason").isNull() & F.col("process_date").isNotNull())
+    chosen = choose_snapshots(classified, LATEST).select("process_date", F.col("response_id").alias("current_id"))
+    return good.join(F.broadcast(chosen), "process_date").select(
+        "process_date",
+        "response_id",
+        "fetched_at",
+        F.col("records").cast("bigint").alias("records"),
+        (F.col("response_id") == F.col("current_id")).alias("current"),
+    )
+
+
 def load_status(
     spark: SparkSession, responses: DataFrame, date_from: dt.date | str, date_to: dt.date | str
 ) -> DataFrame:
