@@ -77,7 +77,9 @@ def _split(days: list[str], max_partitions: int | None) -> list[DaysPartition]:
 
 
 def _row(day: str, status: int | None, body: str | None, error: str | None) -> tuple:
-    return (random.getrandbits(63), day, dt.datetime.now(), status, body, error)
+    """One answer row; ``fetched_at`` is the UTC wall clock, stored without a zone."""
+    fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return (random.getrandbits(63), day, fetched_at, status, body, error)
 
 
 def _fetch_http(options: dict, day: str) -> tuple:
