@@ -151,7 +151,7 @@ class FeedStreamReader(DataSourceStreamReader):
         return {"day": (self.first - dt.timedelta(days=1)).isoformat()}
 
     def latestOffset(self) -> dict:
-        yesterday = dt.date.today() - dt.timedelta(days=1)
+        yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
         return {"day": min(self.last, yesterday).isoformat()}
 
     def partitions(self, start: dict, end: dict) -> list[DaysPartition]:
