@@ -43,5 +43,8 @@ def semi_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Rows of ``left`` whose ``key`` occurs nowhere in ``right`` (NULL keys never match)."""
+    """Rows of ``left`` whose ``key`` occurs nowhere in ``right``.
+
+    NULL keys never match, so a left row with a NULL key is kept.
+    """
     return left.join(distinct_keys(right, key), key, "left_anti")
