@@ -32,10 +32,13 @@ SLICE_KEYS = {
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str]) -> tuple[int, int]:
-    """``(min, max)`` of the key, computed by the database."""
+    """``(min, max)`` of the key, computed by the database.
+
+    Read by position: databases differ in the case they give unquoted aliases.
+    """
     query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) key_bounds"
     row = spark.read.jdbc(url, query, properties=properties).first()
-    return (int(row["lo"]), int(row["hi"])) if row and row["lo"] is not None else (0, 0)
+    return (int(row[0]), int(row[1])) if row and row[0] is not None else (0, 0)
 
 
 def read_slices(
