@@ -88,3 +88,58 @@ def test_connection_failure_becomes_a_no_response_row(spark, monkeypatch):
     )
     assert sorted(r.process_date for r in rows) == ["2021-01-01", "2021-01-02"]
     assert all(r.status is None and r.body is None and r.error for r in rows)
+
+
+class _Answer:
+    def __init__(self, status, payload):
+        self.status = status
+        self._payload = payload
+
+    def read(self):
+        return self._payload.encode("utf-8")
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_logs_in_then_asks_for_the_day(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    from reelstat.sources import feed_source
+
+    # Made-up credentials and token; the requests are answered in-process.
+    monkeypatch.setenv("FEED_TEST_USER", "someone")
+    monkeypatch.setenv("FEED_TEST_PASSWORD", "not-a-real-password")
+    seen = []
+
+    def fake_urlopen(request, timeout=None):
+        seen.append((request.get_method(), request.full_url, dict(request.header_items()), request.data, timeout))
+        if request.full_url.endswith("/auth"):
+            return _Answer(200, '{"access_token": "token-made-up-for-test"}')
+        if json.loads(request.data)["date"] == "2021-01-02":
+            raise urllib.error.HTTPError(request.full_url, 500, "boom", {}, io.BytesIO(b"Internal Server Error"))
+        return _Answer(200, '[{"Product_id": 7}]')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    options = {
+        "url": "http://feed.invalid/",
+        "username_env": "FEED_TEST_USER",
+        "password_env": "FEED_TEST_PASSWORD",
+        "timeout": "5",
+    }
+    ok = feed_source._fetch_http(options, "2021-01-01")
+    failed = feed_source._fetch_http(options, "2021-01-02")
+    assert ok[1:2] + ok[3:] == ("2021-01-01", 200, '[{"Product_id": 7}]', None)
+    assert failed[1:2] + failed[3:] == ("2021-01-02", 500, "Internal Server Error", None)
+    method, url, headers, body, timeout = seen[0]
+    assert (method, url, timeout) == ("POST", "http://feed.invalid/auth", 5.0)
+    assert json.loads(body) == {"username": "someone", "password": "not-a-real-password"}
+    method, url, headers, body, _ = seen[1]
+    assert (method, url) == ("GET", "http://feed.invalid/out_of_stock")
+    assert headers["Authorization"] == "JWT token-made-up-for-test"
+    assert json.loads(body) == {"date": "2021-01-01"}
