@@ -411,23 +411,32 @@ def join_chain(t: RentalTables) -> DataFrame:
     and through its categories, with outer joins at each step.
 
     ``customer_id`` and ``address_id`` come from the renter row. The result is a bag:
-    a film's rentals repeat once per bridge row of the film. Categories are joined
-    last so the largest intermediate result is formed only once.
+    a film's rentals repeat once per bridge row of the film.
+
+    The dimension sides are joined first: renters with their address and city (one
+    row per renter) and copies with their film's categories (a few rows per copy).
+    The rental rows then meet only those two, so the largest table is shuffled at
+    most twice instead of once per step, and a side that adaptive execution
+    measures as small is broadcast.
     """
-    renters = t.renter.select(F.col("customer_id").alias("renter_id"), "customer_id", "address_id")
     towns = t.fixed("city").select(F.col("city_id").alias("town_id"), "city")
-    chain = (
-        t.film.select("film_id")
-        .join(t.inventory.select("inventory_id", "film_id"), "film_id", "left")
-        .join(t.rental.select("rental_id", "inventory_id", F.col("customer_id").alias("renter_id")), "inventory_id", "left")
-        .join(renters, "renter_id", "left")
+    homes = (
+        t.renter.select(F.col("customer_id").alias("renter_id"), "customer_id", "address_id")
         .join(t.address.select("address_id", F.col("city_id").alias("address_city_id")), "address_id", "left")
         .join(towns, F.col("address_city_id") == F.col("town_id"), "left")
-        .withColumnRenamed("town_id", "city_id")
+        .select("renter_id", "customer_id", "address_id", F.col("town_id").alias("city_id"), "city")
     )
     named = t.film_category.select("film_id", "category_id").join(
         t.fixed("category").select("category_id", "name"), "category_id", "left"
     )
-    return chain.join(named, "film_id", "left").select(
+    copies = (
+        t.film.select("film_id")
+        .join(t.inventory.select("inventory_id", "film_id"), "film_id", "left")
+        .join(named, "film_id", "left")
+    )
+    rentals = t.rental.select("rental_id", "inventory_id", F.col("customer_id").alias("renter_id")).join(
+        homes, "renter_id", "left"
+    )
+    return copies.join(rentals, "inventory_id", "left").select(
         "film_id", "inventory_id", "rental_id", "customer_id", "address_id", "city_id", "city", "category_id", "name"
     )
