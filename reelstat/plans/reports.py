@@ -95,9 +95,13 @@ def segment_hours_per_film(t: RentalTables, segments: list[tuple[str, Column]] |
     the segment; ``hours`` is NULL when all those rentals are open.
     """
     hours = t.rental.select("inventory_id", "customer_id", rental_hours("rental_date", "return_date").alias("hours"))
-    in_segment = hours.join(segment_renters(t, segments), "customer_id")
+    per_copy = (
+        hours.join(segment_renters(t, segments), "customer_id")
+        .groupBy("title", "inventory_id")
+        .agg(F.sum("hours").alias("hours"))
+    )
     return (
-        in_segment.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("title", "film_id")
         .agg(F.sum("hours").alias("hours"))
     )
@@ -375,8 +379,9 @@ def rental_hours_by_city(t: RentalTables) -> DataFrame:
 
     The unsegmented form of ``segment_category_rental_hours``: every rental whose
     renter's address names a city counts for that city, with the same per-rental
-    rounding and the same category fan-out. Rentals are summed per city and film
-    before the bridge, so a city or film holding many rentals is combined early.
+    rounding and the same category fan-out. Rentals are summed per city and copy,
+    then per film, before the bridge, so a city or film holding many rentals is
+    combined early.
     """
     homes = t.renter.select("customer_id", "address_id").join(
         t.address.select("address_id", "city_id"), "address_id"
@@ -384,9 +389,13 @@ def rental_hours_by_city(t: RentalTables) -> DataFrame:
     hours = t.rental.select(
         "inventory_id", "customer_id", rental_hours("rental_date", "return_date").alias("hours")
     )
-    per_film = (
+    per_copy = (
         hours.join(homes.select("customer_id", "city_id"), "customer_id")
-        .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("city_id", "inventory_id")
+        .agg(F.sum("hours").alias("hours"))
+    )
+    per_film = (
+        per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("city_id", "film_id")
         .agg(F.sum("hours").alias("hours"))
     )
