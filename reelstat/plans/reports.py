@@ -424,9 +424,11 @@ def join_chain(t: RentalTables) -> DataFrame:
 
     The dimension sides are joined first: renters with their address and city (one
     row per renter) and copies with their film's categories (a few rows per copy).
-    The rental rows then meet only those two, so the largest table is shuffled at
-    most twice instead of once per step, and a side that adaptive execution
-    measures as small is broadcast.
+    Rentals then meet each once. The outer join onto copies is written as an inner
+    join plus the copies nobody rented (an anti join against the distinct rented
+    copy ids), so the copies side can be the broadcast side when adaptive execution
+    measures it small: rental rows are then never shuffled, and at most twice when
+    every side is large.
     """
     towns = t.fixed("city").select(F.col("city_id").alias("town_id"), "city")
     homes = (
@@ -446,6 +448,15 @@ def join_chain(t: RentalTables) -> DataFrame:
     rentals = t.rental.select("rental_id", "inventory_id", F.col("customer_id").alias("renter_id")).join(
         homes, "renter_id", "left"
     )
-    return copies.join(rentals, "inventory_id", "left").select(
-        "film_id", "inventory_id", "rental_id", "customer_id", "address_id", "city_id", "city", "category_id", "name"
+    columns = [
+        "film_id", "inventory_id", "rental_id", "customer_id", "address_id", "city_id", "city", "category_id", "name",
+    ]
+    rented = rentals.join(copies, "inventory_id").select(*columns)
+    never_rented = anti_join(copies, t.rental, "inventory_id").select(
+        "film_id",
+        "inventory_id",
+        *[F.lit(None).cast(c.dataType).alias(c.name) for c in rentals.schema.fields if c.name in columns[2:7]],
+        "category_id",
+        "name",
     )
+    return rented.unionByName(never_rented)
