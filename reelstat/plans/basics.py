@@ -16,7 +16,13 @@ from reelstat.functions import cities, durations
 from reelstat.functions.dates import format_day
 from reelstat.operators.partitions import anti_join, semi_join, with_group_total
 from reelstat.operators.ranking import dense_rank_desc, top_k as take_top_k, top_ranks as take_top_ranks
-from reelstat.plans.reports import DEFAULT_CATEGORY, rentals_per_film, revenue_per_film, status_flag
+from reelstat.plans.reports import (
+    DEFAULT_CATEGORY,
+    activity_per_address,
+    rentals_per_film,
+    revenue_per_film,
+    status_flag,
+)
 from reelstat.sources.tables import RentalTables
 
 # ---------------------------------------------------------------------------
@@ -218,14 +224,25 @@ def window_sum(t: RentalTables) -> DataFrame:
 
 
 def window_conditional_sum(t: RentalTables) -> DataFrame:
-    """Each city-address-renter pairing with its city's active count (NULL if no status known)."""
+    """Each city-address-renter pairing with its city's active count (NULL if no status known).
+
+    The per-city counts come from renters summed per address, then per city, and
+    are kept only for rows of the fixed-size ``city`` table, so that side has a
+    proven bound and is broadcast onto the pairings.
+    """
     pairs = (
         t.city.select("city_id")
         .join(t.address.select("address_id", "city_id"), "city_id", "left")
-        .join(t.renter.select("customer_id", "address_id", "active"), "address_id", "left")
+        .join(t.renter.select("customer_id", "address_id"), "address_id", "left")
+    )
+    per_city = (
+        t.address.select("address_id", "city_id")
+        .join(activity_per_address(t).select("address_id", "ca"), "address_id")
+        .groupBy("city_id")
+        .agg(F.sum("ca").alias("ca"))
+        .join(t.fixed("city").select("city_id"), "city_id", "left_semi")
     )
-    with_ca = with_group_total(pairs, ["city_id"], F.sum(status_flag(F.col("active"), 1)), "ca")
-    return with_ca.select("city_id", "address_id", "customer_id", "ca")
+    return pairs.join(F.broadcast(per_city), "city_id", "left").select("city_id", "address_id", "customer_id", "ca")
 
 
 def window_dense_rank(t: RentalTables) -> DataFrame:
