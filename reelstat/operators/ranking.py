@@ -6,6 +6,10 @@ set of counts sums to N, it holds at most sqrt(2N) distinct values, so the ranke
 table stays small however large the data grows; rows then pick up their rank with
 an equi-join on the value. Top-k uses ``orderBy(...).limit(k)``, which Spark plans
 as a per-partition top-k followed by a merge of k rows per partition.
+
+The ranked input is used twice (for its distinct values and for the join back).
+When it ends in an aggregate, as the reports' counts do, the final adaptive plan
+reuses that aggregate's shuffle (``ReusedExchange``), so the facts are read once.
 """
 
 from __future__ import annotations
