@@ -314,8 +314,10 @@ def customer_activity_by_city(t: RentalTables) -> DataFrame:
         .join(activity_per_address(t), "address_id", "left")
         .groupBy("city_id")
         .agg(F.sum("ca").alias("ca"), F.sum("cna").alias("cna"))
+        .join(t.fixed("city").select("city_id"), "city_id", "left_semi")
     )
-    result = t.city.select("city_id", "city").join(per_city, "city_id", "left")
+    # At most one row per row of the fixed-size city table: a proven bound.
+    result = t.city.select("city_id", "city").join(F.broadcast(per_city), "city_id", "left")
     return result.select(F.col("city_id").alias("c_id"), "city", "ca", "cna").orderBy(
         F.col("cna").desc_nulls_first(), F.col("c_id").asc_nulls_last()
     )
