@@ -7,10 +7,10 @@ Each report reads like its question but is planned for a large, skewed fact tabl
   categories or with fifteen cast members multiplies a per-film total, not every
   rental. The totals are exactly what joining every rental through the bridges and
   summing would give, including repeated bridge rows, which credit again.
-* Only ``category`` and ``city`` (fixed-size lists) are broadcast by hint; other
-  joins are left to adaptive execution, which broadcasts a side once it has
-  measured it and splits a hot key's partition (one renter may hold a tenth of all
-  rentals).
+* Only ``category`` and ``city`` (fixed-size lists) and totals kept to one row per
+  city are broadcast by hint; other joins are left to adaptive execution, which
+  broadcasts a side once it has measured it and splits a hot key's partition (one
+  renter may hold a tenth of all rentals).
 * Global ranks avoid single-partition windows (see ``operators.ranking``).
 
 NULL ordering follows the PostgreSQL convention: in a descending sort NULL comes
