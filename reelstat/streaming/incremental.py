@@ -66,6 +66,8 @@ def _load_days_in_range(
         chosen = snapshots.choose_among(good.unionByName(parked_good))
         # Materialised before the manifest it was compared with is appended to.
         fresh = cut_lineage(_newer_than(chosen, snapshots.read_manifest(spark, store)))
+        if fresh.isEmpty():
+            return
         bodies = in_range.select("response_id", "body").unionByName(pending.select("response_id", "body"))
         snapshots.write_records(snapshots.snapshot_records(bodies, fresh), store)
         snapshots.write_manifest(fresh, store)
@@ -83,6 +85,8 @@ def _park_later_days(spark: SparkSession, later: DataFrame, store: SnapshotStore
             F.broadcast(fresh.select("response_id", "process_date", "fetched_at")), "response_id"
         )
     )
+    if parked.isEmpty():
+        return
     parked.select("response_id", "fetched_at", "body", "process_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("process_date").parquet(store.pending)
