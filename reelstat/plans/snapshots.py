@@ -29,8 +29,9 @@ days it has a good answer for and leaves every other day untouched; failed answe
 never change stored days. Re-running a load gives the same store.
 
 Scale: answers are classified in one pass that reads the bodies only to validate
-them; the choice of each day's snapshot is a two-phase aggregate over narrow
-columns, so a day requested millions of times is combined before the shuffle.
+them; the choice of each day's snapshot is made of hash aggregates over narrow,
+fixed-width columns, so a day requested millions of times is combined before the
+shuffle.
 Only the chosen answers' bodies are read again and exploded, in the task that
 reads them; the chosen set has one row per calendar day and is broadcast.
 """
@@ -42,7 +43,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -117,13 +118,9 @@ def classify(responses: DataFrame) -> DataFrame:
     )
 
 
-def _version(pick: str) -> tuple[Column, str]:
-    key = F.struct("fetched_at", "response_id")
-    if pick == LATEST:
-        return key, "max"
-    if pick == EARLIEST:
-        return key, "min"
-    raise ValueError(f"pick must be {LATEST!r} or {EARLIEST!r}")
+def _check_pick(pick: str) -> None:
+    if pick not in (LATEST, EARLIEST):
+        raise ValueError(f"pick must be {LATEST!r} or {EARLIEST!r}")
 
 
 def choose_snapshots(classified: DataFrame, pick: str = LATEST) -> DataFrame:
@@ -138,16 +135,28 @@ def choose_snapshots(classified: DataFrame, pick: str = LATEST) -> DataFrame:
 
 
 def choose_among(good: DataFrame, pick: str = LATEST) -> DataFrame:
-    """The snapshot of each day among good answers ``(process_date, response_id, fetched_at, records)``."""
-    key, how = _version(pick)
-    agg = F.max if how == "max" else F.min
+    """The snapshot of each day among good answers ``(process_date, response_id, fetched_at, records)``.
+
+    Every step is a hash aggregate over fixed-width columns: the day's latest (or
+    earliest) fetch time, then, among the answers fetched at that time, the larger
+    (or smaller) ``response_id`` and its record count. The per-day times are one row
+    per calendar day, so they are broadcast back onto the answers.
+    """
+    _check_pick(pick)
+    latest = pick == LATEST
     good = good.where(F.col("process_date").isNotNull())
-    chosen = good.groupBy("process_date").agg(agg(F.struct(key.alias("v"), "records")).alias("c"))
-    return chosen.select(
-        "process_date",
-        F.col("c.v.response_id").alias("response_id"),
-        F.col("c.v.fetched_at").alias("fetched_at"),
-        F.col("c.records").cast("bigint").alias("records"),
+    edge = (F.max if latest else F.min)("fetched_at").alias("edge_time")
+    times = good.groupBy(F.col("process_date").alias("edge_day")).agg(edge)
+    at_edge = good.join(
+        F.broadcast(times),
+        (F.col("process_date") == F.col("edge_day")) & F.col("fetched_at").eqNullSafe(F.col("edge_time")),
+    )
+    pick_id = F.max if latest else F.min
+    pick_records = F.max_by if latest else F.min_by
+    return at_edge.groupBy("process_date").agg(
+        pick_id("response_id").alias("response_id"),
+        F.first("edge_time").alias("fetched_at"),
+        pick_records("records", "response_id").cast("bigint").alias("records"),
     )
 
 
@@ -271,7 +280,7 @@ def load_responses(responses: DataFrame, store: SnapshotStore, pick: str = LATES
     Failed answers go to the quarantine; days with no good answer are left as they
     are. ``responses`` has the typed answer columns (see ``sources.feed``).
     """
-    _version(pick)
+    _check_pick(pick)
     classified = classify(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_quarantine(classified, store)
