@@ -244,15 +244,13 @@ def read_records(
 def read_manifest(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """The stored answer of each day: ``(process_date, response_id, fetched_at, records)``."""
     log = read_part(spark, store.manifest, MANIFEST_SCHEMA)
-    latest = log.groupBy("process_date").agg(
-        F.max(F.struct("load_id", "fetched_at", "response_id", "records")).alias("m")
-    )
-    return latest.select(
-        "process_date",
-        F.col("m.response_id").alias("response_id"),
-        F.col("m.fetched_at").alias("fetched_at"),
-        F.col("m.records").alias("records"),
+    # Each load writes one entry per day, so the latest load id picks one entry.
+    latest = log.groupBy(F.col("process_date").alias("latest_day")).agg(F.max("load_id").alias("latest_load"))
+    current = log.join(
+        F.broadcast(latest),
+        (F.col("process_date") == F.col("latest_day")) & (F.col("load_id") == F.col("latest_load")),
     )
+    return current.select("process_date", "response_id", "fetched_at", "records").dropDuplicates(["process_date"])
 
 
 def read_quarantine(spark: SparkSession, store: SnapshotStore) -> DataFrame:
