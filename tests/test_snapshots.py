@@ -221,3 +221,26 @@ def test_feed_columns(spark):
     docs = {r.response_id: json.loads(r.doc) for r in feed_columns.encode_metadata(capture).collect()}
     assert docs[2] == {"response_id": 2, "process_date": "2021-12-31", "status": None, "error": "read timed out"}
     assert docs[1]["process_date"] == "2021-03-07"
+
+
+def test_snapshot_choice_matches_brute_force_with_ties(spark):
+    import random
+
+    rnd = random.Random(5)
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for response_id in rnd.sample(range(1, 10_000), 300):
+        day = dt.date(2021, 1, rnd.randint(1, 6))
+        fetched = base + dt.timedelta(hours=rnd.randint(0, 3))  # few distinct times: many ties
+        rows.append((day, response_id, fetched, rnd.randint(0, 50)))
+    good = spark.createDataFrame(
+        rows, "process_date date, response_id bigint, fetched_at timestamp_ntz, records bigint"
+    )
+    for pick, best in ((snapshots.LATEST, max), (snapshots.EARLIEST, min)):
+        expect = {}
+        for day in {r[0] for r in rows}:
+            winner = best((r for r in rows if r[0] == day), key=lambda r: (r[2], r[1]))
+            expect[day] = (winner[1], winner[2], winner[3])
+        chosen = snapshots.choose_among(good, pick).collect()
+        got = {r.process_date: (r.response_id, r.fetched_at, r.records) for r in chosen}
+        assert got == expect
