@@ -64,3 +64,12 @@ def test_rentals_are_aggregated_before_the_bridges(spark, root, capsys):
     plan = _plan(jobs.actor_rental_counts(spark, root), capsys)
     # Partial aggregation of rentals per copy happens in the scan's stage.
     assert "partial_count" in plan
+
+
+def test_snapshot_choice_uses_hash_aggregates(spark, root, capsys):
+    from reelstat.plans import snapshots
+    from reelstat.sources import feed
+
+    responses = feed.typed_responses(feed.read_capture(spark, root))
+    plan = _plan(snapshots.choose_snapshots(snapshots.classify(responses)), capsys, mode="simple")
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
