@@ -85,7 +85,9 @@ def test_failures_are_quarantined_and_keep_stored_days(spark, scratch):
     snapshots.backfill(failing, store, D1, D2)
     assert stored(spark, store) == {D1: [{"Product_id": 1}], D2: [{"Product_id": 9}]}
     reasons = {r.response_id: r.reason for r in snapshots.read_quarantine(spark, store).collect()}
-    assert reasons == {2: "http_error", 3: "http_error", 4: "no_response", 5: "bad_body", 6: "bad_body", 7: "bad_body", 8: "bad_body"}
+    assert reasons == {
+        2: "http_error", 3: "http_error", 4: "no_response", 5: "bad_body", 6: "bad_body", 7: "bad_body", 8: "bad_body"
+    }
     # Loading the same answers again leaves the store and the quarantine as they were.
     snapshots.backfill(failing, store, D1, D2)
     assert stored(spark, store) == {D1: [{"Product_id": 1}], D2: [{"Product_id": 9}]}
@@ -129,14 +131,17 @@ def test_store_layout_is_one_json_lines_folder_per_day(spark, scratch):
 
 def test_null_elements_are_stored_as_json_null(spark, scratch):
     store = SnapshotStore(scratch)
-    snapshots.backfill(answers(spark, [(1, D1, "2021-01-02 03", 200, '[null, {"Product_id": 1}, null]', None)]), store, D1, D1)
+    body = '[null, {"Product_id": 1}, null]'
+    snapshots.backfill(answers(spark, [(1, D1, "2021-01-02 03", 200, body, None)]), store, D1, D1)
     rows = sorted((r.pos, r.record) for r in snapshots.read_records(spark, store).collect())
     assert [(p, json.loads(r)) for p, r in rows] == [(0, None), (1, {"Product_id": 1}), (2, None)]
 
 
 def test_readback_reads_only_requested_day_folders(spark, scratch, capsys):
     store = SnapshotStore(scratch)
-    rows = [(i, f"2021-01-{i:02d}", f"2021-01-{i + 1:02d} 01", 200, f'[{{"Product_id":{i}}}]', None) for i in range(1, 6)]
+    rows = [
+        (i, f"2021-01-{i:02d}", f"2021-01-{i + 1:02d} 01", 200, f'[{{"Product_id":{i}}}]', None) for i in range(1, 6)
+    ]
     snapshots.backfill(answers(spark, rows), store, "2021-01-01", "2021-01-05")
     df = snapshots.read_records(spark, store, "2021-01-02", "2021-01-03")
     capsys.readouterr()
@@ -162,7 +167,11 @@ def test_reversed_backfill_writes_nothing(spark, scratch):
 
 
 def test_responses_for_days_parses_both_spellings(spark):
-    rows = [(1, "2021-3-7", "2021-03-08 01", 200, "[]", None), (2, "2021-03-07", "2021-03-08 02", 200, "[]", None), (3, "2021-02-30", "2021-03-08 02", 200, "[]", None)]
+    rows = [
+        (1, "2021-3-7", "2021-03-08 01", 200, "[]", None),
+        (2, "2021-03-07", "2021-03-08 02", 200, "[]", None),
+        (3, "2021-02-30", "2021-03-08 02", 200, "[]", None),
+    ]
     got = responses_for_days(answers(spark, rows), "2021-03-07", "2021-03-07").collect()
     assert sorted(r.response_id for r in got) == [1, 2]
 
@@ -177,7 +186,8 @@ def test_load_status_and_replay(spark, scratch):
     capture = answers(spark, rows)
     from reelstat.sources.feed import typed_responses
 
-    status = {r.process_date.isoformat(): tuple(r)[1:] for r in snapshots.load_status(spark, typed_responses(capture), D1, "2021-01-04").collect()}
+    report = snapshots.load_status(spark, typed_responses(capture), D1, "2021-01-04").collect()
+    status = {r.process_date.isoformat(): tuple(r)[1:] for r in report}
     assert status == {
         "2021-01-01": (2, 1, True, 2),
         "2021-01-02": (1, 1, False, None),
@@ -201,7 +211,8 @@ def test_out_of_stock_days_per_product(spark, scratch):
     ]
     store = SnapshotStore(scratch)
     snapshots.load_all_days(answers(spark, rows), store)
-    got = {r.product_id: (r.days, r.records) for r in snapshots.out_of_stock_days_per_product(snapshots.read_records(spark, store)).collect()}
+    counts = snapshots.out_of_stock_days_per_product(snapshots.read_records(spark, store)).collect()
+    got = {r.product_id: (r.days, r.records) for r in counts}
     assert got == {7: (2, 3), 8: (1, 1)}
 
 
