@@ -39,7 +39,10 @@ class SharedFilmFacts(FilmFacts):
             .agg(F.sum("amount").alias("paid"))
         )
         homes = reports.segment_renters(t, self.segments).groupBy("customer_id").agg(
-            F.collect_set("title").alias("titles")
+            *[
+                F.max((F.col("title") == F.lit(label)).cast("int")).alias(f"in_{i}")
+                for i, (label, _) in enumerate(self.segments)
+            ]
         )
         rentals = (
             t.rental.select(
@@ -49,8 +52,8 @@ class SharedFilmFacts(FilmFacts):
             .join(homes, "customer_id", "left")
         )
         per_segment = []
-        for i, (label, _) in enumerate(self.segments):
-            inside = F.coalesce(F.array_contains("titles", label), F.lit(False))
+        for i in range(len(self.segments)):
+            inside = F.coalesce(F.col(f"in_{i}") == F.lit(1), F.lit(False))
             per_segment += [
                 F.sum(F.when(inside, 1).otherwise(0)).alias(f"n_{i}"),
                 F.sum(F.when(inside, F.col("hours"))).alias(f"h_{i}"),
