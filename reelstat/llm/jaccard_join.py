@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from reelstat.llm.storage import written
 #: Texts of similarity 0.8 have no meeting point in common once in a billion, those of 0.85
 #: once in 10^11. Sets of up to 100 shingles or so can't miss each other at all.
 KEYS = 32
-#: Texts in a tile, about; a pair of tiles is compared in one step.
-TILE = 256
+#: Shingles in a tile, about; a pair of tiles is compared in one step.
+TILE = 1 << 18
 FANOUT = 8
 
 
@@ -142,25 +143,29 @@ def _links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFra
             yield pd.DataFrame({"a": rows["node"][a], "b": rows["node"][b]})
 
 
-def _fingerprint(width: int):
-    @F.pandas_udf("n int, node string, keys array<long>, bits binary")
-    def fingerprint(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for _, held in chunks(texts.tolist()):
-            for s in shingle_sets(held, width):
-                keys = rolled(s[: KEYS + 1], 2).view(np.int64)
-                rows.append((len(s), hashlib.md5(s.tobytes()).hexdigest(), keys, _bitmap(s)) if len(s) else (0, None, None, None))
-        return pd.DataFrame(rows, columns=["n", "node", "keys", "bits"])
+def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Of each text its MD5, the size and MD5 of its shingle set, its meeting points and bitmap."""
+    for batch in batches:
+        texts, rows = batch["text"].to_pylist(), []
+        for _, held in chunks(texts):
+            for text, s in zip(held, shingle_sets(held, width), strict=True):
+                whole = hashlib.md5(text).hexdigest()
+                if len(s):
+                    keys = rolled(s[: KEYS + 1], 2).view(np.int64)
+                    rows.append((whole, len(s), hashlib.md5(s.tobytes()).hexdigest(), keys, _bitmap(s)))
+                else:
+                    rows.append((whole, 0, None, None, None))
+        columns = [[*column] for column in zip(*rows, strict=True)] or [[] for _ in range(5)]
+        types = (pa.string(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.binary())
+        arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], ["doc_id", "text_key", "n", "node", "keys", "bits"])
 
-    return fingerprint
 
-
-def _shingles(width: int):
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.tobytes() for _, held in chunks(texts.tolist()) for s in shingle_sets(held, width)], dtype=object)
-
-    return shingles
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.tobytes() for _, held in chunks(batch["text"].to_pylist()) for s in shingle_sets(held, width)]
+        nodes = [hashlib.md5(s).hexdigest() for s in sets]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.string()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
 def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -174,18 +179,21 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     groups apart (null without words) and ``text_key`` (MD5 of the text) the rows. A
     document without an id only links with texts of the same shingles.
     """
-    prints = docs.select(F.col(doc_id).alias("doc_id"), F.md5(F.col(text)).alias("text_key"), _fingerprint(width)(F.col(text)).alias("p"))
-    prints = written(prints.select("doc_id", "text_key", "p.*"), "fingerprints")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    columns = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key string, n int, node string, keys array<long>, bits binary"
+    prints = written(texts.mapInArrow(lambda batches: _fingerprints(batches, width), columns), "fingerprints")
     firsts = prints.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     distinct = written(prints.where("n > 0").select("node", "n", "keys", "bits").dropDuplicates(["node"]), "distinct-fingerprints")
 
     places = distinct.select("node", "n", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     met = written(places.join(shared, "key"), "fingerprint-meetings")
-    # A text's tile is that of its most shared key; near copies mostly agree on it.
-    main = F.max(F.struct("size", "key")).alias("main")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("main.size") / TILE))
-    tiles = met.groupBy("node", "n").agg(main).select("node", F.xxhash64("main.key", F.floor(F.log2("n")), part).alias("tile"))
+    # Texts gather at their most shared key, on which near copies mostly agree; where many
+    # do, they are dealt to tiles of bounded size.
+    main = met.groupBy("node", "n").agg(F.max(F.struct("size", "key")).alias("main"))
+    main = main.select("node", F.xxhash64("main.key", F.floor(F.log2("n"))).alias("main"), "n")
+    parts = main.groupBy("main").agg(F.ceil(F.sum("n") / TILE).alias("parts"))
+    tiles = main.join(parts, "main").select("node", F.xxhash64("main", F.pmod(F.xxhash64("node"), "parts")).alias("tile"))
     tiles = written(tiles, "tiles")
 
     by_key = met.join(tiles, "node").groupBy("key", "tile").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("texts"))
@@ -211,11 +219,10 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     walked = written(walked, "similar-candidates")
 
     wanted = walked.select("node").distinct().join(firsts, "node")
-    texts = docs.select(F.col(doc_id).alias("first_id"), F.col(text).alias("text"))
     sets = (
-        texts.join(wanted.select("first_id").distinct(), "first_id")
-        .select(_shingles(width)("text").alias("shingles"))
-        .withColumn("node", F.md5("shingles"))
+        texts.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
+        .select("text")
+        .mapInArrow(lambda batches: _sets(batches, width), "node string, shingles binary")
         .dropDuplicates(["node"])
     )
     links = (

@@ -61,7 +61,7 @@ def test_join_finds_every_link(spark):
 
 
 def test_join_at_lower_similarity_with_repeated_ids(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE", 3)
+    monkeypatch.setattr(jaccard_join, "TILE", 300)
     texts = near_copies(2)
     assert len(check_join(spark, texts, 5, 80, ids=[i // 2 for i in range(len(texts))])) > 50
 
