@@ -23,9 +23,11 @@ from reelstat.llm import (
     token_counts,
     vector_links,
 )
+from reelstat.llm.storage import hand_over_texts_in_small_batches
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    hand_over_texts_in_small_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
