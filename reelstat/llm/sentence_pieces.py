@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ SPACE = "▁"
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Beyond this many remembered words a worker starts anew with the next text.
-MEMORY = 300_000
+MEMORY = 1_000_000
 
 
 class StreamingEncoder:
@@ -39,6 +40,7 @@ class StreamingEncoder:
             for end in range(1, len(piece)):
                 self.prefixes.setdefault(piece[:end], -1)
             self.prefixes[piece] = i
+        self.longest = max(map(len, self.prefixes))
         self.scores = [model.get_score(i) for i in ids]
         self.unknown = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
@@ -49,57 +51,75 @@ class StreamingEncoder:
             self.spelled[i] = bytes([byte])
         self.prefixed = model.normalize("a") != "a"
         #: If no piece goes on past a space, all paths meet where a space follows other text.
-        crossing = any(SPACE in self.model.id_to_piece(i).lstrip(SPACE) for i in plain)
-        self.stretches = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self.known: dict[str, bytes] = {}
+        self.crossing = any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in plain)
+        self.stretches = re.compile(".+" if self.crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        self.words: dict[str, bytes] = {}
+        self.stretched: dict[str, bytes] = {}
 
     def _spell(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in char.encode()) if self.bytes else (self.model.unk_id(),)
 
-    def stream(self, text: str) -> Iterator[tuple[int, ...]]:
-        """Ids of normalised text, yielded as soon as no better path can change them."""
-        prefixes, scores, size = self.prefixes, self.scores, len(text)
-        # Boundary: score of the best path to it, the boundary before, the ids between.
-        best: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (0.0, 0, ())}
+    def stream(self, text: str, window: int = 64) -> Iterator[int]:
+        """Ids of normalised text, yielded as soon as no better path can change them.
+
+        ``window`` characters are searched at a time; it only grows while paths don't meet.
+        """
+        prefixes, scores, reach, size = self.prefixes, self.scores, self.longest, window
         done = 0
-        for start in range(size):
-            if start not in best:
-                continue
-            score = best[start][0]
-            for end in range(start + 1, size + 1):
-                piece = prefixes.get(text[start:end])
-                if piece is None:
-                    break
-                if piece >= 0 and (end not in best or score + scores[piece] > best[end][0]):
-                    best[end] = (score + scores[piece], start, (piece,))
-            if prefixes.get(text[start], -1) < 0 and (start + 1 not in best or score + self.unknown > best[start + 1][0]):
-                best[start + 1] = (score + self.unknown, start, self._spell(text[start]))
-            if start - done >= 64 or start == size - 1:
-                open_ends = {end for end in best if end > start}
-                while len(open_ends) > 1:  # step back from the farthest until all paths meet
-                    farthest = max(open_ends)
-                    open_ends.remove(farthest)
-                    open_ends.add(best[farthest][1])
-                meeting = open_ends.pop()
-                final, at = [], meeting
-                while at > done:
-                    final.append(best[at][2])
-                    at = best[at][1]
-                yield from reversed(final)
-                if meeting > done:
-                    base = best[meeting][0]
-                    best = {end: (s - base, before, ids) for end, (s, before, ids) in best.items() if end >= meeting}
-                    done = meeting
+        while done < len(text):
+            span = min(size, len(text) - done)
+            best = [-inf] * (span + reach)
+            best[0] = 0.0
+            before, pieces = [0] * (span + reach), [-1] * (span + reach)
+            for start in range(span):
+                score = best[start]
+                if score == -inf:
+                    continue
+                at = done + start
+                for end in range(start + 1, start + reach + 1):
+                    piece = prefixes.get(text[at : done + end])
+                    if piece is None or done + end > len(text):
+                        break
+                    if piece >= 0 and score + scores[piece] > best[end]:
+                        best[end], before[end], pieces[end] = score + scores[piece], start, piece
+                if prefixes.get(text[at], -1) < 0 and score + self.unknown > best[start + 1]:
+                    best[start + 1], before[start + 1], pieces[start + 1] = score + self.unknown, start, -1
+            if done + span == len(text):
+                meeting = span
+            else:  # step back from the farthest open end until all paths meet
+                ends = {end for end in range(span, span + reach) if best[end] > -inf}
+                while len(ends) > 1:
+                    farthest = max(ends)
+                    ends.remove(farthest)
+                    ends.add(before[farthest])
+                meeting = ends.pop()
+            final, end = [], meeting
+            while end:
+                final.append(end)
+                end = before[end]
+            for end in reversed(final):
+                if pieces[end] >= 0:
+                    yield pieces[end]
+                else:
+                    yield from self._spell(text[done + end - 1])
+            done += meeting
+            size = window if meeting else 2 * size
+
+    def _recall(self, known: dict[str, bytes], parts: list[str], before: str = "") -> np.ndarray:
+        """Ids of the parts, each searched once with ``before`` in front."""
+        if len(known) > MEMORY:
+            known.clear()
+        for part in set(parts).difference(known):
+            known[part] = np.array([*self.stream(before + part)], np.int32).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        stretches = self.stretches.findall(self.model.normalize(text))
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        known = self.known
-        for stretch in set(stretches).difference(known):
-            known[stretch] = np.fromiter((i for ids in self.stream(stretch) for i in ids), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
+        text = self.model.normalize(text)
+        single = text[:1] == SPACE and text[-1:] != SPACE and SPACE * 2 not in text
+        if single and not self.crossing:  # the usual case: one space before every word
+            return self._recall(self.words, text[1:].split(SPACE), SPACE)
+        return self._recall(self.stretched, self.stretches.findall(text))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
