@@ -22,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Beyond this many remembered words a worker starts anew with the next text.
-MEMORY = 1_000_000
+#: A worker remembers about the last so many different words, and as many before them.
+MEMORY = 150_000
 
 
 class StreamingEncoder:
@@ -53,8 +53,8 @@ class StreamingEncoder:
         #: If no piece goes on past a space, all paths meet where a space follows other text.
         self.crossing = any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in plain)
         self.stretches = re.compile(".+" if self.crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self.words: dict[str, bytes] = {}
-        self.stretched: dict[str, bytes] = {}
+        #: Ids of recent and of older words, by what stands in front of them.
+        self.known: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
     def _spell(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in char.encode()) if self.bytes else (self.model.unk_id(),)
@@ -105,12 +105,15 @@ class StreamingEncoder:
             done += meeting
             size = window if meeting else 2 * size
 
-    def _recall(self, known: dict[str, bytes], parts: list[str], before: str = "") -> np.ndarray:
-        """Ids of the parts, each searched once with ``before`` in front."""
+    def _recall(self, parts: list[str], before: str = "") -> np.ndarray:
+        """Ids of the parts, each with ``before`` in front."""
+        known, older = self.known.get(before, ({}, {}))
         if len(known) > MEMORY:
-            known.clear()
+            known, older = {}, known  # words still in use come back from the older half
+        self.known[before] = known, older
         for part in set(parts).difference(known):
-            known[part] = np.array([*self.stream(before + part)], np.int32).tobytes()
+            ids = older.get(part)
+            known[part] = np.array([*self.stream(before + part)], np.int32).tobytes() if ids is None else ids
         return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
 
     def encode(self, text: str) -> np.ndarray:
@@ -118,8 +121,8 @@ class StreamingEncoder:
         text = self.model.normalize(text)
         single = text[:1] == SPACE and text[-1:] != SPACE and SPACE * 2 not in text
         if single and not self.crossing:  # the usual case: one space before every word
-            return self._recall(self.words, text[1:].split(SPACE), SPACE)
-        return self._recall(self.stretched, self.stretches.findall(text))
+            return self._recall(text[1:].split(SPACE), SPACE)
+        return self._recall(self.stretches.findall(text))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
