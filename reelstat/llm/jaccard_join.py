@@ -188,10 +188,14 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     places = distinct.select("node", "n", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     met = written(places.join(shared, "key"), "fingerprint-meetings")
-    # Texts gather at their most shared key, on which near copies mostly agree; where many
-    # do, they are dealt to tiles of bounded size.
-    main = met.groupBy("node", "n").agg(F.max(F.struct("size", "key")).alias("main"))
-    main = main.select("node", F.xxhash64("main.key", F.floor(F.log2("n"))).alias("main"), "n")
+    # Texts gather at their most shared key, and then at the most popular such key that they
+    # meet at any of their own, on which a group of near copies agrees. Where many gather,
+    # they are dealt to tiles of bounded size.
+    main = met.groupBy("node").agg(F.max(F.struct("size", "key")).alias("own")).select("node", F.col("own.key").alias("main"))
+    popular = main.join(main.groupBy("main").agg(F.count("*").alias("texts")), "main").select("node", F.struct("texts", "main").alias("main"))
+    popular = met.join(popular, "node").groupBy("key").agg(F.max("main").alias("main"))
+    main = met.join(popular, "key").groupBy("node", "n").agg(F.max("main").alias("main"))
+    main = main.select("node", F.xxhash64("main.main", F.floor(F.log2("n"))).alias("main"), "n")
     parts = main.groupBy("main").agg(F.ceil(F.sum("n") / TILE).alias("parts"))
     tiles = main.join(parts, "main").select("node", F.xxhash64("main", F.pmod(F.xxhash64("node"), "parts")).alias("tile"))
     tiles = written(tiles, "tiles")
