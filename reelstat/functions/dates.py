@@ -23,7 +23,13 @@ def _col(c: Column | str) -> Column:
 
 def parse_day(text: Column | str) -> Column:
     """Parse ``YYYY-MM-DD`` or its unpadded form to a ``date``; invalid text gives NULL."""
-    return F.try_to_date(_col(text), DAY_PATTERN)
+    c = _col(text)
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, DAY_PATTERN))
+
+
+def day_spellings(day: dt.date) -> list[str]:
+    """Every text that ``parse_day`` reads as ``day``."""
+    return sorted({f"{day.year:04d}-{m}-{d}" for m in (day.month, f"{day.month:02d}") for d in (day.day, f"{day.day:02d}")})
 
 
 def add_days(day: Column | str, n: int = 1) -> Column:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 NO_RESPONSE = "no_response"
 HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
+# A good answer whose requested day can't be read, so that it has no place in the store.
+BAD_DAY = "bad_day"
 
-RECORDS_TYPE = "array<string>"
 # The record field that names the product; the key is matched with its exact case.
 PRODUCT_KEY = "Product_id"
 
@@ -31,15 +32,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def array_length(body: Column | str) -> Column:
-    """Number of elements when ``body`` is exactly one JSON array, else NULL.
+def _elements(body: Column | str, element: str) -> Column:
+    """The elements of ``body`` if it is exactly one JSON array by the strict grammar, else NULL.
 
-    ``json_array_length`` alone accepts text after a complete array, so the body must
-    also end with the closing bracket.
+    The body is read as the first of two elements of an outer array, so text after a
+    complete array gives another number of elements or an error instead of being ignored.
     """
-    b = _col(body)
-    n = F.json_array_length(b)
-    return F.when(b.rlike(r"\]\s*$"), n)
+    outer = F.from_json(
+        F.concat(F.lit("["), _col(body), F.lit(",[]]")), f"array<array<{element}>>", {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(outer) == 2, F.get(outer, F.lit(0)))
+
+
+def array_length(body: Column | str) -> Column:
+    """Number of elements when ``body`` is exactly one JSON array, else NULL."""
+    return F.array_size(_elements(body, "string"))
+
+
+def _as_json(text: Column) -> Column:
+    """JSON text of an element that was read as a plain string."""
+    quoted = F.to_json(F.array(text))
+    plain = text.rlike(r"^(\{.*\}|\[.*\]|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)$")
+    return F.when(text.isNull(), F.lit("null")).when(plain, text).otherwise(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
 
 
 def failure_reason(status: Column | str, body: Column | str) -> Column:
@@ -53,8 +67,13 @@ def failure_reason(status: Column | str, body: Column | str) -> Column:
 
 
 def parse_records(body: Column | str) -> Column:
-    """The array's elements as JSON text, in order, repeats and all fields kept."""
-    return F.from_json(_col(body), RECORDS_TYPE)
+    """The array's elements as JSON text, in order, repeats and all fields kept.
+
+    Strings keep their quotes and decimals their digits. Objects that repeat a key have no
+    typed form; an array that holds one is read as plain text.
+    """
+    typed = F.transform(_elements(body, "variant"), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
+    return F.coalesce(typed, F.transform(_elements(body, "string"), _as_json))
 
 
 def element_text(pos: Column | str, element: Column | str) -> Column:

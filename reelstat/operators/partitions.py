@@ -42,6 +42,15 @@ def semi_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(distinct_keys(right, key), key, "left_semi")
 
 
+def left_join_in_two(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left outer join as the inner join plus the rows of ``left`` without a match.
+
+    Adaptive execution can split a hot key on either side of an inner join, but not on the
+    right side of an outer one.
+    """
+    return left.join(right, key).unionByName(anti_join(left, right, key), allowMissingColumns=True)
+
+
 def anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` occurs nowhere in ``right``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions import cities, durations
 from reelstat.functions.dates import format_day
-from reelstat.operators.partitions import anti_join, semi_join, with_group_total
+from reelstat.operators.partitions import anti_join, left_join_in_two, semi_join, with_group_total
 from reelstat.operators.ranking import dense_rank_desc, top_k as take_top_k, top_ranks as take_top_ranks
 from reelstat.plans.reports import (
     DEFAULT_CATEGORY,
@@ -147,9 +147,8 @@ def format_date(t: RentalTables) -> DataFrame:
 
 def left_join(t: RentalTables) -> DataFrame:
     """Every city with each of its addresses; cities without one keep a NULL address."""
-    return t.city.select("city_id", "city").join(
-        t.address.select("address_id", "city_id"), "city_id", "left"
-    ).select("city_id", "city", "address_id")
+    joined = left_join_in_two(t.city.select("city_id", "city"), t.address.select("address_id", "city_id"), "city_id")
+    return joined.select("city_id", "city", "address_id")
 
 
 def inner_join(t: RentalTables) -> DataFrame:
@@ -230,11 +229,8 @@ def window_conditional_sum(t: RentalTables) -> DataFrame:
     are kept only for rows of the fixed-size ``city`` table, so that side has a
     proven bound and is broadcast onto the pairings.
     """
-    pairs = (
-        t.city.select("city_id")
-        .join(t.address.select("address_id", "city_id"), "city_id", "left")
-        .join(t.renter.select("customer_id", "address_id"), "address_id", "left")
-    )
+    addresses = left_join_in_two(t.city.select("city_id"), t.address.select("address_id", "city_id"), "city_id")
+    pairs = left_join_in_two(addresses, t.renter.select("customer_id", "address_id"), "address_id")
     per_city = (
         t.address.select("address_id", "city_id")
         .join(activity_per_address(t).select("address_id", "ca"), "address_id")

@@ -1,6 +1,6 @@
 """Loading the daily out-of-stock feed into per-day storage.
 
-A *snapshot store* is one folder with five parts:
+A *snapshot store* is one folder with these parts:
 
 ``records/process_date=YYYY-MM-DD/*.json``
     The day's current snapshot as JSON lines ``{"pos": n, "record": "<element>"}``,
@@ -23,6 +23,9 @@ A *snapshot store* is one folder with five parts:
 ``pending/process_date=.../*.parquet``
     For streaming loads: the newest good answer of each day past the current end
     date, kept so that a restart with a later end date can load it.
+``later_failures/*.parquet``
+    For streaming loads: failed answers of days past the current end date, moved to
+    the quarantine once a later end date covers them.
 
 Each day is written with dynamic partition overwrite: a load rewrites exactly the
 days it has a good answer for and leaves every other day untouched; failed answers
@@ -48,7 +51,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from reelstat.functions.dates import as_date, check_range, date_range
-from reelstat.functions.feed_json import array_length, element_text, failure_reason, parse_records, product_id
+from reelstat.functions.feed_json import BAD_DAY, array_length, element_text, failure_reason, parse_records, product_id
 from reelstat.session import cut_lineage
 from reelstat.sources import feed
 from reelstat.sources.feed_source import register as register_feed_source
@@ -91,6 +94,10 @@ class SnapshotStore:
     def pending(self) -> str:
         return f"{self.root.rstrip('/')}/pending"
 
+    @property
+    def later_failures(self) -> str:
+        return f"{self.root.rstrip('/')}/later_failures"
+
     @property
     def capture(self) -> str:
         return f"{self.root.rstrip('/')}/capture"
@@ -206,12 +213,19 @@ def write_manifest(chosen: DataFrame, store: SnapshotStore) -> None:
     ).write.mode("append").parquet(store.manifest)
 
 
+def failures(classified: DataFrame) -> DataFrame:
+    """Failed answers, and good ones whose day can't be read, with their reason."""
+    reason = F.coalesce("reason", F.when(F.col("process_date").isNull(), F.lit(BAD_DAY)))
+    return (
+        classified.withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("response_id", "fetched_at", "status", "reason", "error", "process_date")
+    )
+
+
 def append_quarantine(classified: DataFrame, store: SnapshotStore) -> None:
     """Append every failed answer to the quarantine table."""
-    failed = classified.where(F.col("reason").isNotNull()).select(
-        "response_id", "fetched_at", "status", "reason", "error", "process_date"
-    )
-    failed.write.mode("append").parquet(store.quarantine)
+    failures(classified).write.mode("append").parquet(store.quarantine)
 
 
 def read_part(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -379,7 +393,7 @@ def replay_quarantined(capture: DataFrame, store: SnapshotStore, spark: SparkSes
 
 def quarantine_report(quarantine: DataFrame) -> DataFrame:
     """``(response_id, process_date, status, reason)`` of failed answers."""
-    return quarantine.select("response_id", "process_date", "status", "reason")
+    return quarantine.where(F.col("reason") != BAD_DAY).select("response_id", "process_date", "status", "reason")
 
 
 def typed_records(records: DataFrame) -> DataFrame:

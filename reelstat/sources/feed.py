@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.functions.dates import as_date, check_range, parse_day
+from reelstat.functions.dates import as_date, check_range, day_spellings, parse_day
 from reelstat.sources.tables import read_table, schema_of
 
+# Shorter ranges are also filtered as text, which the file scan can use to skip bodies.
+MAX_LISTED_DAYS = 100
 # Typed answers: the requested day parsed to a date.
 RESPONSE_COLUMNS = ("response_id", "process_date", "fetched_at", "status", "body", "error")
 
@@ -44,6 +46,9 @@ def responses_for_days(capture: DataFrame, date_from: dt.date | str, date_to: dt
     """
     lo, hi = as_date(date_from), as_date(date_to)
     check_range(lo, hi)
+    if (hi - lo).days < MAX_LISTED_DAYS:
+        days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+        capture = capture.where(F.col("process_date").isin([s for day in days for s in day_spellings(day)]))
     typed = typed_responses(capture)
     return typed.where(F.col("process_date").between(F.lit(lo), F.lit(hi)))
 

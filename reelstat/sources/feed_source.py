@@ -38,6 +38,7 @@ for once it is over), so a restart from the checkpoint fetches only new days.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
 import random
@@ -103,8 +104,12 @@ def _fetch_http(options: dict, day: str) -> tuple:
         with urllib.request.urlopen(ask, timeout=timeout) as res:
             return _row(day, res.status, res.read().decode("utf-8"), None)
     except urllib.error.HTTPError as exc:
-        return _row(day, exc.code, exc.read().decode("utf-8", "replace") or None, None)
-    except (urllib.error.URLError, TimeoutError, OSError, KeyError, ValueError) as exc:
+        try:
+            body = exc.read().decode("utf-8", "replace") or None
+        except (http.client.HTTPException, OSError):
+            body = None  # the status is known even if the body broke off
+        return _row(day, exc.code, body, None)
+    except (http.client.HTTPException, OSError, KeyError, TypeError, ValueError) as exc:
         return _row(day, None, None, str(exc) or type(exc).__name__)
 
 
@@ -152,7 +157,8 @@ class FeedStreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
-        return {"day": min(self.last, yesterday).isoformat()}
+        before_first = self.first - dt.timedelta(days=1)
+        return {"day": max(before_first, min(self.last, yesterday)).isoformat()}
 
     def partitions(self, start: dict, end: dict) -> list[DaysPartition]:
         lo = _day(start["day"]) + dt.timedelta(days=1)

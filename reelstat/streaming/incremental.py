@@ -76,8 +76,10 @@ def _load_days_in_range(
 
 
 def _park_later_days(spark: SparkSession, later: DataFrame, store: SnapshotStore) -> None:
-    """Keep the newest good answer of each day after the end date for a later run."""
-    chosen = snapshots.choose_snapshots(snapshots.classify(later))
+    """Keep the failures and each day's newest good answer after the end date for a later run."""
+    classified = snapshots.classify(later)
+    snapshots.failures(classified).write.mode("append").parquet(store.later_failures)
+    chosen = snapshots.choose_snapshots(classified)
     fresh = _newer_than(chosen, _read_pending(spark, store))
     # Materialised before the pending days it was compared with are rewritten.
     parked = cut_lineage(
@@ -100,13 +102,27 @@ def load_batch(batch: DataFrame, store: SnapshotStore, start: dt.date, end: dt.d
     spark = batch.sparkSession
     typed = typed_responses(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        in_range = typed.where(F.col("process_date").between(F.lit(start), F.lit(end)))
+        # Answers whose day can't be read go along to be quarantined.
+        day = F.col("process_date")
+        in_range = typed.where(day.isNull() | day.between(F.lit(start), F.lit(end)))
         _load_days_in_range(spark, in_range, store, start, end)
         _park_later_days(spark, typed.where(F.col("process_date") > F.lit(end)), store)
     finally:
         typed.unpersist()
 
 
+def load_parked_days(spark: SparkSession, store: SnapshotStore, start: dt.date, end: dt.date) -> None:
+    """Load what earlier runs kept for days that the range now covers.
+
+    Repeating it changes nothing: stored days only give way to newer answers, and readers
+    of the quarantine take each answer once.
+    """
+    failed = snapshots.read_part(spark, store.later_failures, snapshots.QUARANTINE_SCHEMA)
+    failed = failed.where(F.col("process_date").between(F.lit(start), F.lit(end)))
+    failed.write.mode("append").parquet(store.quarantine)
+    load_batch(spark.createDataFrame([], snapshots.CAPTURE_SCHEMA), store, start, end)
+
+
 def start_incremental_load(
     answers: DataFrame,
     store: SnapshotStore,
@@ -118,12 +134,14 @@ def start_incremental_load(
 ) -> StreamingQuery:
     """Start the streaming load of ``answers`` (feed capture columns) into ``store``.
 
-    With ``available_now`` the query processes everything that has arrived and
+    Days that earlier runs kept for a later end date load first, whether or not new answers
+    have arrived. With ``available_now`` the query processes everything that has arrived and
     stops; otherwise it keeps running on the default trigger. A reversed
     ``start``/``end`` raises ``ValueError`` before the query starts.
     """
     lo, hi = as_date(start), as_date(end)
     check_range(lo, hi)
+    load_parked_days(answers.sparkSession, store, lo, hi)
     writer = answers.writeStream.foreachBatch(lambda df, _batch_id: load_batch(df, store, lo, hi)).option(
         "checkpointLocation", checkpoint_location
     )

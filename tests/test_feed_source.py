@@ -143,3 +143,11 @@ def test_http_transport_logs_in_then_asks_for_the_day(monkeypatch):
     assert (method, url) == ("GET", "http://feed.invalid/out_of_stock")
     assert headers["Authorization"] == "JWT token-made-up-for-test"
     assert json.loads(body) == {"date": "2021-01-01"}
+
+
+def test_a_stream_that_starts_in_the_future_never_asks_for_earlier_days():
+    from reelstat.sources.feed_source import FeedStreamReader
+
+    reader = FeedStreamReader({"date_from": "2999-01-01", "date_to": "2999-01-05"})
+    assert reader.latestOffset() == reader.initialOffset()
+    assert reader.partitions(reader.initialOffset(), reader.latestOffset()) == []

@@ -62,6 +62,22 @@ def test_restart_loads_only_new_answers_and_later_days(spark, scratch):
     assert contents(spark, store) == {"2021-07-19": [{"Product_id": 6}], "2021-07-21": [{"Product_id": 3}]}
 
 
+def test_restart_with_a_later_end_needs_no_new_answer(spark, scratch):
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "checkpoint")
+    store = SnapshotStore(os.path.join(scratch, "store"))
+    land(spark, landing, [
+        (1, "2021-07-20", "2021-07-21 01", 200, '[{"Product_id":1}]', None),
+        (2, "2021-07-22", "2021-07-23 01", 200, '[{"Product_id":2}]', None),
+        (3, "2021-07-22", "2021-07-23 02", 404, None, None),
+        (4, "2021-7-32", "2021-07-23 02", 200, "[]", None),  # no such day
+    ])
+    run(spark, landing, store, "2021-07-20", checkpoint)
+    assert {(r.response_id, r.reason) for r in snapshots.read_quarantine(spark, store).collect()} == {(4, "bad_day")}
+    assert run(spark, landing, store, "2021-07-22", checkpoint) == 0
+    assert contents(spark, store) == {"2021-07-20": [{"Product_id": 1}], "2021-07-22": [{"Product_id": 2}]}
+    assert {(r.response_id, r.reason) for r in snapshots.read_quarantine(spark, store).collect()} == {(4, "bad_day"), (3, "http_error")}
+
+
 def test_live_source_stream_asks_each_day_once(spark, scratch):
     from reelstat.sources.feed_source import register
 
