@@ -23,7 +23,7 @@ SPACE = "▁"
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: A worker remembers about the last so many different words, and as many before them.
-MEMORY = 150_000
+MEMORY = 400_000
 
 
 class StreamingEncoder:
@@ -40,6 +40,7 @@ class StreamingEncoder:
             for end in range(1, len(piece)):
                 self.prefixes.setdefault(piece[:end], -1)
             self.prefixes[piece] = i
+        self.characters = {piece for piece, i in self.prefixes.items() if len(piece) == 1 and i >= 0}
         self.longest = max(map(len, self.prefixes))
         self.scores = [model.get_score(i) for i in ids]
         self.unknown = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
@@ -76,13 +77,15 @@ class StreamingEncoder:
                 if score == -inf:
                     continue
                 at = done + start
-                for end in range(start + 1, start + reach + 1):
-                    piece = prefixes.get(text[at : done + end])
-                    if piece is None or done + end > len(text):
+                for to in range(at + 1, min(at + reach, len(text)) + 1):
+                    piece = prefixes.get(text[at:to])
+                    if piece is None:
                         break
-                    if piece >= 0 and score + scores[piece] > best[end]:
-                        best[end], before[end], pieces[end] = score + scores[piece], start, piece
-                if prefixes.get(text[at], -1) < 0 and score + self.unknown > best[start + 1]:
+                    if piece >= 0:
+                        total = score + scores[piece]
+                        if total > best[to - done]:
+                            best[to - done], before[to - done], pieces[to - done] = total, start, piece
+                if text[at] not in self.characters and score + self.unknown > best[start + 1]:
                     best[start + 1], before[start + 1], pieces[start + 1] = score + self.unknown, start, -1
             if done + span == len(text):
                 meeting = span
