@@ -31,7 +31,7 @@ from reelstat.llm.storage import written
 #: once in 10^11. Sets of up to 100 shingles or so can't miss each other at all.
 KEYS = 32
 #: Shingles in a tile, about; a pair of tiles is compared in one step.
-TILE = 1 << 19
+TILE = 1 << 18
 FANOUT = 8
 
 
