@@ -1,14 +1,16 @@
 """Texts with nearly the same word shingles, joined by signature trees.
 
 Every text's shingle set has a signature: a bitmap of its hashed shingles and its size.
-Texts that may be alike are gathered in tiles, and a tile's signatures form a tree whose
-nodes hold the union of the bitmaps and the range of sizes below them. Two trees are walked
-together: a pair of nodes bounds the overlap of any two texts below, and is dropped with all
-of them if that is too small for the wanted similarity. What is left is compared exactly.
-
-Which tiles to compare comes from the smallest shingle hashes. Texts of similarity s share
-each next smallest hash with probability s, so two neighbouring ones are soon common to
-both; the first ``KEYS`` pairs of neighbours serve as meeting points.
+Texts that may be alike meet in blocks, and a block's signatures form a tree whose nodes
+hold the union of the bitmaps and the range of sizes below them. The tree is walked against
+itself, or that of one part of a large block against another's: a pair of nodes bounds the
+overlap of any two texts below, and is dropped with all of them if that is too small for
+the wanted similarity. What is left is compared exactly.
+
+Blocks come from the smallest shingle hashes. Texts of similarity s share each next smallest
+hash with probability s, so two neighbouring ones are soon common to both; the first
+``KEYS`` pairs of neighbours serve as keys, and texts with a key in common share a block.
+Two texts that share several blocks are compared in the one of the smallest key.
 """
 
 from __future__ import annotations
@@ -27,12 +29,17 @@ from reelstat.llm.grouping import Clusters, components, groups
 from reelstat.llm.shingles import chunks, rolled, shingle_sets
 from reelstat.llm.storage import written
 
-#: Texts of similarity 0.8 have no meeting point in common once in a billion, those of 0.85
+#: Texts of similarity 0.8 have no key in common once in a billion, those of 0.85
 #: once in 10^11. Sets of up to 100 shingles or so can't miss each other at all.
 KEYS = 32
-#: Shingles in a tile, about; a pair of tiles is compared in one step.
-TILE = 1 << 18
+#: Blocks of more shingles are dealt to parts of about this size, compared in separate steps.
+PART = 1 << 19
 FANOUT = 8
+#: Pairs of tree nodes that are looked at together, which bounds memory.
+STEP = 1 << 15
+#: Keys by which a block recognises pairs that another one compares. Pairs known by no more
+#: than a rarer key are compared twice, which costs time and changes nothing.
+OTHER_KEYS = 256
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
@@ -74,77 +81,103 @@ def signature_tree(bitmaps: list[bytes], sizes: np.ndarray, width: int) -> list[
 
 def _possible(p: Level, q: Level, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether any texts below nodes ``i`` and ``j`` can be similar enough, by their largest overlap."""
-    keep = []
-    for at in range(0, len(i), 16_384):
-        a, b = i[at : at + 16_384], j[at : at + 16_384]
-        overlap = np.bitwise_count(p.bits[a] & q.bits[b]).sum(1, dtype=np.int64) + np.minimum(p.hidden[a], q.hidden[b])
-        overlap = np.minimum(overlap, np.minimum(p.most[a], q.most[b]))
-        keep.append((100 + percent) * overlap >= percent * (p.least[a] + q.least[b]))
-    return np.concatenate(keep) if keep else np.zeros(0, bool)
+    overlap = np.bitwise_count(p.bits[i] & q.bits[j]).sum(1, dtype=np.int64) + np.minimum(p.hidden[i], q.hidden[j])
+    overlap = np.minimum(overlap, np.minimum(p.most[i], q.most[j]))
+    return (100 + percent) * overlap >= percent * (p.least[i] + q.least[j])
 
 
-def candidate_pairs(p: list[Level], q: list[Level], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _below(tree: list[Level], height: int, nodes: np.ndarray) -> np.ndarray:
+    """Row by row the nodes one level down; a tree that is no higher than that stays where it is."""
+    return nodes[:, None] * FANOUT + np.arange(FANOUT) if height < len(tree) else nodes[:, None]
+
+
+def candidate_pairs(p: list[Level], q: list[Level], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Texts of two trees that may be similar, found by walking down both at once.
 
-    For a tree with itself (``p is q``) each pair comes once.
+    They come in batches. For a tree with itself (``p is q``) each pair comes once.
     """
-    i = j = np.zeros(1, np.int64)
-    for height in reversed(range(max(len(p), len(q)))):
+    root = np.zeros(1, np.int64)
+    waiting = [(max(len(p), len(q)) - 1, root, root)]
+    while waiting:
+        height, i, j = waiting.pop()
         a, b = p[min(height, len(p) - 1)], q[min(height, len(q) - 1)]
-        keep = _possible(a, b, i, j, percent)
+        inside = (i < len(a.least)) & (j < len(b.least))
         if p is q:
-            keep &= i <= j if height else i < j
+            inside &= i <= j if height else i < j
+        i, j = i[inside], j[inside]
+        keep = _possible(a, b, i, j, percent)
         i, j = i[keep], j[keep]
-        if height:
-            steps = [np.arange(FANOUT) if height < len(tree) else np.zeros(1, np.int64) for tree in (p, q)]
-            i, j = (x * len(s) if len(s) > 1 else x for x, s in zip((i, j), steps, strict=True))
-            i, j = (i[:, None, None] + steps[0][:, None]), (j[:, None, None] + steps[1])
-            i, j = (x.ravel() for x in np.broadcast_arrays(i, j))
-            inside = (i < len(p[min(height, len(p)) - 1].least)) & (j < len(q[min(height, len(q)) - 1].least))
-            i, j = i[inside], j[inside]
-    return i, j
-
-
-def _walk(rows: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Candidate pairs among the texts of a pair of tiles, as row numbers."""
+        if not height:
+            if len(i):
+                yield i, j
+            continue
+        for at in range(0, len(i), STEP // FANOUT**2):
+            some = slice(at, at + STEP // FANOUT**2)
+            below = np.broadcast_arrays(_below(p, height, i[some])[:, :, None], _below(q, height, j[some])[:, None, :])
+            waiting.append((height - 1, *(x.ravel() for x in below)))
+
+
+def _shared_before(keys: np.ndarray, key: int) -> np.ndarray:
+    """A row of bits for each text: which of the smaller keys that are frequent here it has."""
+    owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    all_keys = np.concatenate(keys)
+    smaller = all_keys < key
+    _, which, counts = np.unique(all_keys[smaller], return_inverse=True, return_counts=True)
+    place = np.empty(len(counts), np.int64)
+    place[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    frequent = place[which] < OTHER_KEYS
+    bits = np.zeros((len(keys), OTHER_KEYS), bool)
+    bits[owner[smaller][frequent], place[which][frequent]] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _walk(rows: dict[str, np.ndarray], before: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Candidate pairs of a block that no block before it has, as row numbers in batches."""
     order = np.argsort(rows["n"], kind="stable")
     width = min(map(len, rows["bits"]))
-    sides = [order[rows["side"][order] == side] for side in np.unique(rows["side"])]
+    sides = [order[rows["part"][order] == part] for part in np.unique(rows["part"])]
     trees = [signature_tree([rows["bits"][r] for r in side], rows["n"][side].astype(np.int64), width) for side in sides]
-    i, j = candidate_pairs(trees[0], trees[-1], percent)
-    return sides[0][i], sides[-1][j]
+    for i, j in candidate_pairs(trees[0], trees[-1], percent):
+        i, j = sides[0][i], sides[-1][j]
+        new = ~(before[i] & before[j]).any(1)
+        yield i[new], j[new]
 
 
 def _survivors(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    for rows in groups(batches, "pair"):
-        if len(rows["n"]) > 1 and (rows["twin"][0] or len(np.unique(rows["side"])) > 1):
-            near = np.unique(np.concatenate(_walk(rows, percent)))
-            yield pd.DataFrame({c: rows[c][near] for c in ("pair", "node", "side")})
+    """The texts of each block that have a candidate in it."""
+    for rows in groups(batches, "block"):
+        if len(rows["n"]) > 1 and (rows["within"][0] or len(np.unique(rows["part"])) > 1):
+            before = _shared_before(rows["keys"], rows["key"][0])
+            near = np.zeros(len(before), bool)
+            for i, j in _walk(rows, before, percent):
+                near[i] = near[j] = True
+            if near.any():
+                yield pd.DataFrame({c: rows[c][near] for c in ("block", "node", "part")} | {"before": [b.tobytes() for b in before[near]]})
 
 
 def _links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Exact links, as few as connect what is linked within a pair of tiles."""
-    for rows in groups(batches, "pair"):
-        if len(rows["node"]) < 2:
-            continue
+    """Exact links, as few as connect what is linked within a block."""
+    for rows in groups(batches, "block"):
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         rows["n"], rows["bits"] = np.array([len(s) for s in sets]), [_bitmap(s) for s in sets]
+        before = np.stack([np.frombuffer(b, np.uint64) for b in rows["before"]])
         clusters, found = Clusters(len(sets)), []
-        for i, j in zip(*(x.tolist() for x in _walk(rows, percent)), strict=True):
-            if clusters.find(i) != clusters.find(j):
-                both = np.concatenate([sets[i], sets[j]])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                if 100 * shared >= percent * (len(both) - shared):
-                    clusters.join(i, j)
-                    found.append((i, j))
+        for some in _walk(rows, before, percent):
+            for i, j in zip(*(x.tolist() for x in some), strict=True):
+                if clusters.find(i) != clusters.find(j):
+                    both = np.concatenate([sets[i], sets[j]])
+                    both.sort(kind="stable")
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    if 100 * shared >= percent * (len(both) - shared):
+                        clusters.join(i, j)
+                        found.append((i, j))
         if found:
             a, b = np.array(found).T
             yield pd.DataFrame({"a": rows["node"][a], "b": rows["node"][b]})
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Of each text its MD5, the size and MD5 of its shingle set, its meeting points and bitmap."""
+    """Of each text its MD5, the size and MD5 of its shingle set, its keys and bitmap."""
     for batch in batches:
         texts, rows = batch["text"].to_pylist(), []
         for _, held in chunks(texts):
@@ -186,39 +219,22 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     distinct = written(prints.where("n > 0").select("node", "n", "keys", "bits").dropDuplicates(["node"]), "distinct-fingerprints")
 
     places = distinct.select("node", "n", F.explode("keys").alias("key"))
-    shared = places.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    met = written(places.join(shared, "key"), "fingerprint-meetings")
-    # Texts gather at their most shared key, and then at the most popular such key that they
-    # meet at any of their own, on which a group of near copies agrees. Where many gather,
-    # they are dealt to tiles of bounded size.
-    main = met.groupBy("node").agg(F.max(F.struct("size", "key")).alias("own")).select("node", F.col("own.key").alias("main"))
-    popular = main.join(main.groupBy("main").agg(F.count("*").alias("texts")), "main").select("node", F.struct("texts", "main").alias("main"))
-    popular = met.join(popular, "node").groupBy("key").agg(F.max("main").alias("main"))
-    main = met.join(popular, "key").groupBy("node", "n").agg(F.max("main").alias("main"))
-    main = main.select("node", F.xxhash64("main.main", F.floor(F.log2("n"))).alias("main"), "n")
-    parts = main.groupBy("main").agg(F.ceil(F.sum("n") / TILE).alias("parts"))
-    tiles = main.join(parts, "main").select("node", F.xxhash64("main", F.pmod(F.xxhash64("node"), "parts")).alias("tile"))
-    tiles = written(tiles, "tiles")
-
-    by_key = met.join(tiles, "node").groupBy("key", "tile").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("texts"))
-    other = by_key.select("key", *(F.col(c).alias(f"other_{c}") for c in ("tile", "least", "most", "texts")))
-    pairs = (
-        by_key.join(other, "key")
-        .where("tile < other_tile or (tile = other_tile and texts > 1)")
-        .where(f"100 * most >= {percent} * other_least and 100 * other_most >= {percent} * least")
-        .select("tile", "other_tile")
-        .distinct()
-        .withColumn("pair", F.xxhash64("tile", "other_tile"))
-    )
-    twin = (F.col("tile") == F.col("other_tile")).alias("twin")
-    sides = F.when(F.col("tile") == F.col("other_tile"), F.array("tile")).otherwise(F.array("tile", "other_tile"))
-    sides = pairs.select("pair", twin, F.explode(sides).alias("side"))
+    members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2)]
+    blocks = places.groupBy("key").agg(F.count("*").alias("texts"), F.sum("n").alias("shingles"), *members).where("texts > 1")
+    # Keys that the same texts have make one block, that of the smallest.
+    blocks = blocks.groupBy("texts", "shingles", "members_1", "members_2").agg(F.min("key").alias("key"))
+    parts = F.ceil(F.col("shingles") / PART).cast("int")
     walked = (
-        sides.join(tiles.withColumnRenamed("tile", "side"), "side")
-        .join(distinct.select("node", "n", "bits"), "node")
-        .repartition("pair")
-        .sortWithinPartitions("pair")
-        .mapInPandas(lambda batches: _survivors(batches, percent), "pair long, node string, side long")
+        places.drop("n")
+        .join(blocks.select("key", parts.alias("parts")), "key")
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("node", "key", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .select("node", "key", "part", (F.col("low") == F.col("high")).alias("within"), F.xxhash64("key", "low", "high").alias("block"))
+        .join(distinct, "node")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInPandas(lambda batches: _survivors(batches, percent), "block long, node string, part int, before binary")
     )
     walked = written(walked, "similar-candidates")
 
@@ -231,8 +247,8 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     )
     links = (
         walked.join(sets, "node")
-        .repartition("pair")
-        .sortWithinPartitions("pair")
+        .repartition("block")
+        .sortWithinPartitions("block")
         .mapInPandas(lambda batches: _links(batches, percent), "a string, b string")
     )
     reach = components(links, "similar-texts").join(firsts, "node")

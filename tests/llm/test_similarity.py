@@ -61,7 +61,7 @@ def test_join_finds_every_link(spark):
 
 
 def test_join_at_lower_similarity_with_repeated_ids(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE", 300)
+    monkeypatch.setattr(jaccard_join, "PART", 300)
     texts = near_copies(2)
     assert len(check_join(spark, texts, 5, 80, ids=[i // 2 for i in range(len(texts))])) > 50
 
@@ -80,13 +80,13 @@ def test_tree_walk_keeps_every_similar_pair():
     width = min(map(len, bitmaps))
     similar = {(i, j) for i in range(150) for j in range(150) if i != j and 5 * len(np.intersect1d(sets[i], sets[j])) >= 4 * len(np.union1d(sets[i], sets[j]))}
     tree = jaccard_join.signature_tree([bitmaps[i] for i in order], sizes[order], width)
-    i, j = jaccard_join.candidate_pairs(tree, tree, 80)
+    i, j = map(np.concatenate, zip(*jaccard_join.candidate_pairs(tree, tree, 80)))
     found = {(int(order[a]), int(order[b])) for a, b in zip(i, j)}
     assert {(i, j) for i, j in similar if (i, j) in found or (j, i) in found} == similar
     assert len(found) < 150 * 149 / 2 / 2
     few = order[:9]
     small = jaccard_join.signature_tree([bitmaps[i] for i in few], sizes[few], width)
-    i, j = jaccard_join.candidate_pairs(small, tree, 80)
+    i, j = map(np.concatenate, zip(*jaccard_join.candidate_pairs(small, tree, 80)))
     found = {(int(few[a]), int(order[b])) for a, b in zip(i, j)}
     assert {p for p in similar if p[0] in set(few.tolist())} <= found
 
