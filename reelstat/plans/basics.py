@@ -165,7 +165,7 @@ def anti_join_renters(t: RentalTables) -> DataFrame:
 
 def semi_join_films(t: RentalTables, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Films filed under ``category`` (matched exactly), each listed once."""
-    ids = t.fixed("category").where(F.col("name") == F.lit(category)).select("category_id")
+    ids = t.category.where(F.col("name") == F.lit(category)).select("category_id")
     bridge = t.film_category.select("film_id", "category_id").join(ids, "category_id", "left_semi")
     return semi_join(t.film.select("film_id", "title"), bridge, "film_id")
 
@@ -226,8 +226,8 @@ def window_conditional_sum(t: RentalTables) -> DataFrame:
     """Each city-address-renter pairing with its city's active count (NULL if no status known).
 
     The per-city counts come from renters summed per address, then per city, and
-    are kept only for rows of the fixed-size ``city`` table, so that side has a
-    proven bound and is broadcast onto the pairings.
+    are kept only for rows of the ``city`` table, so that side stays small enough for
+    adaptive execution to broadcast it onto the pairings.
     """
     addresses = left_join_in_two(t.city.select("city_id"), t.address.select("address_id", "city_id"), "city_id")
     pairs = left_join_in_two(addresses, t.renter.select("customer_id", "address_id"), "address_id")
@@ -236,9 +236,9 @@ def window_conditional_sum(t: RentalTables) -> DataFrame:
         .join(activity_per_address(t).select("address_id", "ca"), "address_id")
         .groupBy("city_id")
         .agg(F.sum("ca").alias("ca"))
-        .join(t.fixed("city").select("city_id"), "city_id", "left_semi")
+        .join(t.city.select("city_id"), "city_id", "left_semi")
     )
-    return pairs.join(F.broadcast(per_city), "city_id", "left").select("city_id", "address_id", "customer_id", "ca")
+    return pairs.join(per_city, "city_id", "left").select("city_id", "address_id", "customer_id", "ca")
 
 
 def window_dense_rank(t: RentalTables) -> DataFrame:

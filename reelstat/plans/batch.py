@@ -1,22 +1,18 @@
 """Running all nine rental reports as one job over shared scans.
 
-Run separately, the reports scan ``rental`` three times (rental counts, revenue
-and segment hours) and ``payment`` once. ``SharedFilmFacts`` reads both once: each
-rental carries its payment total and the segments its renter lives in, and one
-aggregate per copy, then per film, yields every per-film total. That table is small
-(one row per film) and is checkpointed to the session's shared checkpoint folder,
-so the nine report writes reuse it and a lost executor never forces a rescan.
+``SharedFilmFacts`` reads ``rental`` and ``payment`` once for rental counts and revenue:
+each rental carries its payment total, and one aggregate per copy, then per film, yields
+both. That table is small (one row per film) and is checkpointed to the session's shared
+checkpoint folder, so the report writes reuse it and a lost executor never forces a rescan.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.functions import cities
-from reelstat.functions.durations import rental_hours
 from reelstat.plans import reports
 from reelstat.plans.reports import FilmFacts
 from reelstat.session import cut_lineage
@@ -24,11 +20,14 @@ from reelstat.sources.tables import RentalTables
 
 
 class SharedFilmFacts(FilmFacts):
-    """All per-film totals from a single pass over ``rental`` and ``payment``."""
+    """Rentals and revenue per film from a single pass over ``rental`` and ``payment``.
 
-    def __init__(self, t: RentalTables, segments: list[tuple[str, Column]] | None = None):
+    Segment hours keep their own plan: only one report uses them, and its join of rentals
+    with the segments' renters can split a renter who holds many rentals.
+    """
+
+    def __init__(self, t: RentalTables):
         super().__init__(t)
-        self.segments = segments or cities.default_segments()
         self.table = cut_lineage(self._build())
 
     def _build(self) -> DataFrame:
@@ -38,34 +37,16 @@ class SharedFilmFacts(FilmFacts):
             .groupBy("rental_id")
             .agg(F.sum("amount").alias("paid"))
         )
-        homes = reports.segment_renters(t, self.segments).groupBy("customer_id").agg(
-            *[
-                F.max((F.col("title") == F.lit(label)).cast("int")).alias(f"in_{i}")
-                for i, (label, _) in enumerate(self.segments)
-            ]
-        )
-        rentals = (
-            t.rental.select(
-                "rental_id", "inventory_id", "customer_id", rental_hours("rental_date", "return_date").alias("hours")
-            )
+        per_copy = (
+            t.rental.select("rental_id", "inventory_id")
             .join(paid, "rental_id", "left")
-            .join(homes, "customer_id", "left")
+            .groupBy("inventory_id")
+            .agg(F.count(F.lit(1)).alias("rentals"), F.sum("paid").alias("revenue"))
         )
-        per_segment = []
-        for i in range(len(self.segments)):
-            inside = F.coalesce(F.col(f"in_{i}") == F.lit(1), F.lit(False))
-            per_segment += [
-                F.sum(F.when(inside, 1).otherwise(0)).alias(f"n_{i}"),
-                F.sum(F.when(inside, F.col("hours"))).alias(f"h_{i}"),
-            ]
-        per_copy = rentals.groupBy("inventory_id").agg(
-            F.count(F.lit(1)).alias("rentals"), F.sum("paid").alias("revenue"), *per_segment
-        )
-        sums = [F.sum(c).alias(c) for c in per_copy.columns if c != "inventory_id"]
         return (
             per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
             .groupBy("film_id")
-            .agg(*sums)
+            .agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
         )
 
     def rentals(self) -> DataFrame:
@@ -74,20 +55,6 @@ class SharedFilmFacts(FilmFacts):
     def revenue(self) -> DataFrame:
         return self.table.where(F.col("revenue").isNotNull()).select("film_id", "revenue")
 
-    def segment_hours(self, segments: list[tuple[str, Column]] | None = None) -> DataFrame:
-        if segments is not None and [s[0] for s in segments] != [s[0] for s in self.segments]:
-            return super().segment_hours(segments)
-        parts = [
-            self.table.where(F.col(f"n_{i}") > 0).select(
-                F.lit(label).alias("title"), "film_id", F.col(f"h_{i}").alias("hours")
-            )
-            for i, (label, _) in enumerate(self.segments)
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
 
 def rental_reports(t: RentalTables, facts: FilmFacts | None = None) -> dict[str, DataFrame]:
     """The nine reports by name, built on one set of per-film facts."""

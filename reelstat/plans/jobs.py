@@ -103,7 +103,7 @@ def segment_category_rental_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_chain(spark: SparkSession, root: str) -> DataFrame:
-    """Every film joined outward through copies, rentals, renters, addresses and cities,"""
+    """Every film joined outward through copies, rentals, renters, addresses and cities, and through its categories."""
     return reports.join_chain(_t(spark, root))
 
 
@@ -445,6 +445,11 @@ def rental_hours_by_city(spark: SparkSession, root: str) -> DataFrame:
     return reports.rental_hours_by_city(_t(spark, root))
 
 
+def overdue_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals per store and month, and how many were kept longer than the film allows."""
+    return reports.overdue_rentals_by_store(_t(spark, root))
+
+
 def snapshot_history_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Every good answer of every day with its record count and whether it is the stored snapshot."""
     return snapshots.snapshot_history(feed.typed_responses(feed.read_capture(spark, root)))

@@ -7,10 +7,9 @@ Each report reads like its question but is planned for a large, skewed fact tabl
   categories or with fifteen cast members multiplies a per-film total, not every
   rental. The totals are exactly what joining every rental through the bridges and
   summing would give, including repeated bridge rows, which credit again.
-* Only ``category`` and ``city`` (fixed-size lists) and totals kept to one row per
-  city are broadcast by hint; other joins are left to adaptive execution, which
-  broadcasts a side once it has measured it and splits a hot key's partition (one
-  renter may hold a tenth of all rentals).
+* Joins carry no broadcast hints: adaptive execution broadcasts a side once it has
+  measured it and splits a hot key's partition (one renter may hold a tenth of all
+  rentals).
 * Global ranks avoid single-partition windows (see ``operators.ranking``).
 
 NULL ordering follows the PostgreSQL convention: in a descending sort NULL comes
@@ -22,6 +21,8 @@ name groups, never to drop rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def category_names_per_film(t: RentalTables) -> DataFrame:
     and NULL names give a NULL ``name``. Repeated bridge rows stay repeated.
     """
     named = t.film_category.select("film_id", "category_id").join(
-        t.fixed("category").select("category_id", "name"), "category_id", "left"
+        t.category.select("category_id", "name"), "category_id", "left"
     )
     return t.film.select("film_id").join(named, "film_id", "left")
 
@@ -139,7 +140,7 @@ def films_per_category(t: RentalTables) -> DataFrame:
     """
     counts = t.film_category.groupBy("category_id").agg(F.count(F.lit(1)).alias("num"))
     named = counts.join(
-        t.fixed("category").select("category_id", F.col("name").alias("category_name")),
+        t.category.select("category_id", F.col("name").alias("category_name")),
         "category_id",
         "left",
     )
@@ -217,7 +218,7 @@ def category_actor_film_counts(t: RentalTables, category: str = DEFAULT_CATEGORY
     ``category`` is matched exactly against ``category.name``. Every cast row of a
     film pairs with every bridge row filing it under a matching category id.
     """
-    ids = t.fixed("category").where(F.col("name") == F.lit(category)).select("category_id")
+    ids = t.category.where(F.col("name") == F.lit(category)).select("category_id")
     bridge = t.film_category.select("film_id", "category_id").join(ids, "category_id", "left_semi")
     per_film = bridge.groupBy("film_id").agg(F.count(F.lit(1)).alias("m"))
     counts = (
@@ -234,7 +235,7 @@ def top_actors_in_category(t: RentalTables, category: str = DEFAULT_CATEGORY, ra
 
     Rows run from the highest rank number down to rank 1.
     """
-    ids = t.fixed("category").where(F.col("name") == F.lit(category)).select("category_id")
+    ids = t.category.where(F.col("name") == F.lit(category)).select("category_id")
     bridge = t.film_category.select("film_id", "category_id").join(ids, "category_id", "left_semi")
     per_film = bridge.groupBy("film_id").agg(F.count(F.lit(1)).alias("m"))
     counts = (
@@ -314,10 +315,9 @@ def customer_activity_by_city(t: RentalTables) -> DataFrame:
         .join(activity_per_address(t), "address_id", "left")
         .groupBy("city_id")
         .agg(F.sum("ca").alias("ca"), F.sum("cna").alias("cna"))
-        .join(t.fixed("city").select("city_id"), "city_id", "left_semi")
+        .join(t.city.select("city_id"), "city_id", "left_semi")
     )
-    # At most one row per row of the fixed-size city table: a proven bound.
-    result = t.city.select("city_id", "city").join(F.broadcast(per_city), "city_id", "left")
+    result = t.city.select("city_id", "city").join(per_city, "city_id", "left")
     return result.select(F.col("city_id").alias("c_id"), "city", "ca", "cna").orderBy(
         F.col("cna").desc_nulls_first(), F.col("c_id").asc_nulls_last()
     )
@@ -331,7 +331,7 @@ def customer_activity_by_city(t: RentalTables) -> DataFrame:
 def segment_renters(t: RentalTables, segments: list[tuple[str, Column]] | None = None) -> DataFrame:
     """``(customer_id, title)``: renters living in each segment's cities (one row per segment)."""
     segments = segments or cities.default_segments()
-    seg_cities = t.fixed("city").where(cities.any_segment(segments)).select(
+    seg_cities = t.city.where(cities.any_segment(segments)).select(
         "city_id", F.explode(cities.segment_labels(segments)).alias("title")
     )
     seg_addresses = t.address.select("address_id", "city_id").join(seg_cities, "city_id")
@@ -387,7 +387,7 @@ def rental_hours_by_city(t: RentalTables) -> DataFrame:
     """
     homes = t.renter.select("customer_id", "address_id").join(
         t.address.select("address_id", "city_id"), "address_id"
-    ).join(t.fixed("city").select("city_id"), "city_id")
+    ).join(t.city.select("city_id"), "city_id")
     hours = t.rental.select(
         "inventory_id", "customer_id", rental_hours("rental_date", "return_date").alias("hours")
     )
@@ -407,11 +407,32 @@ def rental_hours_by_city(t: RentalTables) -> DataFrame:
         .groupBy("city_id", "name")
         .agg(F.sum("hours").cast("decimal(28,2)").alias("sum_rental"))
     )
-    return totals.join(t.fixed("city").select("city_id", "city"), "city_id").select(
+    return totals.join(t.city.select("city_id", "city"), "city_id").select(
         "city_id", "city", "name", "sum_rental"
     )
 
 
+def overdue_rentals_by_store(t: RentalTables, as_of: dt.datetime | None = None) -> DataFrame:
+    """``(store_id, month, rentals, overdue)``: rentals per store and month, and those kept too long.
+
+    A rental is overdue when its copy came back, or is still out at ``as_of``, later than
+    the film's rental duration allows. ``as_of`` defaults to the last time in the rental
+    table. Films of unknown duration are never overdue; rentals of unknown copies or films
+    belong to no store.
+    """
+    if as_of is None:
+        as_of = t.rental.agg(F.greatest(F.max("rental_date"), F.max("return_date"))).first()[0]
+    back = F.coalesce("return_date", F.lit(as_of).cast("timestamp_ntz"))
+    due = F.col("rental_date") + F.make_dt_interval(F.col("rental_duration"))
+    return (
+        t.rental.select("inventory_id", "rental_date", "return_date")
+        .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .join(t.film.select("film_id", "rental_duration"), "film_id")
+        .groupBy("store_id", F.trunc("rental_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rentals"), F.count_if(back > due).alias("overdue"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # The full chain
 # ---------------------------------------------------------------------------
@@ -432,7 +453,7 @@ def join_chain(t: RentalTables) -> DataFrame:
     measures it small: rental rows are then never shuffled, and at most twice when
     every side is large.
     """
-    towns = t.fixed("city").select(F.col("city_id").alias("town_id"), "city")
+    towns = t.city.select(F.col("city_id").alias("town_id"), "city")
     homes = (
         t.renter.select(F.col("customer_id").alias("renter_id"), "customer_id", "address_id")
         .join(t.address.select("address_id", F.col("city_id").alias("address_city_id")), "address_id", "left")
@@ -440,7 +461,7 @@ def join_chain(t: RentalTables) -> DataFrame:
         .select("renter_id", "customer_id", "address_id", F.col("town_id").alias("city_id"), "city")
     )
     named = t.film_category.select("film_id", "category_id").join(
-        t.fixed("category").select("category_id", "name"), "category_id", "left"
+        t.category.select("category_id", "name"), "category_id", "left"
     )
     copies = (
         t.film.select("film_id")

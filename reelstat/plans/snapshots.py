@@ -144,26 +144,21 @@ def choose_snapshots(classified: DataFrame, pick: str = LATEST) -> DataFrame:
 def choose_among(good: DataFrame, pick: str = LATEST) -> DataFrame:
     """The snapshot of each day among good answers ``(process_date, response_id, fetched_at, records)``.
 
-    Every step is a hash aggregate over fixed-width columns: the day's latest (or
-    earliest) fetch time, then, among the answers fetched at that time, the larger
-    (or smaller) ``response_id`` and its record count. The per-day times are one row
-    per calendar day, so they are broadcast back onto the answers.
+    Answers are reduced per day and fetch time, then per day, with hash aggregates over
+    fixed-width columns. An answer without a fetch time only counts where no other has one.
     """
     _check_pick(pick)
-    latest = pick == LATEST
-    good = good.where(F.col("process_date").isNotNull())
-    edge = (F.max if latest else F.min)("fetched_at").alias("edge_time")
-    times = good.groupBy(F.col("process_date").alias("edge_day")).agg(edge)
-    at_edge = good.join(
-        F.broadcast(times),
-        (F.col("process_date") == F.col("edge_day")) & F.col("fetched_at").eqNullSafe(F.col("edge_time")),
+    best, best_by = (F.max, F.max_by) if pick == LATEST else (F.min, F.min_by)
+    unknown = F.lit("0001-01-01" if pick == LATEST else "9999-12-31").cast("timestamp_ntz")
+    at_a_time = (
+        good.where(F.col("process_date").isNotNull())
+        .groupBy("process_date", F.coalesce("fetched_at", unknown).alias("time"))
+        .agg(best_by("records", "response_id").alias("records"), best("response_id").alias("response_id"))
     )
-    pick_id = F.max if latest else F.min
-    pick_records = F.max_by if latest else F.min_by
-    return at_edge.groupBy("process_date").agg(
-        pick_id("response_id").alias("response_id"),
-        F.first("edge_time").alias("fetched_at"),
-        pick_records("records", "response_id").cast("bigint").alias("records"),
+    return at_a_time.groupBy("process_date").agg(
+        best_by("response_id", "time").alias("response_id"),
+        F.nullif(best("time"), unknown).alias("fetched_at"),
+        best_by("records", "time").cast("bigint").alias("records"),
     )
 
 
@@ -171,10 +166,16 @@ def snapshot_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """The chosen answers exploded to ``(process_date, pos, record)`` rows.
 
     An empty array yields one marker row with NULL ``pos`` and ``record``.
-    ``chosen`` has at most one row per calendar day, so it is broadcast.
+    ``chosen`` has at most one row per calendar day, so it is broadcast. The bodies are
+    dealt out by day before they are exploded, so each day's records stay in one task; the
+    partition count is fixed to the session's shuffle parallelism so that days are handled
+    in parallel.
     """
-    bodies = responses.select("response_id", "body").join(
-        F.broadcast(chosen.select("response_id", "process_date")), "response_id"
+    parallelism = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bodies = (
+        responses.select("response_id", "body")
+        .join(F.broadcast(chosen.select("response_id", "process_date")), "response_id")
+        .repartition(parallelism, "process_date")
     )
     return bodies.select(
         "process_date", F.posexplode_outer(parse_records("body")).alias("pos", "record")
@@ -195,14 +196,9 @@ def _overwrite_days(df: DataFrame):
 def write_records(records: DataFrame, store: SnapshotStore) -> None:
     """Replace the stored records of exactly the days present in ``records``.
 
-    Rows are grouped by day first so each day is one file written by one task; a
-    day's rows come from a single answer, so no task receives more than one
-    answer's records per day. The partition count is fixed to the session's
-    shuffle parallelism so the day folders are written in parallel.
+    ``snapshot_records`` keeps a day in one task, which writes it as one file.
     """
-    parallelism = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_day = records.repartition(parallelism, "process_date").select("pos", "record", "process_date")
-    _overwrite_days(by_day).option("ignoreNullFields", "false").json(store.records)
+    _overwrite_days(records.select("pos", "record", "process_date")).option("ignoreNullFields", "false").json(store.records)
 
 
 def write_manifest(chosen: DataFrame, store: SnapshotStore) -> None:
@@ -444,13 +440,18 @@ def load_status(
     array, NULL when nothing succeeded. Days never requested appear with 0 answers.
     """
     classified = classify(responses.where(F.col("process_date").isNotNull()))
-    per_day = classified.groupBy("process_date").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count("reason").alias("failed"),
+    # One pass: per day and fetch time, then per day. Failed answers have no record count.
+    good_id = F.when(F.col("records").isNotNull(), F.col("response_id"))
+    at_a_time = classified.groupBy("process_date", F.coalesce("fetched_at", F.lit("0001-01-01").cast("timestamp_ntz")).alias("time")).agg(
+        F.count(F.lit(1)).alias("responses"), F.count("reason").alias("failed"), F.max_by("records", good_id).alias("records")
+    )
+    per_day = at_a_time.groupBy("process_date").agg(
+        F.sum("responses").alias("responses"),
+        F.sum("failed").alias("failed"),
+        F.max_by("records", F.when(F.col("records").isNotNull(), F.col("time"))).cast("bigint").alias("records"),
     )
-    current = choose_snapshots(classified, LATEST).select("process_date", "records")
     days = date_range(spark, date_from, date_to).select(F.col("day").alias("process_date"))
-    out = days.join(per_day, "process_date", "left").join(current, "process_date", "left")
+    out = days.join(per_day, "process_date", "left")
     return out.select(
         "process_date",
         F.coalesce("responses", F.lit(0)).cast("bigint").alias("responses"),

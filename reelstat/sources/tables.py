@@ -12,7 +12,6 @@ times never shift across daylight-saving changes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # One DDL string per table, columns in stored order.
@@ -56,11 +55,6 @@ RENTAL_TABLES = (
     "rental", "payment", "renter", "address", "city",
 )
 
-# Dimension tables whose size does not grow with the data (a fixed list of genres
-# and of cities). Only these are broadcast by hint; everything else is left to
-# adaptive execution, which broadcasts a side only after measuring it.
-FIXED_SIZE_TABLES = frozenset({"category", "city"})
-
 
 def schema_of(name: str) -> StructType:
     """The declared schema of a table, every field nullable."""
@@ -94,17 +88,6 @@ class RentalTables:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
-    def fixed(self, name: str) -> DataFrame:
-        """A fixed-size dimension table marked for broadcast.
-
-        Only tables whose row count does not grow with the data may be broadcast
-        by hint; any other name is refused, leaving that join to adaptive
-        execution's measured choice.
-        """
-        if name not in FIXED_SIZE_TABLES:
-            raise ValueError(f"{name} grows with the data and is not broadcast by hint")
-        return F.broadcast(self.table(name))
-
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_DDL:
             return self.table(name)

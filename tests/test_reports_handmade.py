@@ -33,7 +33,7 @@ def tables(spark, tmp_path_factory):
                 ["actor_id", "film_id"],
                 [(1, 2), (1, 3), (1, 4), (1, 5), (2, 2), (2, 3), (2, 4), (3, 3), (3, 4), (3, 5), (4, 1), (4, 2), (4, 3), (5, 5)],
             ),
-            "inventory": (["inventory_id", "film_id"], [(10, 1), (11, 1), (20, 2), (30, 3), (40, 4)]),
+            "inventory": (["inventory_id", "film_id", "store_id"], [(10, 1, 1), (11, 1, 1), (20, 2, 1), (30, 3, 2), (40, 4, 2)]),
             "rental": (
                 ["rental_id", "inventory_id", "customer_id", "rental_date", "return_date"],
                 [
@@ -129,3 +129,44 @@ def test_operators_on_handmade_rows(tables):
     ]
     hours = {r.rental_id: r.hours for r in basics.filter_at_most(tables).collect()}
     assert hours == {100: Decimal("10.00"), 102: Decimal("1.01"), 103: Decimal("5.00")}
+
+
+def test_overdue_rentals_count_open_ones_past_their_time(tables):
+    month = dt.date(2021, 1, 1)
+    # Nothing is late by the last return; ten days on, the open rental of a seven-day film is.
+    assert sorted(tuple(r) for r in reports.overdue_rentals_by_store(tables).collect()) == [(1, month, 2, 0), (2, month, 3, 0)]
+    later = reports.overdue_rentals_by_store(tables, as_of=T0 + dt.timedelta(days=10))
+    assert sorted(tuple(r) for r in later.collect()) == [(1, month, 2, 0), (2, month, 3, 1)]
+
+
+def test_join_chain_and_totals_on_handmade_rows(tables):
+    chain = reports.join_chain(tables).collect()
+    # Film 2 has two categories, so its rental appears twice; copies 11 and 40 were never rented.
+    assert sorted((r.rental_id, r.name) for r in chain if r.film_id == 2) == [(102, "Action"), (102, "Children")]
+    assert {r.inventory_id for r in chain if r.rental_id is None} == {11, 40, None}
+    assert [(r.customer_id, r.city) for r in chain if r.rental_id == 103] == [(3, "b-town")]
+    assert sorted((r.city_id, r.name, r.sum_rental) for r in reports.rental_hours_by_city(tables).collect()) == [
+        (1, "Action", Decimal("10.00")),
+        (1, "Children", None),
+        (2, "Children", Decimal("100.00")),
+        (3, "Children", Decimal("5.00")),
+        (4, "Action", Decimal("1.01")),
+        (4, "Children", Decimal("1.01")),
+    ]
+    active = {(r.city_id, r.customer_id): r.ca for r in basics.window_conditional_sum(tables).collect()}
+    assert active == {(1, 1): 1, (1, 6): 1, (2, 2): 0, (2, 5): 0, (3, 3): 1, (4, 4): 0, (5, None): None, (6, None): None}
+
+
+def test_every_report_is_written(tables, scratch):
+    written = {r.report: r.rows for r in batch.write_rental_reports(tables, scratch).collect()}
+    assert written == {
+        "films_per_category": 3,
+        "films_per_category_name": 3,
+        "top_actors_by_rentals": 4,
+        "top_actors_by_rental_duration": 6,
+        "top_category_by_revenue": 1,
+        "films_not_in_inventory": 2,
+        "top_actors_in_category": 4,
+        "customer_activity_by_city": 6,
+        "top_category_by_rental_hours": 2,
+    }
