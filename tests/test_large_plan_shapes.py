@@ -4,7 +4,7 @@ Small test tables make Spark broadcast nearly every join. Here automatic
 broadcasts are switched off and adaptive skew splitting is forced at tiny sizes,
 so the queries run with shuffled sort-merge joins and split partitions, the shapes
 they take when tables are large and keys are hot. Only the explicit broadcasts of
-fixed-size dimensions remain.
+one-row-per-day feed tables remain.
 """
 
 from __future__ import annotations
