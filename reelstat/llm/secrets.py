@@ -109,6 +109,8 @@ def scan(
         .groupBy("hash")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
+    # Read back from files, it leaves Spark free to split a value that many texts hold.
+    ownership = written(ownership, "secret-owners")
     verdict = F.when(F.col("owners") >= widespread_owners, "example").when(F.col("random"), "live").otherwise("weak")
     kind = F.element_at(F.array(*[F.lit(name) for name, *_ in kinds]), F.col("order") + 1)
     judged = (
