@@ -257,6 +257,8 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     by_node = firsts.join(reach, "node", "left").select(
         "node", F.coalesce("component", "node").alias("similar_to"), F.coalesce("component_id", "first_id").alias("component_id")
     )
+    # Read back from files, it leaves Spark free to split a text with very many copies.
+    by_node = written(by_node, "similar-by-text")
     return (
         prints.select("doc_id", "text_key", "n", "node")
         .join(by_node, "node", "left")
