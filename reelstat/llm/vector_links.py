@@ -134,6 +134,8 @@ def link(vectors: DataFrame, vector_id: str = "vec_id", embedding: str = "embedd
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     by_key = copies.join(links, "key", "left").join(reach, "key", "left")
     by_key = by_key.select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component_id", "first_id").alias("c"))
+    # Read back from files, it leaves Spark free to split a vector with very many copies.
+    by_key = written(by_key, "links-by-vector")
     return (
         rows.select("vec_id", "key")
         .join(by_key, "key", "left")
