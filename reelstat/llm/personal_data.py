@@ -137,8 +137,11 @@ def learn_contexts(docs: DataFrame, text: str = "text", rounds: int = 3, min_con
     contexts = links.groupBy("context").agg(F.count("*").alias("identifiers"), F.count_if("seed").alias("seeds"))
     # Support can only come from seeds at first, and chance is worth asking only for supported contexts.
     contexts = contexts.where(F.col("identifiers") >= min_support).withColumn("chance", by_chance("context"))
+    # Read back from files, these tables leave Spark free to split very common contexts and identifiers.
+    contexts = written(contexts, "contexts")
     links = written(links.join(contexts, "context"), "identifier-contexts")
     belief = links.select("value", F.col("seed").cast("double").alias("belief")).groupBy("value").agg(F.max("belief").alias("belief"))
+    belief = written(belief, "identifier-beliefs")
     for step in range(rounds):
         scored = (
             links.join(belief, "value")
