@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.shingles import chunks, rolled, words_of
+from reelstat.llm.storage import written
 
 #: Common words are counted in hashed bins, so that a language's reference has a fixed size.
 WORD_BINS = 8192
@@ -83,23 +84,22 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
         .agg(F.sum("n").alias("n"))
         .withColumn("is_word", F.col("bin") < WORD_BINS)
     )
+    counts = written(counts, "language-counts")
+    words = counts.where("is_word").agg(F.sum("n")).first()[0] or 0
     ranked = counts.select(
         "*",
         F.row_number().over(Window.partitionBy("language", "is_word").orderBy(F.desc("n"), "bin")).alias("rank"),
-        F.sum("n").over(Window.partitionBy("language", "is_word")).alias("total"),
+        F.sum(F.when(F.col("is_word"), F.col("n"))).over(Window.partitionBy("language")).alias("total"),
     ).where(F.col("rank") <= F.when(F.col("is_word"), COMMON_BINS).otherwise(_CLASSES))
-    rows = ranked.collect()  # at most COMMON_BINS + _CLASSES rows a language
-    words = {r["language"]: r["total"] for r in rows if r["is_word"]}
+    # At most 1 / MIN_LANGUAGE_SHARE languages of COMMON_BINS + _CLASSES rows each.
+    rows = ranked.where(F.col("total") >= MIN_LANGUAGE_SHARE * words).toPandas()
     out = {}
-    for name, total in words.items():
-        if total >= MIN_LANGUAGE_SHARE * sum(words.values()):
-            classes = np.zeros(_CLASSES)
-            for r in rows:
-                if r["language"] == name and not r["is_word"]:
-                    classes[r["bin"] - WORD_BINS] = r["n"]
-            common = [(r["bin"], r["n"] / total) for r in rows if r["language"] == name and r["is_word"]]
-            bins, shares = zip(*common, strict=True)
-            out[name] = (classes / classes.sum(), np.array(bins), np.array([*shares, 1 - sum(shares)]))
+    for name, own in rows.groupby("language"):
+        classes, common = np.zeros(_CLASSES), own[own["is_word"]].sort_values("rank")
+        of_class = own[~own["is_word"]]
+        classes[of_class["bin"] - WORD_BINS] = of_class["n"]
+        shares = (common["n"] / common["total"]).to_numpy()
+        out[name] = (classes / classes.sum(), common["bin"].to_numpy(), np.append(shares, 1 - shares.sum()))
     return out
 
 
