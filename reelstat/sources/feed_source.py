@@ -13,10 +13,10 @@ Options:
 ``transport``
     ``http`` (default) or ``files``.
 ``url``
-    For ``http``: the feed's base URL. Each day logs in with ``POST <url>/auth``
-    (JSON ``username``/``password``; the answer holds ``access_token``), then asks
-    ``GET <url>/out_of_stock`` with header ``Authorization: JWT <token>`` and JSON
-    body ``{"date": "YYYY-MM-DD"}``.
+    For ``http``: the feed's base URL. Each partition logs in with ``POST <url>/auth``
+    (JSON ``username``/``password``; the answer holds ``access_token``), then asks for
+    its days by ``GET <url>/out_of_stock`` with header ``Authorization: JWT <token>`` and
+    JSON body ``{"date": "YYYY-MM-DD"}``. It logs in again if the token expires.
 ``username_env``, ``password_env``
     Names of environment variables on the executors holding the login, so the
     credentials never appear in plans or logs.
@@ -83,34 +83,49 @@ def _row(day: str, status: int | None, body: str | None, error: str | None) -> t
     return (random.getrandbits(63), day, fetched_at, status, body, error)
 
 
-def _fetch_http(options: dict, day: str) -> tuple:
-    url = options["url"].rstrip("/")
-    timeout = float(options.get("timeout", "30"))
-    login = {
-        "username": os.environ.get(options.get("username_env", ""), ""),
-        "password": os.environ.get(options.get("password_env", ""), ""),
-    }
-    headers = {"content-type": "application/json"}
-    try:
-        auth = urllib.request.Request(f"{url}/auth", data=json.dumps(login).encode(), headers=headers, method="POST")
-        with urllib.request.urlopen(auth, timeout=timeout) as res:
-            token = json.loads(res.read().decode("utf-8"))["access_token"]
-        ask = urllib.request.Request(
-            f"{url}/out_of_stock",
-            data=json.dumps({"date": day}).encode(),
-            headers={**headers, "Authorization": f"JWT {token}"},
-            method="GET",
+class HttpFeed:
+    """Asks for days over HTTP with one login, renewed when the feed no longer accepts it."""
+
+    def __init__(self, options: dict):
+        self.options = options
+        self.token: str | None = None
+
+    def _send(self, method: str, path: str, content: dict, **headers: str) -> tuple[int, str]:
+        request = urllib.request.Request(
+            f"{self.options['url'].rstrip('/')}/{path}",
+            data=json.dumps(content).encode(),
+            headers={"content-type": "application/json", **headers},
+            method=method,
         )
-        with urllib.request.urlopen(ask, timeout=timeout) as res:
-            return _row(day, res.status, res.read().decode("utf-8"), None)
-    except urllib.error.HTTPError as exc:
+        with urllib.request.urlopen(request, timeout=float(self.options.get("timeout", "30"))) as res:
+            return res.status, res.read().decode("utf-8")
+
+    def _ask(self, day: str) -> tuple[int, str]:
+        if self.token is None:
+            login = {name: os.environ.get(self.options.get(f"{name}_env", ""), "") for name in ("username", "password")}
+            self.token = json.loads(self._send("POST", "auth", login)[1])["access_token"]
+        return self._send("GET", "out_of_stock", {"date": day}, Authorization=f"JWT {self.token}")
+
+    def fetch(self, day: str) -> tuple:
+        """The day's answer as a row; every failure becomes a row too."""
+        used_before = self.token is not None
         try:
-            body = exc.read().decode("utf-8", "replace") or None
-        except (http.client.HTTPException, OSError):
-            body = None  # the status is known even if the body broke off
-        return _row(day, exc.code, body, None)
-    except (http.client.HTTPException, OSError, KeyError, TypeError, ValueError) as exc:
-        return _row(day, None, None, str(exc) or type(exc).__name__)
+            try:
+                status, body = self._ask(day)
+            except urllib.error.HTTPError as exc:
+                if exc.code != 401 or not used_before:
+                    raise
+                self.token = None  # expired since an earlier day
+                status, body = self._ask(day)
+            return _row(day, status, body, None)
+        except urllib.error.HTTPError as exc:
+            try:
+                text = exc.read().decode("utf-8", "replace") or None
+            except (http.client.HTTPException, OSError):
+                text = None  # the status is known even if the body broke off
+            return _row(day, exc.code, text, None)
+        except (http.client.HTTPException, OSError, KeyError, TypeError, ValueError) as exc:
+            return _row(day, None, None, str(exc) or type(exc).__name__)
 
 
 def _fetch_file(options: dict, day: str) -> tuple:
@@ -121,10 +136,11 @@ def _fetch_file(options: dict, day: str) -> tuple:
         return _row(day, 200, fh.read(), None)
 
 
-def _fetch(options: dict, day: str) -> tuple:
+def _fetch_all(options: dict, days: list[str]) -> Iterator[tuple]:
+    """Answers of one partition's days, one after another."""
     if options.get("transport", "http") == "files":
-        return _fetch_file(options, day)
-    return _fetch_http(options, day)
+        return (_fetch_file(options, day) for day in days)
+    return map(HttpFeed(options).fetch, days)
 
 
 class FeedReader(DataSourceReader):
@@ -140,8 +156,7 @@ class FeedReader(DataSourceReader):
         return _split(self.days, int(cap) if cap else None)
 
     def read(self, partition: DaysPartition) -> Iterator[tuple]:
-        for day in partition.days:
-            yield _fetch(self.options, day)
+        yield from _fetch_all(self.options, partition.days)
 
 
 class FeedStreamReader(DataSourceStreamReader):
@@ -167,8 +182,7 @@ class FeedStreamReader(DataSourceStreamReader):
         return _split(_days(lo, hi) if lo <= hi else [], int(cap) if cap else None)
 
     def read(self, partition: DaysPartition) -> Iterator[tuple]:
-        for day in partition.days:
-            yield _fetch(self.options, day)
+        yield from _fetch_all(self.options, partition.days)
 
     def commit(self, end: dict) -> None:
         """Nothing to release: the checkpoint already records the offset."""

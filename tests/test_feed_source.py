@@ -132,8 +132,8 @@ def test_http_transport_logs_in_then_asks_for_the_day(monkeypatch):
         "password_env": "FEED_TEST_PASSWORD",
         "timeout": "5",
     }
-    ok = feed_source._fetch_http(options, "2021-01-01")
-    failed = feed_source._fetch_http(options, "2021-01-02")
+    ok, failed = feed_source._fetch_all(options, ["2021-01-01", "2021-01-02"])
+    assert len(seen) == 3  # one login for both days
     assert ok[1:2] + ok[3:] == ("2021-01-01", 200, '[{"Product_id": 7}]', None)
     assert failed[1:2] + failed[3:] == ("2021-01-02", 500, "Internal Server Error", None)
     method, url, headers, body, timeout = seen[0]
@@ -145,6 +145,31 @@ def test_http_transport_logs_in_then_asks_for_the_day(monkeypatch):
     assert json.loads(body) == {"date": "2021-01-01"}
 
 
+def test_an_expired_login_is_renewed_once(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    from reelstat.sources import feed_source
+
+    logins = []
+
+    # Made-up tokens; the first one only serves one day, and 2021-01-04 is always refused.
+    def fake_urlopen(request, timeout=None):
+        if request.full_url.endswith("/auth"):
+            logins.append(request)
+            return _Answer(200, json.dumps({"access_token": f"made-up-{len(logins)}"}))
+        day = json.loads(request.data)["date"]
+        if day == "2021-01-04" or (day > "2021-01-01" and request.get_header("Authorization") == "JWT made-up-1"):
+            raise urllib.error.HTTPError(request.full_url, 401, "expired", {}, io.BytesIO(b""))
+        return _Answer(200, "[]")
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    rows = feed_source._fetch_all({"url": "http://feed.invalid"}, [f"2021-01-0{i}" for i in range(1, 5)])
+    assert [row[3] for row in rows] == [200, 200, 200, 401]
+    assert len(logins) == 3
+
+
 def test_a_stream_that_starts_in_the_future_never_asks_for_earlier_days():
     from reelstat.sources.feed_source import FeedStreamReader
 
