@@ -416,12 +416,12 @@ def snapshot_history(responses: DataFrame) -> DataFrame:
     """Every good answer per day, with its record count and whether it is the day's snapshot.
 
     ``(process_date, response_id, fetched_at, records, current)``: audits reruns and
-    late answers. The snapshot of each day (one row per day) is broadcast back onto
-    the answers.
+    late answers. The bodies are read once, to count their records; the snapshot of
+    each day (one row per day) is then broadcast back onto those counts.
     """
-    classified = classify(responses)
-    good = classified.where(F.col("reason").isNull() & F.col("process_date").isNotNull())
-    chosen = choose_snapshots(classified, LATEST).select("process_date", F.col("response_id").alias("current_id"))
+    good = classify(responses).where(F.col("reason").isNull() & F.col("process_date").isNotNull())
+    good = cut_lineage(good.select("process_date", "response_id", "fetched_at", "records"))
+    chosen = choose_among(good, LATEST).select("process_date", F.col("response_id").alias("current_id"))
     return good.join(F.broadcast(chosen), "process_date").select(
         "process_date",
         "response_id",
