@@ -1,110 +1,73 @@
 """One ``(spark, root)`` entry point per query, for schedulers and command lines.
 
-``root`` is the folder holding the tables as ``<root>/<table>.parquet``. Report
-entry points load the rental tables and return the lazy result; feed entry points
-read ``stock_feed`` as the captured answers of the feed endpoint, write their store
-and quarantine below the session's shared checkpoint folder and return what they
-read back from it.
+``root`` is the folder holding the tables as ``<root>/<table>.parquet``. Reports and
+single operators load the rental tables and return the lazy result. Feed jobs read
+``stock_feed`` as the captured answers of the feed endpoint, load a snapshot store and
+return what they read back from it. The store lies where ``stored_at`` says, by default in
+a new folder below the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.dates import as_date
 from reelstat.plans import basics, batch, feed_columns, reports, snapshots
 from reelstat.session import fresh_work_dir
-from reelstat.sources import feed
+from reelstat.sources import feed, tables
 from reelstat.sources.tables import RentalTables
-from reelstat.sources.tables import table_scan as scan
-
-
-def _t(spark: SparkSession, root: str) -> RentalTables:
-    return RentalTables(spark, root)
-
-
-# Reports -------------------------------------------------------------------
-
-
-def films_per_category(spark: SparkSession, root: str) -> DataFrame:
-    """``(category_id, category_name, num)``: bridge rows per category id, largest first."""
-    return reports.films_per_category(_t(spark, root))
-
-
-def films_per_category_name(spark: SparkSession, root: str) -> DataFrame:
-    """``(cat_name, num)``: the same groups, named only; equal names stay separate rows."""
-    return reports.films_per_category_name(_t(spark, root))
-
-
-def top_actors_by_rentals(spark: SparkSession, root: str) -> DataFrame:
-    """The ten actor groups with the most rental credits; ties to the smaller id."""
-    return reports.top_actors_by_rentals(_t(spark, root))
-
-
-def actor_rental_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(actor_id, first_name, last_name, rents)``: rental credits per actor group."""
-    return reports.actor_rental_counts(_t(spark, root))
-
-
-def top_actors_by_rental_duration(spark: SparkSession, root: str) -> DataFrame:
-    """The ten actor groups with the largest total rental duration; a NULL total ranks first."""
-    return reports.top_actors_by_rental_duration(_t(spark, root))
-
-
-def top_category_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Name of the category group with the largest revenue; a NULL revenue ranks first."""
-    return reports.top_category_by_revenue(_t(spark, root), nulls_first=True)
 
+Job = Callable[[SparkSession, str], DataFrame]
 
-def top_category_by_revenue_nulls_last(spark: SparkSession, root: str) -> DataFrame:
-    """Name of the category group with the largest revenue; a NULL revenue ranks last."""
-    return reports.top_category_by_revenue(_t(spark, root), nulls_first=False)
 
+def _over_tables(plan: Callable[..., DataFrame], **settings: object) -> Job:
+    """``plan`` as a job over the rental tables in a folder."""
 
-def category_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
-    """``(name, revenue)``: payments per category name, for every group any film reaches."""
-    return reports.category_revenue_totals(_t(spark, root))
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return plan(RentalTables(spark, root), **settings)
 
+    job.__doc__ = plan.__doc__
+    return job
 
-def films_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """``(film_id, title)`` of films with no inventory row."""
-    return reports.films_not_in_inventory(_t(spark, root))
 
+def _over_answers(plan: Callable[..., DataFrame]) -> Job:
+    """``plan`` as a job over the captured feed answers in a folder."""
 
-def top_actors_in_category(spark: SparkSession, root: str) -> DataFrame:
-    """Actors in the three highest dense ranks of Children films, from rank three down to one."""
-    return reports.top_actors_in_category(_t(spark, root))
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return plan(feed.read_capture(spark, root))
 
+    job.__doc__ = plan.__doc__
+    return job
 
-def category_actor_film_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(actor_id, cnt, pos)``: Children film credits per actor id with their dense rank."""
-    return reports.category_actor_film_counts(_t(spark, root))
-
-
-def customer_activity_by_city(spark: SparkSession, root: str) -> DataFrame:
-    """``(c_id, city, ca, cna)`` for every city, by ``cna`` descending with NULL first."""
-    return reports.customer_activity_by_city(_t(spark, root))
-
-
-def top_category_by_rental_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Per city segment, the category name with the most rental hours; a NULL total ranks first."""
-    return reports.top_category_by_rental_hours(_t(spark, root), nulls_first=True)
-
-
-def top_category_by_rental_hours_nulls_last(spark: SparkSession, root: str) -> DataFrame:
-    """Per city segment, the category name with the most rental hours; a NULL total ranks last."""
-    return reports.top_category_by_rental_hours(_t(spark, root), nulls_first=False)
-
-
-def segment_category_rental_hours(spark: SparkSession, root: str) -> DataFrame:
-    """``(title, name, sum_rental)``: rounded rental hours per segment and category name."""
-    return reports.segment_category_rental_hours(_t(spark, root))
 
+# Reports -------------------------------------------------------------------
 
-def join_chain(spark: SparkSession, root: str) -> DataFrame:
-    """Every film joined outward through copies, rentals, renters, addresses and cities, and through its categories."""
-    return reports.join_chain(_t(spark, root))
+films_per_category = _over_tables(reports.films_per_category)
+films_per_category_name = _over_tables(reports.films_per_category_name)
+top_actors_by_rentals = _over_tables(reports.top_actors_by_rentals)
+actor_rental_counts = _over_tables(reports.actor_rental_counts)
+top_actors_by_rental_duration = _over_tables(reports.top_actors_by_rental_duration)
+top_category_by_revenue = _over_tables(reports.top_category_by_revenue, nulls_first=True)
+top_category_by_revenue_nulls_last = _over_tables(reports.top_category_by_revenue, nulls_first=False)
+category_revenue_totals = _over_tables(reports.category_revenue_totals)
+films_not_in_inventory = _over_tables(reports.films_not_in_inventory)
+top_actors_in_category = _over_tables(reports.top_actors_in_category)
+category_actor_film_counts = _over_tables(reports.category_actor_film_counts)
+customer_activity_by_city = _over_tables(reports.customer_activity_by_city)
+top_category_by_rental_hours = _over_tables(reports.top_category_by_rental_hours, nulls_first=True)
+top_category_by_rental_hours_nulls_last = _over_tables(reports.top_category_by_rental_hours, nulls_first=False)
+segment_category_rental_hours = _over_tables(reports.segment_category_rental_hours)
+rental_hours_by_city = _over_tables(reports.rental_hours_by_city)
+overdue_rentals_by_store = _over_tables(reports.overdue_rentals_by_store)
+join_chain = _over_tables(reports.join_chain)
+
+
+def all_rental_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the nine rental reports over shared scans below ``out``; list what was written."""
+    return batch.write_rental_reports(RentalTables(spark, root), out or fresh_work_dir(spark, "rental-reports"))
 
 
 # Single operators ----------------------------------------------------------
@@ -112,187 +75,46 @@ def join_chain(spark: SparkSession, root: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every stored rental row and column, read with the declared schema."""
-    return scan(spark, root, "rental")
-
-
-def project_alias(spark: SparkSession, root: str) -> DataFrame:
-    """Category columns renamed for joining: ``id`` and ``cat_name``."""
-    return basics.project_alias(_t(spark, root))
-
-
-def literal_column(spark: SparkSession, root: str) -> DataFrame:
-    """Cities of the lower-case ``a`` segment tagged with the segment's label."""
-    return basics.literal_column(_t(spark, root))
-
-
-def filter_equals(spark: SparkSession, root: str) -> DataFrame:
-    """Categories whose name is exactly ``value`` (case, blanks and accents matter)."""
-    return basics.filter_equals(_t(spark, root))
-
-
-def filter_prefix(spark: SparkSession, root: str) -> DataFrame:
-    """Cities whose name starts with ``prefix``, case-sensitive."""
-    return basics.filter_prefix(_t(spark, root))
-
-
-def filter_like(spark: SparkSession, root: str) -> DataFrame:
-    """Cities whose name contains ``text`` (the ASCII hyphen-minus by default)."""
-    return basics.filter_like(_t(spark, root))
-
-
-def string_left(spark: SparkSession, root: str) -> DataFrame:
-    """First character of every city name as stored."""
-    return basics.string_left(_t(spark, root))
-
-
-def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
-    """Open rentals: no return date."""
-    return basics.filter_is_null(_t(spark, root))
-
-
-def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """Returned rentals, including returns dated before the rental."""
-    return basics.filter_not_null(_t(spark, root))
-
-
-def filter_at_most(spark: SparkSession, root: str) -> DataFrame:
-    """Rentals whose rounded absolute length in hours is at most ``bound``."""
-    return basics.filter_at_most(_t(spark, root))
-
-
-def case_when(spark: SparkSession, root: str) -> DataFrame:
-    """Per renter, active and inactive flags that stay NULL when the status is unknown."""
-    return basics.case_when(_t(spark, root))
-
-
-def timestamp_subtract(spark: SparkSession, root: str) -> DataFrame:
-    """Rental length as an ``interval day to second``."""
-    return basics.timestamp_subtract(_t(spark, root))
-
-
-def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
-    """Rental length in seconds, exact to the microsecond, sign kept."""
-    return basics.epoch_seconds(_t(spark, root))
-
-
-def divide(spark: SparkSession, root: str) -> DataFrame:
-    """Rental length in hours as a ``double``, not truncated, sign kept."""
-    return basics.divide(_t(spark, root))
-
-
-def absolute(spark: SparkSession, root: str) -> DataFrame:
-    """Rental length in seconds made positive."""
-    return basics.absolute(_t(spark, root))
-
-
-def cast_numeric(spark: SparkSession, root: str) -> DataFrame:
-    """Absolute rental length in hours as ``decimal(38,12)``, before rounding to hundredths."""
-    return basics.cast_numeric(_t(spark, root))
-
-
-def round_half_up(spark: SparkSession, root: str) -> DataFrame:
-    """Signed rental length in hours rounded to 0.01, halves away from zero."""
-    return basics.round_half_up(_t(spark, root))
-
-
-def rental_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Absolute rental length in hours rounded to 0.01, halves up; NULL for open rentals."""
-    return basics.rental_hours(_t(spark, root))
-
-
-def format_date(spark: SparkSession, root: str) -> DataFrame:
-    """Each rental's calendar day as ``YYYY-MM-DD``."""
-    return basics.format_date(_t(spark, root))
-
-
-def left_join(spark: SparkSession, root: str) -> DataFrame:
-    """Every city with each of its addresses; cities without one keep a NULL address."""
-    return basics.left_join(_t(spark, root))
-
-
-def inner_join(spark: SparkSession, root: str) -> DataFrame:
-    """Each rental with the film of its copy; rentals of unknown copies are dropped."""
-    return basics.inner_join(_t(spark, root))
-
-
-def anti_join(spark: SparkSession, root: str) -> DataFrame:
-    """Renters who never rented anything."""
-    return basics.anti_join_renters(_t(spark, root))
-
-
-def semi_join(spark: SparkSession, root: str) -> DataFrame:
-    """Films filed under ``category`` (matched exactly), each listed once."""
-    return basics.semi_join_films(_t(spark, root))
-
-
-def aggregate_then_join(spark: SparkSession, root: str) -> DataFrame:
-    """Rentals per renter id (NULL ids as one group), named after counting."""
-    return basics.aggregate_then_join(_t(spark, root))
-
-
-def group_count(spark: SparkSession, root: str) -> DataFrame:
-    """Returned rentals per staff member (non-NULL return dates only)."""
-    return basics.group_count(_t(spark, root))
-
-
-def group_sum(spark: SparkSession, root: str) -> DataFrame:
-    """Total paid per customer id; NULL ids form one group, refunds count negative."""
-    return basics.group_sum(_t(spark, root))
-
-
-def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ``(film_id, category_id)`` pairs of the bridge."""
-    return basics.distinct_rows(_t(spark, root))
-
-
-def derived_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every film with its payment total, computed per film in a nested step."""
-    return basics.derived_table(_t(spark, root))
-
-
-def window_count(spark: SparkSession, root: str) -> DataFrame:
-    """Each bridge row with the number of bridge rows of its category."""
-    return basics.window_count(_t(spark, root))
-
-
-def window_sum(spark: SparkSession, root: str) -> DataFrame:
-    """Each payment with the total paid by its customer id (NULL ids as one group)."""
-    return basics.window_sum(_t(spark, root))
-
-
-def window_conditional_sum(spark: SparkSession, root: str) -> DataFrame:
-    """Each city-address-renter pairing with its city's active count (NULL if no status known)."""
-    return basics.window_conditional_sum(_t(spark, root))
-
-
-def window_dense_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Films ranked by number of rentals, dense ranks without gaps (most rented is 1)."""
-    return basics.window_dense_rank(_t(spark, root))
-
-
-def sort_by_column(spark: SparkSession, root: str) -> DataFrame:
-    """All films by rental duration, longest first, unknown durations at the top."""
-    return basics.sort_by_column(_t(spark, root))
-
-
-def sort_by_expression(spark: SparkSession, root: str) -> DataFrame:
-    """Copies by how often they were rented, least rented first."""
-    return basics.sort_by_expression(_t(spark, root))
-
-
-def top_k(spark: SparkSession, root: str) -> DataFrame:
-    """The ten most rented films; ties go to the smaller film id."""
-    return basics.top_k(_t(spark, root))
-
-
-def top_ranks(spark: SparkSession, root: str) -> DataFrame:
-    """Films whose rental count is among the three largest distinct counts, ties kept."""
-    return basics.top_ranks(_t(spark, root))
-
-
-def union_all(spark: SparkSession, root: str) -> DataFrame:
-    """Both city segments stacked; a city in both appears twice."""
-    return basics.union_all(_t(spark, root))
+    return tables.table_scan(spark, root, "rental")
+
+
+project_alias = _over_tables(basics.project_alias)
+literal_column = _over_tables(basics.literal_column)
+filter_equals = _over_tables(basics.filter_equals)
+filter_prefix = _over_tables(basics.filter_prefix)
+filter_like = _over_tables(basics.filter_like)
+string_left = _over_tables(basics.string_left)
+filter_is_null = _over_tables(basics.filter_is_null)
+filter_not_null = _over_tables(basics.filter_not_null)
+filter_at_most = _over_tables(basics.filter_at_most)
+case_when = _over_tables(basics.case_when)
+timestamp_subtract = _over_tables(basics.timestamp_subtract)
+epoch_seconds = _over_tables(basics.epoch_seconds)
+divide = _over_tables(basics.divide)
+absolute = _over_tables(basics.absolute)
+cast_numeric = _over_tables(basics.cast_numeric)
+round_half_up = _over_tables(basics.round_half_up)
+rental_hours = _over_tables(basics.rental_hours)
+format_date = _over_tables(basics.format_date)
+left_join = _over_tables(basics.left_join)
+inner_join = _over_tables(basics.inner_join)
+anti_join = _over_tables(basics.anti_join_renters)
+semi_join = _over_tables(basics.semi_join_films)
+aggregate_then_join = _over_tables(basics.aggregate_then_join)
+group_count = _over_tables(basics.group_count)
+group_sum = _over_tables(basics.group_sum)
+distinct_rows = _over_tables(basics.distinct_rows)
+derived_table = _over_tables(basics.derived_table)
+window_count = _over_tables(basics.window_count)
+window_sum = _over_tables(basics.window_sum)
+window_conditional_sum = _over_tables(basics.window_conditional_sum)
+window_dense_rank = _over_tables(basics.window_dense_rank)
+sort_by_column = _over_tables(basics.sort_by_column)
+sort_by_expression = _over_tables(basics.sort_by_expression)
+top_k = _over_tables(basics.top_k)
+top_ranks = _over_tables(basics.top_ranks)
+union_all = _over_tables(basics.union_all)
+renters_sharing_address = _over_tables(basics.renters_sharing_address)
 
 
 # Feed snapshots -------------------------------------------------------------
@@ -305,8 +127,15 @@ BACKFILL_FROM, BACKFILL_TO = "2021-01-01", "2021-04-18"
 FEED_SPAN_FROM, FEED_SPAN_TO = "2021-01-01", "2021-08-31"
 
 
-def _store(spark: SparkSession, purpose: str) -> snapshots.SnapshotStore:
-    return snapshots.SnapshotStore(fresh_work_dir(spark, purpose))
+def _store(spark: SparkSession, purpose: str, stored_at: str | None = None) -> snapshots.SnapshotStore:
+    return snapshots.SnapshotStore(stored_at or fresh_work_dir(spark, purpose))
+
+
+def _full_store(spark: SparkSession, root: str, purpose: str) -> snapshots.SnapshotStore:
+    """A new store with every day's current snapshot."""
+    store = _store(spark, purpose)
+    snapshots.load_all_days(feed.read_capture(spark, root), store)
+    return store
 
 
 def snapshot_source(spark: SparkSession, root: str) -> DataFrame:
@@ -314,31 +143,30 @@ def snapshot_source(spark: SparkSession, root: str) -> DataFrame:
     return feed.responses_for_days(feed.read_capture(spark, root), BACKFILL_FROM, BACKFILL_TO)
 
 
-def snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the range into a new store and read the stored records back."""
-    store = _store(spark, "snapshot-backfill")
+def snapshot_backfill(spark: SparkSession, root: str, stored_at: str | None = None) -> DataFrame:
+    """Backfill the range and read the stored records back."""
+    store = _store(spark, "snapshot-backfill", stored_at)
     snapshots.backfill(feed.read_capture(spark, root), store, BACKFILL_FROM, BACKFILL_TO)
     return snapshots.read_records(spark, store, BACKFILL_FROM, BACKFILL_TO)
 
 
-def snapshot_one_day(spark: SparkSession, root: str, day: str = "2021-06-15") -> DataFrame:
-    """Load one day into a new store and read that day back."""
-    store = _store(spark, "snapshot-one-day")
+def snapshot_one_day(spark: SparkSession, root: str, day: str = "2021-06-15", stored_at: str | None = None) -> DataFrame:
+    """Load one day and read that day back."""
+    store = _store(spark, "snapshot-one-day", stored_at)
     loaded = snapshots.load_day(feed.read_capture(spark, root), store, day)
     return snapshots.read_records(spark, store, loaded, loaded)
 
 
-def partitioned_json_sink(spark: SparkSession, root: str) -> DataFrame:
+def partitioned_json_sink(spark: SparkSession, root: str, stored_at: str | None = None) -> DataFrame:
     """Store every day's current snapshot as JSON lines per day folder and read it back."""
-    store = _store(spark, "snapshot-sink")
+    store = _store(spark, "snapshot-sink", stored_at)
     snapshots.load_all_days(feed.read_capture(spark, root), store)
     return snapshots.read_records(spark, store)
 
 
 def quarantine_failed_dates(spark: SparkSession, root: str) -> DataFrame:
     """Load every day and list the failed answers from the quarantine table."""
-    store = _store(spark, "snapshot-quarantine")
-    snapshots.load_all_days(feed.read_capture(spark, root), store)
+    store = _full_store(spark, root, "snapshot-quarantine")
     return snapshots.quarantine_report(snapshots.read_quarantine(spark, store))
 
 
@@ -357,11 +185,13 @@ def overwrite_dates(
 
 
 def snapshot_readback(
-    spark: SparkSession, root: str, date_from: str = "2021-02-01", date_to: str = "2021-02-28"
+    spark: SparkSession, root: str, date_from: str = "2021-02-01", date_to: str = "2021-02-28", stored_at: str | None = None
 ) -> DataFrame:
-    """Store every day, then read one month's folders back with the product id typed."""
-    store = _store(spark, "snapshot-readback")
-    snapshots.load_all_days(feed.read_capture(spark, root), store)
+    """One month's stored records with the product id typed, read from that month's folders only.
+
+    Reads the store at ``stored_at``; without it, stores every day first.
+    """
+    store = snapshots.SnapshotStore(stored_at) if stored_at else _full_store(spark, root, "snapshot-readback")
     return snapshots.typed_records(snapshots.read_records(spark, store, date_from, date_to))
 
 
@@ -371,10 +201,17 @@ def snapshot_load_status(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.load_status(spark, responses, FEED_SPAN_FROM, FEED_SPAN_TO)
 
 
-def out_of_stock_days_per_product(spark: SparkSession, root: str) -> DataFrame:
-    """Store every day, then count days and records per product over the stored snapshots."""
-    store = _store(spark, "snapshot-products")
-    snapshots.load_all_days(feed.read_capture(spark, root), store)
+def snapshot_history_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every good answer of every day with its record count and whether it is the stored snapshot."""
+    return snapshots.snapshot_history(feed.typed_responses(feed.read_capture(spark, root)))
+
+
+def out_of_stock_days_per_product(spark: SparkSession, root: str, stored_at: str | None = None) -> DataFrame:
+    """Days and records per product over the stored snapshots.
+
+    Reads the store at ``stored_at``; without it, stores every day first.
+    """
+    store = snapshots.SnapshotStore(stored_at) if stored_at else _full_store(spark, root, "snapshot-products")
     return snapshots.out_of_stock_days_per_product(snapshots.read_records(spark, store))
 
 
@@ -391,65 +228,14 @@ def replay_quarantined_days(spark: SparkSession, root: str) -> DataFrame:
 
 DEFAULT_TODAY = "2021-08-23"
 
-
-def parse_date(spark: SparkSession, root: str) -> DataFrame:
-    """``(response_id, process_date, day)``: the requested day parsed, padded or not."""
-    return feed_columns.parse_date(feed.read_capture(spark, root))
-
-
-def add_days(spark: SparkSession, root: str) -> DataFrame:
-    """``(response_id, day, next_day)``: the requested day and the day ``n`` later."""
-    return feed_columns.add_days(feed.read_capture(spark, root))
+parse_date = _over_answers(feed_columns.parse_date)
+add_days = _over_answers(feed_columns.add_days)
+concat_strings = _over_answers(feed_columns.snapshot_file_keys)
+json_array_rows = _over_answers(feed_columns.array_rows)
+json_field = _over_answers(feed_columns.product_ids)
+json_encode = _over_answers(feed_columns.encode_metadata)
 
 
 def default_date(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) -> DataFrame:
     """``(response_id, day)``: the requested day, or ``today`` when it is missing or blank."""
     return feed_columns.default_date(feed.read_capture(spark, root), as_date(today))
-
-
-def concat_strings(spark: SparkSession, root: str) -> DataFrame:
-    """``(day, file_key)``: one row per requested day with its ``YYYY-MM-DD/YYYY-MM-DD.json`` key."""
-    return feed_columns.snapshot_file_keys(feed.read_capture(spark, root))
-
-
-def json_array_rows(spark: SparkSession, root: str) -> DataFrame:
-    """``(response_id, pos, record)``: every element of every good answer, in order."""
-    return feed_columns.array_rows(feed.read_capture(spark, root))
-
-
-def json_field(spark: SparkSession, root: str) -> DataFrame:
-    """``(response_id, pos, product_id)``: the typed product id of every good answer's elements."""
-    return feed_columns.product_ids(feed.read_capture(spark, root))
-
-
-def json_encode(spark: SparkSession, root: str) -> DataFrame:
-    """``(response_id, doc)``: id, padded day, status and error as a JSON object with explicit nulls."""
-    return feed_columns.encode_metadata(feed.read_capture(spark, root))
-
-
-# All reports at once --------------------------------------------------------
-
-
-def all_rental_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Write the nine rental reports over shared scans to a new folder; list what was written."""
-    return batch.write_rental_reports(_t(spark, root), fresh_work_dir(spark, "rental-reports"))
-
-
-def renters_sharing_address(spark: SparkSession, root: str) -> DataFrame:
-    """Renters whose address is shared, with how many other renters are registered there."""
-    return basics.renters_sharing_address(_t(spark, root))
-
-
-def rental_hours_by_city(spark: SparkSession, root: str) -> DataFrame:
-    """Rounded rental hours per city and category name, every city with rentals."""
-    return reports.rental_hours_by_city(_t(spark, root))
-
-
-def overdue_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
-    """Rentals per store and month, and how many were kept longer than the film allows."""
-    return reports.overdue_rentals_by_store(_t(spark, root))
-
-
-def snapshot_history_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Every good answer of every day with its record count and whether it is the stored snapshot."""
-    return snapshots.snapshot_history(feed.typed_responses(feed.read_capture(spark, root)))
