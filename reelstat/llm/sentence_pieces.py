@@ -1,8 +1,13 @@
-"""SentencePiece encoding and decoding by a Viterbi search that streams.
+"""SentencePiece encoding and decoding by a search that streams.
 
-The best segmentation under the model's piece scores is searched from left to right. Only
-paths that can still grow matter, those that end within the longest piece's length; as soon
-as all of them share a boundary, the ids before it are final and leave memory. Most text
+Text is segmented from left to right as the model's own encoder does it. The scores of a BPE
+model are the order in which pieces are joined: a segmentation is the encoder's if each two
+neighbours stay apart when their text is joined in that order, and every beginning of a text
+has exactly one such segmentation. Scores of a unigram model are log probabilities, whose
+largest sum wins.
+
+Only paths that can still grow matter, those that end within the longest piece's length; as
+soon as all of them share a boundary, the ids before it are final and leave memory. Most text
 converges at every word, so words' ids are remembered.
 """
 
@@ -11,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -24,6 +30,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: A worker remembers about the last so many different words, and as many before them.
 MEMORY = 400_000
+#: Characters that are searched at a time.
+WINDOW = 64
 
 
 class StreamingEncoder:
@@ -43,6 +51,10 @@ class StreamingEncoder:
         self.characters = {piece for piece, i in self.prefixes.items() if len(piece) == 1 and i >= 0}
         self.longest = max(map(len, self.prefixes))
         self.scores = [model.get_score(i) for i in ids]
+        #: Places in the joining order are whole numbers, log probabilities aren't.
+        self.joining = all(self.scores[i].is_integer() for i in plain)
+        self.order = {piece: self.scores[i] for piece, i in self.prefixes.items() if i >= 0}
+        self.stay_apart = lru_cache(MEMORY)(lambda left, right: self.join(left + right) == ([left, right] if left else [right]))
         self.unknown = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         self.spelled = [b""] * len(ids)
@@ -60,13 +72,39 @@ class StreamingEncoder:
     def _spell(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in char.encode()) if self.bytes else (self.model.unk_id(),)
 
-    def stream(self, text: str, window: int = 64) -> Iterator[int]:
-        """Ids of normalised text, yielded as soon as no better path can change them.
+    def join(self, text: str) -> list[str]:
+        """Characters of a short text joined to pieces, the best score first, then from the left."""
+        parts, order = list(text), self.order
+        scores = [order.get(a + b, -inf) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > -inf:
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = order.get(parts[at - 1] + parts[at], -inf)
+            if at < len(scores):
+                scores[at] = order.get(parts[at] + parts[at + 1], -inf)
+        return parts
+
+    def _word(self, text: str) -> Iterator[int]:
+        """Ids of normalised text that is short as a rule."""
+        if not self.joining or len(text) > WINDOW:
+            yield from self.stream(text)
+            return
+        for part in self.join(text):
+            piece = self.prefixes.get(part, -1)
+            if piece >= 0:
+                yield piece
+            else:
+                yield from self._spell(part)
+
+    def stream(self, text: str, window: int = WINDOW) -> Iterator[int]:
+        """Ids of normalised text, yielded as soon as no other path can change them.
 
         ``window`` characters are searched at a time; it only grows while paths don't meet.
         """
         prefixes, scores, reach, size = self.prefixes, self.scores, self.longest, window
-        done = 0
+        done, last = 0, ""  # the piece in front of the window
         while done < len(text):
             span = min(size, len(text) - done)
             best = [-inf] * (span + reach)
@@ -77,16 +115,19 @@ class StreamingEncoder:
                 if score == -inf:
                     continue
                 at = done + start
+                left = text[done + before[start] : at] if start else last
                 for to in range(at + 1, min(at + reach, len(text)) + 1):
                     piece = prefixes.get(text[at:to])
                     if piece is None:
                         break
-                    if piece >= 0:
-                        total = score + scores[piece]
+                    if piece >= 0 and (not self.joining or self.stay_apart(left, text[at:to])):
+                        total = 0.0 if self.joining else score + scores[piece]
                         if total > best[to - done]:
                             best[to - done], before[to - done], pieces[to - done] = total, start, piece
-                if text[at] not in self.characters and score + self.unknown > best[start + 1]:
-                    best[start + 1], before[start + 1], pieces[start + 1] = score + self.unknown, start, -1
+                if text[at] not in self.characters and (not self.joining or self.stay_apart(left, text[at])):
+                    total = 0.0 if self.joining else score + self.unknown
+                    if total > best[start + 1]:
+                        best[start + 1], before[start + 1], pieces[start + 1] = total, start, -1
             if done + span == len(text):
                 meeting = span
             else:  # step back from the farthest open end until all paths meet
@@ -105,6 +146,8 @@ class StreamingEncoder:
                     yield pieces[end]
                 else:
                     yield from self._spell(text[done + end - 1])
+            if meeting:
+                last = text[done + before[meeting] : done + meeting]
             done += meeting
             size = window if meeting else 2 * size
 
@@ -116,7 +159,7 @@ class StreamingEncoder:
         self.known[before] = known, older
         for part in set(parts).difference(known):
             ids = older.get(part)
-            known[part] = np.array([*self.stream(before + part)], np.int32).tobytes() if ids is None else ids
+            known[part] = np.array([*self._word(before + part)], np.int32).tobytes() if ids is None else ids
         return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
 
     def encode(self, text: str) -> np.ndarray:

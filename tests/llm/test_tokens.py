@@ -4,7 +4,7 @@ import os
 import random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from reelstat.llm import sentence_pieces, token_counts
 
@@ -49,14 +49,26 @@ def best_score(encoder, text):
     return best[-1]
 
 
-def test_streamed_search_is_optimal_and_decodes(folder):
+def test_piece_ids_equal_the_library_and_decode(folder):
     path = os.path.join(folder, "piece_bpe_32k.model")
     encoder, library = sentence_pieces.StreamingEncoder(path), SentencePieceProcessor(model_file=path)
-    for text in [*texts(3, 60), "x" * 1000, "thethethe" * 100, "", " ", " a "]:
+    sentences = ["The government said so.", "def f(x):\n        return  x", "internationalization" * 30, "日本語テキスト" * 50]
+    for text in [*texts(3, 60), *sentences, "x" * 1000, "thethethe" * 100, " " * 333, "", " ", " a "]:
         ids = encoder.encode(text)
+        assert ids.tolist() == library.encode(text)
         assert encoder.decode(ids) == text
         assert library.decode(ids.tolist()) == text
-    for text in ["internationalization" * 30, "thequickbrownfoxjumps" * 20, "ab" * 200]:
+        for window in (4, 64):
+            assert [*encoder.stream(encoder.model.normalize(text), window)] == ids.tolist()
+
+
+def test_streamed_search_is_optimal_for_log_probabilities(tmp_path):
+    words = ["international", "nation", "thequick", "brown", "foxjumps", "abba", "the", "quick", "ration"]
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices(words, k=8)) for _ in range(300)]
+    SentencePieceTrainer.train(sentence_iterator=iter(lines), model_prefix=str(tmp_path / "m"), model_type="unigram", vocab_size=60, hard_vocab_limit=False, minloglevel=2)
+    encoder = sentence_pieces.StreamingEncoder(str(tmp_path / "m.model"))
+    for text in ["internationalration" * 30, "thequickbrownfoxjumps" * 20, "ab" * 200]:
         for window in (4, 64):
             ids = [*encoder.stream(text, window)]
             assert sum(encoder.scores[i] for i in ids) == pytest.approx(best_score(encoder, text))
