@@ -9,6 +9,7 @@ a new folder below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ top_category_by_rental_hours = _over_tables(reports.top_category_by_rental_hours
 top_category_by_rental_hours_nulls_last = _over_tables(reports.top_category_by_rental_hours, nulls_first=False)
 segment_category_rental_hours = _over_tables(reports.segment_category_rental_hours)
 rental_hours_by_city = _over_tables(reports.rental_hours_by_city)
-overdue_rentals_by_store = _over_tables(reports.overdue_rentals_by_store)
+overdue_rentals_by_store = _over_tables(reports.overdue_rentals_by_store, as_of=dt.datetime(2021, 9, 1))
 join_chain = _over_tables(reports.join_chain)
 
 

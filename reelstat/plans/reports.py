@@ -413,12 +413,12 @@ def rental_hours_by_city(t: RentalTables) -> DataFrame:
 
 
 def overdue_rentals_by_store(t: RentalTables, as_of: dt.datetime | None = None) -> DataFrame:
-    """``(store_id, month, rentals, overdue)``: rentals per store and month, and those kept too long.
+    """``(store_id, month, overdue, still_out)``: rentals kept too long, and how many of them are open.
 
     A rental is overdue when its copy came back, or is still out at ``as_of``, later than
     the film's rental duration allows. ``as_of`` defaults to the last time in the rental
     table. Films of unknown duration are never overdue; rentals of unknown copies or films
-    belong to no store.
+    belong to no store. Months without an overdue rental are left out.
     """
     if as_of is None:
         as_of = t.rental.agg(F.greatest(F.max("rental_date"), F.max("return_date"))).first()[0]
@@ -428,8 +428,9 @@ def overdue_rentals_by_store(t: RentalTables, as_of: dt.datetime | None = None)
         t.rental.select("inventory_id", "rental_date", "return_date")
         .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
         .join(t.film.select("film_id", "rental_duration"), "film_id")
+        .where(back > due)
         .groupBy("store_id", F.trunc("rental_date", "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("rentals"), F.count_if(back > due).alias("overdue"))
+        .agg(F.count(F.lit(1)).alias("overdue"), F.count_if(F.col("return_date").isNull()).alias("still_out"))
     )
 
 

@@ -134,9 +134,10 @@ def test_operators_on_handmade_rows(tables):
 def test_overdue_rentals_count_open_ones_past_their_time(tables):
     month = dt.date(2021, 1, 1)
     # Nothing is late by the last return; ten days on, the open rental of a seven-day film is.
-    assert sorted(tuple(r) for r in reports.overdue_rentals_by_store(tables).collect()) == [(1, month, 2, 0), (2, month, 3, 0)]
+    assert reports.overdue_rentals_by_store(tables).collect() == []
     later = reports.overdue_rentals_by_store(tables, as_of=T0 + dt.timedelta(days=10))
-    assert sorted(tuple(r) for r in later.collect()) == [(1, month, 2, 0), (2, month, 3, 1)]
+    assert later.columns == ["store_id", "month", "overdue", "still_out"]
+    assert [tuple(r) for r in later.collect()] == [(2, month, 1, 1)]
 
 
 def test_join_chain_and_totals_on_handmade_rows(tables):
