@@ -18,3 +18,17 @@ def found(text):
 def test_each_bundled_text_is_its_own_license(path):
     text = "Some words stand before it. " + path.read_text(encoding="utf-8") + " And some more after it."
     assert {name for name, _ in found(text)} == {path.stem.split("__")[0]}
+
+
+def test_every_separate_mention_is_found():
+    mit = (FOLDER / "MIT.txt").read_text(encoding="utf-8").strip()
+    line = "Licensed under CC BY 4.0"
+    text = f"é {mit}\n\n{mit} {line}. {line}. Other words follow here. {mit}"
+    assert [(name, part[:10]) for name, part in found(text)] == [
+        ("MIT", "Permission"),
+        ("MIT", "Permission"),
+        ("CC-BY-4.0", "Licensed u"),
+        ("CC-BY-4.0", "Licensed u"),
+        ("MIT", "Permission"),
+    ]
+    assert [part for name, part in found(text) if name == "CC-BY-4.0"] == [line, line]
