@@ -21,8 +21,6 @@ from reelstat.llm.storage import written
 #: Common words are counted in hashed bins, so that a language's reference has a fixed size.
 WORD_BINS = 8192
 COMMON_BINS = 64
-#: A language gets a reference if it has this share of all words; there are 1000 at most.
-MIN_LANGUAGE_SHARE = 0.001
 
 _CLASSES = 7  # lower case, upper case, digits, stops, other marks, symbols, other letters
 _SYMBOL = 5
@@ -71,11 +69,11 @@ def _language_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from flush()
 
 
-def language_references(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, tuple]:
-    """Usual histograms of each language over all documents.
+def language_references(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """Usual counts of each ``language`` over all documents, one row a language.
 
-    Per language: shares of the character classes, the bins of its most common words, and
-    those bins' shares with the share of all other words at the end.
+    ``classes`` counts characters by class, ``bins`` are those of the most common words,
+    ``common`` their counts, and ``total`` counts all words.
     """
     rows = docs.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
     counts = (
@@ -84,23 +82,15 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
         .agg(F.sum("n").alias("n"))
         .withColumn("is_word", F.col("bin") < WORD_BINS)
     )
-    counts = written(counts, "language-counts")
-    words = counts.where("is_word").agg(F.sum("n")).first()[0] or 0
     ranked = counts.select(
         "*",
         F.row_number().over(Window.partitionBy("language", "is_word").orderBy(F.desc("n"), "bin")).alias("rank"),
         F.sum(F.when(F.col("is_word"), F.col("n"))).over(Window.partitionBy("language")).alias("total"),
     ).where(F.col("rank") <= F.when(F.col("is_word"), COMMON_BINS).otherwise(_CLASSES))
-    # At most 1 / MIN_LANGUAGE_SHARE languages of COMMON_BINS + _CLASSES rows each.
-    rows = ranked.where(F.col("total") >= MIN_LANGUAGE_SHARE * words).toPandas()
-    out = {}
-    for name, own in rows.groupby("language"):
-        classes, common = np.zeros(_CLASSES), own[own["is_word"]].sort_values("rank")
-        of_class = own[~own["is_word"]]
-        classes[of_class["bin"] - WORD_BINS] = of_class["n"]
-        shares = (common["n"] / common["total"]).to_numpy()
-        out[name] = (classes / classes.sum(), common["bin"].to_numpy(), np.append(shares, 1 - shares.sum()))
-    return out
+    by_class = [F.sum(F.when(F.col("bin") == WORD_BINS + c, F.col("n")).otherwise(0)) for c in range(_CLASSES)]
+    common = F.sort_array(F.collect_list(F.when(F.col("is_word"), F.struct("rank", "bin", "n"))))
+    usual = ranked.where("total > 0").groupBy("language", "total").agg(F.array(*by_class).alias("classes"), common.alias("words"))
+    return written(usual.select("language", "classes", "words.bin", "words.n", "total").toDF("language", "classes", "bins", "common", "total"), "language-references")
 
 
 def divergence(counts: np.ndarray, reference: np.ndarray) -> float:
@@ -140,31 +130,38 @@ def judge(
 
     ``base_failed``: fewer than ``min_words`` words, or too many of them in repeated 3-word
     windows. Of the others, a document of ``judged_words`` or more is not ``kept`` if either
-    distance from its language is too large. Documents whose language is null or too rare
-    for a reference have null distances and are judged by the base rules alone. A null or
+    distance from its language is too large. Documents whose language is null have null
+    distances and are judged by the base rules alone. A null or
     empty text has zero counts and fails. An existing column ``quality`` is replaced.
     """
-    references = language_references(docs, text, language)
+    references = language_references(docs, text, language).withColumnRenamed("language", "_language")
+    usual = ["classes", "bins", "common", "total"]
+    references = references.select("_language", F.struct(*usual).alias("_usual"))
 
     @F.pandas_udf(
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
         "base_failed boolean, kept boolean, class_distance double, word_distance double"
     )
-    def measure(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
-        rows = []
-        for name, (whole, classes, words) in zip(languages, _profiles(texts.tolist()), strict=True):
+    def measure(texts: pd.Series, languages: pd.Series, classes: pd.Series, bins: pd.Series, common: pd.Series, totals: pd.Series) -> pd.DataFrame:
+        rows, references = [], {}
+        for i in np.flatnonzero(~languages.duplicated() & totals.notna()):
+            shares = common[i] / totals[i]
+            references[languages[i]] = classes[i] / classes[i].sum(), bins[i], np.append(shares, 1 - shares.sum())
+        for name, (whole, by_kind, words) in zip(languages, _profiles(texts.tolist()), strict=True):
             n, repeated = len(words), _repeated_words(words)
             failed = n < min_words or 100 * repeated > max_repeated_percent * n
             by_class = by_word = None
             if n and name in references:
-                usual, bins, shares = references[name]
-                found = np.bincount(_bins(words), minlength=WORD_BINS)[bins]
-                by_class = divergence(classes, usual)
+                expected, frequent, shares = references[name]
+                found = np.bincount(_bins(words), minlength=WORD_BINS)[frequent]
+                by_class = divergence(by_kind, expected)
                 by_word = divergence(np.append(found, n - found.sum()), shares)
             far = by_class is not None and (by_class > max_class_distance or by_word > max_word_distance)
             kept = not failed and not (n >= judged_words and far)
-            rows.append((n, int(classes.sum()), int(classes[_SYMBOL]), _repeated_lines(whole), repeated, failed, kept, by_class, by_word))
+            rows.append((n, int(by_kind.sum()), int(by_kind[_SYMBOL]), _repeated_lines(whole), repeated, failed, kept, by_class, by_word))
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance"]
         return pd.DataFrame(rows, columns=names)
 
-    return docs.withColumn("quality", measure(F.col(text), F.col(language).cast("string")))
+    joined = docs.join(references, F.col(language).cast("string") == F.col("_language"), "left")
+    quality = measure(F.col(text), F.col(language).cast("string"), *(F.col(f"_usual.{c}") for c in usual))
+    return joined.withColumn("quality", quality).drop("_language", "_usual")
