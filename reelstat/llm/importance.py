@@ -4,28 +4,36 @@ Two generative models over hashed n-grams, one of wanted text and one of the who
 give each document the log ratio of its probabilities. Gumbel noise on that weight and a
 top-k choice draw a sample without replacement in proportion to the weights.
 
-The n-grams run over word shapes (how a word begins and ends, and whether it repeats the
-word before) rather than spellings: shapes are few, so a bounded sample of labelled text
-suffices for every language, and noise, tables and repetition stand out.
+The n-grams are words and pairs of words, and pairs of word shapes (how a word begins and
+ends, and whether it repeats the word before). Words tell what a text says; shapes are few,
+so they also speak for words that the labelled text doesn't have.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.shingles import chunks, rolled, words_of
 from reelstat.session import cut_lineage
 
-BUCKETS = 1 << 16
+LOG = logging.getLogger(__name__)
+
+#: Hashed bins of words, and as many of word pairs; those of shapes follow.
+WORD_BINS = 1 << 18
+SHAPE_BINS = 1 << 16
+BUCKETS = 2 * WORD_BINS + SHAPE_BINS
 #: Labelled documents that the wanted model and the cut are fitted on, at most.
 LABELLED_SAMPLE = 20_000
-#: N-grams of the corpus model that the wanted model starts from.
-PRIOR = 200.0
+#: Times that each n-gram counts as seen in wanted text just as often as in the corpus.
+PRIOR = 5.0
+#: Of five labelled documents, three fit the model, one the cut, and one tests both.
+FIT, CUT, TEST = (0, 1, 2), 3, 4
 
 _KIND = np.full(256, 4, np.uint8)  # marks and symbols
 _KIND[ord("a") : ord("z") + 1] = 0
@@ -37,7 +45,7 @@ _LAST = np.where(_KIND < 4, _KIND, np.arange(256)).astype(np.uint64)
 
 
 def _ngrams(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """Each text's hashed pairs of neighbouring word shapes."""
+    """Each text's bins of words, of pairs of words and of pairs of word shapes."""
     for _, held in chunks(texts):
         w = words_of(held)
         last = w.ends - 1
@@ -47,19 +55,18 @@ def _ngrams(texts: list[str | None]) -> Iterator[np.ndarray]:
         for part in (*kinds, same.astype(np.uint64)):
             shapes = shapes * np.uint64(5) + part
         for a, b in zip(w.at[:-1], w.at[1:], strict=True):
-            yield (rolled(shapes[a:b], 2) % np.uint64(BUCKETS)).astype(np.int64)
+            own = w.hashes[a:b]
+            grams = own % np.uint64(WORD_BINS), rolled(own, 2) % np.uint64(WORD_BINS), rolled(shapes[a:b], 2) % np.uint64(SHAPE_BINS)
+            yield np.concatenate([g.astype(np.int64) + k * WORD_BINS for k, g in enumerate(grams)])
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     corpus, wanted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for is_wanted, grams in zip(batch["wanted"], _ngrams(batch["text"].tolist()), strict=True):
-            counts = np.bincount(grams, minlength=BUCKETS) if len(grams) > 5000 else None
-            for total in (corpus, wanted) if is_wanted else (corpus,):
-                if counts is None:
-                    np.add.at(total, grams, 1)
-                else:
-                    total += counts
+        grams = list(_ngrams(batch["text"].tolist()))
+        for total, counted in ((corpus, grams), (wanted, [g for g, w in zip(grams, batch["wanted"], strict=True) if w])):
+            if counted:
+                total += np.bincount(np.concatenate(counted), minlength=BUCKETS)
     full = np.flatnonzero(corpus)
     yield pd.DataFrame({"bucket": full, "corpus": corpus[full], "wanted": wanted[full]})
 
@@ -81,11 +88,10 @@ def fit(docs: DataFrame, sample: DataFrame, doc_id: str = "doc_id", text: str =
     )
     if not counts["wanted"].sum():
         return None
-    corpus, wanted = np.ones(BUCKETS), np.zeros(BUCKETS)
-    corpus[counts["bucket"]] += counts["corpus"]
+    expected, wanted = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    expected[counts["bucket"]] = counts["corpus"] * (counts["wanted"].sum() / counts["corpus"].sum())
     wanted[counts["bucket"]] = counts["wanted"]
-    corpus /= corpus.sum()
-    return np.log((wanted + PRIOR * corpus) / (wanted.sum() + PRIOR) / corpus)
+    return np.log((wanted + PRIOR) / (expected + PRIOR))
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
@@ -139,22 +145,31 @@ def resample(
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) tells wanted text; at most
     ``LABELLED_SAMPLE`` of its rows, chosen by hash, are used. The sample is as large as the
-    number of documents whose weight lies above the cut that separates the labelled ones
-    best. Returned are all columns of ``docs`` in a struct ``doc``, with ``log_weight`` and
+    number of documents whose weight lies above the cut that best separates labelled ones
+    that the model was not fitted on. The accuracy on others that served neither is logged. Returned are all columns of ``docs`` in a struct ``doc``, with ``log_weight`` and
     ``sampling_key``. Without labels that match a document every document stays. Null and
     empty texts weigh 0; repeated rows get the same key and stay or go together.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
     known = known.groupBy(F.col("doc_id").alias("label_id")).agg((F.min("quality") > 0).alias("good"))
     sample = cut_lineage(known.orderBy(F.xxhash64("label_id", F.lit(seed)), "label_id").limit(LABELLED_SAMPLE))
-    ratios = fit(docs, sample, doc_id, text)
+    turn = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("label_id", F.lit(seed)), "label_id"))
+    sample = cut_lineage(sample.withColumn("part", (turn - 1) % 5))
+    ratios = fit(docs, sample.where(F.col("part").isin(*FIT)), doc_id, text)
     packed = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("label_id"), F.col(text).alias("text"))
     if ratios is None:
         return packed.select("doc", F.lit(0.0).alias("log_weight"), F.lit(0.0).alias("sampling_key"))
     uniform = (F.pmod(F.xxhash64("label_id", "text", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
     scored = weigh(packed, ratios).withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
     weights = cut_lineage(scored.select("label_id", "log_weight", "sampling_key"))
-    judged = weights.join(F.broadcast(sample), "label_id").groupBy("label_id", "good").agg(F.min("log_weight").alias("w")).toPandas()
-    k = weights.where(F.col("log_weight") >= best_cut(judged["w"].to_numpy(), judged["good"].to_numpy(bool))).count()
+    judged = weights.join(F.broadcast(sample), "label_id").groupBy("label_id", "good", "part").agg(F.min("log_weight").alias("w")).toPandas()
+    unseen = judged[judged["part"] == CUT]
+    if unseen["good"].nunique() < 2:  # too few labels to spare
+        unseen = judged
+    cut = best_cut(unseen["w"].to_numpy(), unseen["good"].to_numpy(bool))
+    test = judged[judged["part"] == TEST]
+    right = (test["w"] >= cut) == test["good"]
+    LOG.info("held-out accuracy: good %s, bad %s", *(f"{right[test['good'] == c].sum()} of {(test['good'] == c).sum()}" for c in (True, False)))
+    k = weights.where(F.col("log_weight") >= cut).count()
     lowest = kth_largest(weights, "sampling_key", k) if k else float("inf")
     return scored.where(F.col("sampling_key") >= lowest).select("doc", "log_weight", "sampling_key")
