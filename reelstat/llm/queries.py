@@ -1,6 +1,6 @@
 """Jobs over a corpus: each takes a session and the folder that holds its tables.
 
-``documents``, ``labels`` and ``embeddings`` are read as ``<root>/<table>.parquet``.
+``documents``, ``labels``, ``embeddings`` and ``benchmark`` are read as ``<root>/<table>.parquet``.
 Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -16,8 +16,10 @@ from reelstat.llm import (
     jaccard_join,
     licenses,
     mixing,
+    packing,
     personal_data,
     quality_rules,
+    ranked_search,
     secrets,
     sentence_pieces,
     token_counts,
@@ -113,3 +115,14 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return vector_links.link(_table(spark, root, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens, with a checksum of its ids."""
+    packed = packing.pack(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

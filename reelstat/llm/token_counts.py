@@ -29,9 +29,10 @@ MARGIN = 64
 #: Stretches remembered by a worker at most; then it starts anew.
 MEMORY = 500_000
 
-_STRETCH = re.compile(r"\s*\S+|\s+")
+#: Stretches of text that a separable tokenizer encodes on their own.
+STRETCH = re.compile(r"\s*\S+|\s+")
 #: White space to Python but not to the tokenizer.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class TokenCounter:
@@ -66,9 +67,9 @@ class TokenCounter:
             return len(self._encode(text))
         if len(text) > self.chunk:
             return self.count_chunks(text)
-        if _SEPARATORS.search(text):
+        if SEPARATORS.search(text):
             return len(self._encode(text))
-        known, stretches = self.known, _STRETCH.findall(text)
+        known, stretches = self.known, STRETCH.findall(text)
         new = list({s for s in stretches if s not in known})
         if new:
             if len(known) + len(new) > MEMORY:
