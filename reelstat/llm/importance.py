@@ -84,13 +84,14 @@ def fit(docs: DataFrame, sample: DataFrame, doc_id: str = "doc_id", text: str =
         .mapInPandas(_count, "bucket long, corpus long, wanted long")
         .groupBy("bucket")
         .agg(F.sum("corpus").alias("corpus"), F.sum("wanted").alias("wanted"))
-        .toPandas()  # at most BUCKETS rows
+        .toArrow()  # at most BUCKETS rows, as three plain arrays
     )
-    if not counts["wanted"].sum():
+    bucket, corpus, good_text = (column.to_numpy() for column in counts.columns)
+    if not good_text.sum():
         return None
     expected, wanted = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    expected[counts["bucket"]] = counts["corpus"] * (counts["wanted"].sum() / counts["corpus"].sum())
-    wanted[counts["bucket"]] = counts["wanted"]
+    expected[bucket] = corpus * (good_text.sum() / corpus.sum())
+    wanted[bucket] = good_text
     return np.log((wanted + PRIOR) / (expected + PRIOR))
 
 
