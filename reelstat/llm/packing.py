@@ -9,6 +9,7 @@ Martello and Toth's reduction, then fills the rest best-fit.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from reelstat.llm.storage import written
 from reelstat.llm.token_counts import MEMORY, SEPARATORS, STRETCH, TokenCounter
 
+#: Stretches that a separable tokenizer encodes on their own, words without a stop or comma after them.
+WORD_OR_STRETCH = re.compile(r"\s*+[^\W\d_]++(?=[.,]\s)|" + STRETCH.pattern)
 #: The lengths of the pieces in a sequence, in order.
 Pattern = tuple[int, ...]
 
@@ -33,20 +36,24 @@ class TokenEncoder(TokenCounter):
     def __init__(self, path: str) -> None:
         super().__init__(path)
         self.packed: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids of the whole text, without added special tokens."""
-        if not self.separable or SEPARATORS.search(text):
-            return np.array(self._encode(text).ids, "<u4").tobytes()
-        packed, stretches = self.packed, STRETCH.findall(text)
-        new = list({s for s in stretches if s not in packed})
-        if len(packed) + len(new) > MEMORY:
-            packed.clear()
-            new = list(set(stretches))
-        if new:
-            for stretch, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                packed[stretch] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(packed.__getitem__, stretches))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        #: A word ends before a stop or comma, unless an added token may span it.
+        self.stretch = STRETCH if any(set(",.") & set(t.content) for t in added) else WORD_OR_STRETCH
+
+    def _pack(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text, without added special tokens."""
+        if not self.separable:
+            return self._pack(texts)
+        if len(self.packed) > MEMORY:
+            self.packed.clear()
+        # Texts that can't be divided are a stretch of their own.
+        divided = [[t] if SEPARATORS.search(t) else self.stretch.findall(t) for t in texts]
+        new = [s for s in set(chain.from_iterable(divided)) if s not in self.packed]
+        self.packed.update(zip(new, self._pack(new), strict=True))
+        return [b"".join(map(self.packed.__getitem__, stretches)) for stretches in divided]
 
 
 @lru_cache(maxsize=2)
@@ -66,8 +73,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id:
         encoder, part, seen = _encoder(tokenizer), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            for doc, content in enumerate(batch.column("text").to_pylist()):
-                ids = encoder.encode(content or "") + end
+            for doc, encoded in enumerate(encoder.encode([text or "" for text in batch.column("text").to_pylist()])):
+                ids = encoded + end
                 total = len(ids) // 4
                 starts = [0, *range((total - 1) % capacity + 1, total, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True)):

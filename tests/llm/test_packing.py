@@ -62,7 +62,7 @@ def unpacked(rows, capacity):
 @pytest.mark.parametrize("capacity", [7, 64])
 def test_documents_come_back_from_their_sequences(spark, capacity):
     rng = random.Random(8)
-    words = ["the", "don't", "über", "<|endoftext|>", "   ", "\n\n", "\x1c", "日本語", "x1y22"]
+    words = ["the", "the,", "don't.", "x².", "...", "don't", "über", "<|endoftext|>", "   ", "\n\n", "\x1c", "日本語", "x1y22"]
     texts = [None, "", *(" ".join(rng.choices(words, k=rng.randrange(60))) for _ in range(100)), "longer " * 500]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     packed = packing.pack(rows, MODEL, capacity, end_id=2)
