@@ -35,13 +35,17 @@ def _col(c: Column | str) -> Column:
 def _elements(body: Column | str, element: str) -> Column:
     """The elements of ``body`` if it is exactly one JSON array by the strict grammar, else NULL.
 
-    The body is read as the first of two elements of an outer array, so text after a
-    complete array gives another number of elements or an error instead of being ignored.
+    The body is read as the first of two elements of an outer array, whose second one holds
+    the body's hash. Text after a complete array would hide or change it.
     """
+    text = _col(body)
+    mark = F.xxhash64(text).cast("string")
     outer = F.from_json(
-        F.concat(F.lit("["), _col(body), F.lit(",[]]")), f"array<array<{element}>>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), text, F.lit(",["), mark, F.lit("]]")),
+        f"array<array<{element}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(F.size(outer) == 2, F.get(outer, F.lit(0)))
+    return F.when(F.get(F.get(outer, F.lit(1)), F.lit(0)).cast("string") == mark, F.get(outer, F.lit(0)))
 
 
 def array_length(body: Column | str) -> Column:
@@ -56,13 +60,19 @@ def _as_json(text: Column) -> Column:
     return F.when(text.isNull(), F.lit("null")).when(plain, text).otherwise(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
 
 
-def failure_reason(status: Column | str, body: Column | str) -> Column:
-    """Why a response failed, or NULL when it succeeded."""
+def _finite(element: Column, body: Column) -> Column:
+    """Numbers too large for a double are read as the text ``Infinity``; write them as a number again."""
+    again = F.replace(F.replace(element, F.lit('"Infinity"'), F.lit("1e999")), F.lit('"-Infinity"'), F.lit("-1e999"))
+    return F.when(F.contains(element, F.lit("Infinity")) & ~F.contains(body, F.lit("Infinity")), again).otherwise(element)
+
+
+def failure_reason(status: Column | str, length: Column | str) -> Column:
+    """Why a response failed, or NULL when it succeeded; ``length`` is its body's ``array_length``."""
     s = _col(status)
     return (
         F.when(s.isNull(), F.lit(NO_RESPONSE))
         .when(s != F.lit(200), F.lit(HTTP_ERROR))
-        .when(array_length(body).isNull(), F.lit(BAD_BODY))
+        .when(_col(length).isNull(), F.lit(BAD_BODY))
     )
 
 
@@ -73,7 +83,7 @@ def parse_records(body: Column | str) -> Column:
     typed form; an array that holds one is read as plain text.
     """
     typed = F.transform(_elements(body, "variant"), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
-    return F.coalesce(typed, F.transform(_elements(body, "string"), _as_json))
+    return F.transform(F.coalesce(typed, F.transform(_elements(body, "string"), _as_json)), lambda e: _finite(e, _col(body)))
 
 
 def element_text(pos: Column | str, element: Column | str) -> Column:

@@ -40,7 +40,7 @@ def snapshot_file_keys(capture: DataFrame) -> DataFrame:
 
 def array_rows(capture: DataFrame) -> DataFrame:
     """``(response_id, pos, record)``: every element of every good answer, in order."""
-    good = capture.where(feed_json.failure_reason("status", "body").isNull())
+    good = capture.where(feed_json.failure_reason("status", feed_json.array_length("body")).isNull())
     return good.select(
         "response_id", F.posexplode(feed_json.parse_records("body")).alias("pos", "record")
     ).select(

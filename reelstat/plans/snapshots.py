@@ -114,14 +114,9 @@ def classify(responses: DataFrame) -> DataFrame:
     ``records`` is the array length for a good answer, NULL otherwise. The body is
     read to validate it but not carried on.
     """
-    return responses.select(
-        "response_id",
-        "process_date",
-        "fetched_at",
-        "status",
-        "error",
-        failure_reason("status", "body").alias("reason"),
-        F.when(F.col("status") == F.lit(200), array_length("body")).alias("records"),
+    counted = responses.withColumn("records", F.when(F.col("status") == F.lit(200), array_length("body")))
+    return counted.select(
+        "response_id", "process_date", "fetched_at", "status", "error", failure_reason("status", "records").alias("reason"), "records"
     )
 
 

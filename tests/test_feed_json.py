@@ -17,9 +17,11 @@ GOOD = {
     '["abc", "1", 1, "a\\"b"]': ['"abc"', '"1"', "1", '"a\\"b"'],
     "[1234567890.12345678901234]": ["1234567890.12345678901234"],
     '[{"Product_id":5}, [2]]': ['{"Product_id":5}', "[2]"],
+    '[1e400, {"a":[-1e400]}]': ["1e999", '{"a":[-1e999]}'],
+    '["Infinity", "NaN"]': ['"Infinity"', '"NaN"'],
     '[{"a":1,"a":2}, "x", null]': ['{"a":1,"a":2}', '"x"', "null"],
 }
-BAD = ["[1] [2]", "[1],[2]", "['a']", '["a\tb"]', "[1", "1", "null", '{"a":[1]}', "", "[1]]", None]
+BAD = ["[1] [2]", "[1],[2]", "['a']", '["a\tb"]', "[1", "1", "null", '{"a":[1]}', "", "[1]]", "[NaN]", "[-Infinity]", '[{"Product_id":NaN}]', "[1],[]] x", '[1],["end"]]', None]
 
 
 def test_only_strict_arrays_are_good(spark):
@@ -36,7 +38,7 @@ def test_string_elements_have_no_product_id(spark):
 def test_invalid_body_leaves_the_stored_day_alone(spark, scratch):
     store = SnapshotStore(scratch)
     at = dt.datetime(2021, 3, 8)
-    for i, body in enumerate(["[1]", '["a\tb"]']):
+    for i, body in enumerate(["[1]", "[1],[]] x"]):
         snapshots.load_all_days(spark.createDataFrame([(i, "2021-3-7", at, 200, body, None)], schema_of("stock_feed")), store)
     assert [r.record for r in snapshots.read_records(spark, store).collect()] == ["1"]
     assert [(r.response_id, r.reason) for r in snapshots.read_quarantine(spark, store).collect()] == [(1, "bad_body")]
