@@ -64,7 +64,7 @@ def absolute_hours_numeric(start: Column | str, end: Column | str) -> Column:
     return (seconds / F.lit(Decimal(3600))).cast("decimal(38,12)")
 
 
-def _hundredths_half_up(micros: Column) -> Column:
+def hundredths_of_hours(micros: Column) -> Column:
     """Hundredths of an hour in ``micros`` rounded half away from zero, as a ``bigint``."""
     shifted = F.abs(micros) + F.lit(HALF_HUNDREDTH_HOUR_MICROS)
     # shifted - pmod(shifted, step) is an exact multiple of step, so the quotient is exact.
@@ -74,13 +74,14 @@ def _hundredths_half_up(micros: Column) -> Column:
     return F.when(micros < 0, -whole).otherwise(whole)
 
 
-def _hundredths_to_hours(hundredths: Column) -> Column:
+def hundredths_to_hours(hundredths: Column) -> Column:
+    """Whole hundredths of an hour as hours, ``decimal(18,2)``."""
     return (hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 
 def rounded_hours(start: Column | str, end: Column | str) -> Column:
     """Signed elapsed hours rounded to 0.01 with halves away from zero, ``decimal(18,2)``."""
-    return _hundredths_to_hours(_hundredths_half_up(elapsed_micros(start, end)))
+    return hundredths_to_hours(hundredths_of_hours(elapsed_micros(start, end)))
 
 
 def rental_hours(start: Column | str, end: Column | str) -> Column:
@@ -89,4 +90,4 @@ def rental_hours(start: Column | str, end: Column | str) -> Column:
     A return recorded before the rental counts by its positive length. Sums of this
     column add per-rental rounded values, which is how rental hours are reported.
     """
-    return _hundredths_to_hours(_hundredths_half_up(F.abs(elapsed_micros(start, end))))
+    return hundredths_to_hours(hundredths_of_hours(F.abs(elapsed_micros(start, end))))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.dates import as_date
-from reelstat.plans import basics, batch, feed_columns, reports, snapshots
+from reelstat.plans import basics, batch, feed_columns, references, reports, snapshots, usage
+from reelstat.plans import rental_facts as facts
 from reelstat.session import fresh_work_dir
 from reelstat.sources import feed, tables
 from reelstat.sources.tables import RentalTables
@@ -64,6 +65,10 @@ segment_category_rental_hours = _over_tables(reports.segment_category_rental_hou
 rental_hours_by_city = _over_tables(reports.rental_hours_by_city)
 overdue_rentals_by_store = _over_tables(reports.overdue_rentals_by_store, as_of=dt.datetime(2021, 9, 1))
 join_chain = _over_tables(reports.join_chain)
+sold_out_hours_per_film = _over_tables(usage.sold_out_hours_per_film, as_of=dt.datetime(2021, 9, 1))
+renter_retention = _over_tables(usage.renter_retention)
+rental_hours_percentiles = _over_tables(usage.rental_hours_percentiles)
+broken_references = _over_tables(references.broken_references)
 
 
 def all_rental_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -71,6 +76,13 @@ def all_rental_reports(spark: SparkSession, root: str, out: str | None = None) -
     return batch.write_rental_reports(RentalTables(spark, root), out or fresh_work_dir(spark, "rental-reports"))
 
 
+def rental_facts(spark: SparkSession, root: str, stored_at: str | None = None) -> DataFrame:
+    """Build the wide rental table, store it by month and read it back."""
+    path = stored_at or fresh_work_dir(spark, "rental-facts")
+    facts.store(facts.build(RentalTables(spark, root)), path)
+    return facts.read(spark, path)
+
+
 # Single operators ----------------------------------------------------------
 
 
@@ -216,6 +228,15 @@ def out_of_stock_days_per_product(spark: SparkSession, root: str, stored_at: str
     return snapshots.out_of_stock_days_per_product(snapshots.read_records(spark, store))
 
 
+def stock_out_periods(spark: SparkSession, root: str, stored_at: str | None = None) -> DataFrame:
+    """Each product's unbroken periods out of stock over the stored snapshots.
+
+    Reads the store at ``stored_at``; without it, stores every day first.
+    """
+    store = snapshots.SnapshotStore(stored_at) if stored_at else _full_store(spark, root, "snapshot-periods")
+    return snapshots.stock_out_periods(snapshots.read_records(spark, store), snapshots.read_manifest(spark, store))
+
+
 def replay_quarantined_days(spark: SparkSession, root: str) -> DataFrame:
     """Store first answers, then reload every quarantined day; return the replayed days' records."""
     capture = feed.read_capture(spark, root)

@@ -46,7 +46,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -407,6 +407,24 @@ def out_of_stock_days_per_product(records: DataFrame) -> DataFrame:
     )
 
 
+def stock_out_periods(records: DataFrame, days: DataFrame) -> DataFrame:
+    """``(product_id, first_day, last_day, days)``: each product's unbroken periods out of stock.
+
+    ``days`` lists the days with a snapshot (``process_date``), also an empty one. Days without
+    one neither end nor lengthen a period. Snapshot days are numbered, which one task can do
+    however much data there is; the numbers then tell which of a product's days follow each
+    other. A product has one row per day at most, so a very common one is no burden.
+    """
+    numbered = days.select("process_date").distinct()
+    numbered = numbered.withColumn("number", F.row_number().over(Window.orderBy("process_date")))
+    named = records.select("process_date", product_id("record").alias("product_id")).where(F.col("product_id").isNotNull()).distinct()
+    turn = F.row_number().over(Window.partitionBy("product_id").orderBy("number"))
+    periods = named.join(F.broadcast(numbered), "process_date").withColumn("period", F.col("number") - turn)
+    return periods.groupBy("product_id", "period").agg(
+        F.min("process_date").alias("first_day"), F.max("process_date").alias("last_day"), F.count(F.lit(1)).alias("days")
+    ).drop("period")
+
+
 def snapshot_history(responses: DataFrame) -> DataFrame:
     """Every good answer per day, with its record count and whether it is the day's snapshot.
 

@@ -47,6 +47,8 @@ def _norm(value, column: str):
         return float(f"{value:.11g}")
     if isinstance(value, int):
         return value
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, (dt.datetime, dt.date, dt.timedelta, str)):
         return value
     return value

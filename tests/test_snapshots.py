@@ -255,3 +255,12 @@ def test_snapshot_choice_matches_brute_force_with_ties(spark):
         chosen = snapshots.choose_among(good, pick).collect()
         got = {r.process_date: (r.response_id, r.fetched_at, r.records) for r in chosen}
         assert got == expect
+
+
+def test_periods_out_of_stock_skip_missing_days_and_end_at_empty_ones(spark):
+    stored = {1: [5, 5, 7], 2: [5], 4: [5, 7], 5: [], 6: [5, 7]}  # no snapshot of day 3
+    rows = [(dt.date(2021, 1, day), i, f'{{"Product_id": {p}}}') for day, own in stored.items() for i, p in enumerate(own)]
+    records = spark.createDataFrame([*rows, (dt.date(2021, 1, 5), 0, '{"product_id": 5}')], "process_date date, pos int, record string")
+    days = spark.createDataFrame([(dt.date(2021, 1, day),) for day in stored], "process_date date")
+    found = sorted((r.product_id, r.first_day.day, r.last_day.day, r.days) for r in snapshots.stock_out_periods(records, days).collect())
+    assert found == [(5, 1, 4, 3), (5, 6, 6, 1), (7, 1, 1, 1), (7, 4, 4, 1), (7, 6, 6, 1)]
