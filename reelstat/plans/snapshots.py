@@ -322,6 +322,24 @@ def load_all_days(capture: DataFrame, store: SnapshotStore, pick: str = LATEST)
     load_responses(feed.typed_responses(capture), store, pick)
 
 
+def fetch_answers(spark: SparkSession, date_from: dt.date | str, date_to: dt.date | str, source_options: dict[str, str]) -> DataFrame:
+    """Ask the live feed for every day of a range, once each time the result is read.
+
+    Days are fetched by executors in parallel. Whatever goes wrong with a day becomes its row.
+    """
+    lo, hi = as_date(date_from), as_date(date_to)
+    check_range(lo, hi)
+    register_feed_source(spark)
+    days = {"date_from": lo.isoformat(), "date_to": hi.isoformat()}
+    return spark.read.format("outofstock_feed").options(**source_options, **days).load()
+
+
+def fetch_report(answers: DataFrame) -> DataFrame:
+    """``(process_date, status, body, reason)``: what each requested day gave, and why it failed."""
+    typed = feed.typed_responses(answers)
+    return typed.select("process_date", "status", "body", failure_reason("status", array_length("body")).alias("reason"))
+
+
 def fetch_and_backfill(
     spark: SparkSession,
     store: SnapshotStore,
@@ -335,18 +353,9 @@ def fetch_and_backfill(
     source (one partition per day, fetched on executors); the backfill then reads
     the log, so a retried task or a second action never asks the feed again.
     """
-    lo, hi = as_date(date_from), as_date(date_to)
-    check_range(lo, hi)
-    register_feed_source(spark)
-    answers = (
-        spark.read.format("outofstock_feed")
-        .options(**source_options)
-        .option("date_from", lo.isoformat())
-        .option("date_to", hi.isoformat())
-        .load()
-    )
+    answers = fetch_answers(spark, date_from, date_to, source_options)
     answers.write.mode("append").partitionBy("process_date").parquet(store.capture)
-    backfill(read_capture_log(spark, store, lo, hi), store, lo, hi)
+    backfill(read_capture_log(spark, store, date_from, date_to), store, date_from, date_to)
 
 
 def read_capture_log(

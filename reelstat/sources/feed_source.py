@@ -11,7 +11,7 @@ Options:
 ``date_from``, ``date_to``
     Inclusive day range (``YYYY-MM-DD``); a reversed range is refused.
 ``transport``
-    ``http`` (default) or ``files``.
+    ``http`` (default), ``files`` or ``recorded``.
 ``url``
     For ``http``: the feed's base URL. Each partition logs in with ``POST <url>/auth``
     (JSON ``username``/``password``; the answer holds ``access_token``), then asks for
@@ -26,6 +26,9 @@ Options:
 ``path``
     For ``files``: a folder of saved answers named ``YYYY-MM-DD.json``; a missing
     file answers 404.
+    For ``recorded``: a folder of recorded answers, Parquet files with ``status``, ``body`` and
+    ``error`` below ``process_date=YYYY-MM-DD``, on any file system that Arrow can open. They
+    go through the same steps as answers over HTTP: a NULL status is a broken connection.
 ``max_partitions``
     Caps how many days are fetched at once by grouping days into this many
     partitions.
@@ -39,6 +42,7 @@ from __future__ import annotations
 
 import datetime as dt
 import http.client
+import io
 import json
 import os
 import random
@@ -46,6 +50,8 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
+from pyarrow.dataset import dataset
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = (
@@ -90,7 +96,7 @@ class HttpFeed:
         self.options = options
         self.token: str | None = None
 
-    def _send(self, method: str, path: str, content: dict, **headers: str) -> tuple[int, str]:
+    def _send(self, method: str, path: str, content: dict, **headers: str) -> tuple[int, str | None]:
         request = urllib.request.Request(
             f"{self.options['url'].rstrip('/')}/{path}",
             data=json.dumps(content).encode(),
@@ -98,9 +104,12 @@ class HttpFeed:
             method=method,
         )
         with urllib.request.urlopen(request, timeout=float(self.options.get("timeout", "30"))) as res:
-            return res.status, res.read().decode("utf-8")
+            try:
+                return res.status, res.read().decode("utf-8")
+            except http.client.IncompleteRead as exc:  # keep what came of a cut-off answer
+                return res.status, exc.partial.decode("utf-8", "replace")
 
-    def _ask(self, day: str) -> tuple[int, str]:
+    def _ask(self, day: str) -> tuple[int, str | None]:
         if self.token is None:
             login = {name: os.environ.get(self.options.get(f"{name}_env", ""), "") for name in ("username", "password")}
             self.token = json.loads(self._send("POST", "auth", login)[1])["access_token"]
@@ -124,10 +133,33 @@ class HttpFeed:
             except (http.client.HTTPException, OSError):
                 text = None  # the status is known even if the body broke off
             return _row(day, exc.code, text, None)
+        except http.client.IncompleteRead as exc:
+            return _row(day, None, exc.partial.decode("utf-8", "replace") or None, str(exc))
         except (http.client.HTTPException, OSError, KeyError, TypeError, ValueError) as exc:
             return _row(day, None, None, str(exc) or type(exc).__name__)
 
 
+class RecordedFeed(HttpFeed):
+    """Gives recorded answers to the requests that would go over HTTP."""
+
+    def _send(self, method: str, path: str, content: dict, **headers: str) -> tuple[int, str | None]:
+        if path == "auth":
+            return 200, json.dumps({"access_token": "recorded"})
+        files, folder = FileSystem.from_uri(self.options["path"])
+        folder = f"{folder}/process_date={content['date']}"
+        if files.get_file_info(folder).type == FileType.NotFound:
+            raise ConnectionError("no answer")
+        answer = dataset(folder, filesystem=files).to_table(columns=["status", "body", "error"]).to_pylist()[0]
+        status, body = answer["status"], answer["body"]
+        if status is None and body is None:
+            raise ConnectionError(answer["error"])
+        if status is None:
+            raise http.client.IncompleteRead(body.encode())
+        if status >= 400:
+            raise urllib.error.HTTPError(path, status, "", None, io.BytesIO((body or "").encode()))
+        return status, body
+
+
 def _fetch_file(options: dict, day: str) -> tuple:
     path = os.path.join(options["path"], f"{day}.json")
     if not os.path.exists(path):
@@ -140,7 +172,8 @@ def _fetch_all(options: dict, days: list[str]) -> Iterator[tuple]:
     """Answers of one partition's days, one after another."""
     if options.get("transport", "http") == "files":
         return (_fetch_file(options, day) for day in days)
-    return map(HttpFeed(options).fetch, days)
+    client = RecordedFeed if options.get("transport") == "recorded" else HttpFeed
+    return map(client(options).fetch, days)
 
 
 class FeedReader(DataSourceReader):

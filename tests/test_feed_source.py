@@ -176,3 +176,24 @@ def test_a_stream_that_starts_in_the_future_never_asks_for_earlier_days():
     reader = FeedStreamReader({"date_from": "2999-01-01", "date_to": "2999-01-05"})
     assert reader.latestOffset() == reader.initialOffset()
     assert reader.partitions(reader.initialOffset(), reader.latestOffset()) == []
+
+
+def test_recorded_answers_fail_as_they_would_over_http(spark, scratch):
+    """Refused logins, broken connections and cut-off answers cost their own day only. Answers are made up."""
+    answers = [
+        ("2021-01-01", 200, "[]", None),
+        ("2021-01-02", 401, "login refused", None),
+        ("2021-01-03", None, None, "read timed out"),
+        ("2021-01-04", None, "[1, 2", "connection reset"),
+        ("2021-01-05", 200, "[1, 2", None),
+        ("2021-01-06", 200, None, None),
+        ("2021-01-08", 200, '[{"Product_id": 5}]', None),
+    ]
+    folder = f"file://{scratch}/recorded"
+    spark.createDataFrame(answers, "process_date string, status int, body string, error string").write.partitionBy("process_date").parquet(folder)
+    options = {"transport": "recorded", "path": folder, "max_partitions": "2"}
+    found = snapshots.fetch_report(snapshots.fetch_answers(spark, "2021-01-01", "2021-01-08", options)).collect()
+    reasons = [None, "http_error", "no_response", "no_response", "bad_body", "bad_body", "no_response", None]
+    given = {day: (status, body) for day, status, body, _ in answers}
+    assert [(r.status, r.body) for r in sorted(found)] == [given.get(f"2021-01-0{d}", (None, None)) for d in range(1, 9)]
+    assert [r.reason for r in sorted(found)] == reasons
