@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.dates import as_date
-from reelstat.plans import basics, batch, feed_columns, references, reports, snapshots, usage
+from reelstat.plans import basics, batch, feed_columns, film_totals, references, reports, snapshots, usage
 from reelstat.plans import rental_facts as facts
 from reelstat.session import fresh_work_dir
 from reelstat.sources import feed, tables
@@ -83,6 +83,18 @@ def rental_facts(spark: SparkSession, root: str, stored_at: str | None = None) -
     return facts.read(spark, path)
 
 
+def incremental_film_totals(
+    spark: SparkSession, root: str, until: dt.datetime = dt.datetime(2021, 6, 1), stored_at: str | None = None
+) -> DataFrame:
+    """Each film's totals from what arrived before ``until``, and again after the rest was added."""
+    t, store = RentalTables(spark, root), stored_at or fresh_work_dir(spark, "film-totals")
+    early = [F.col(c) < F.lit(until).cast("timestamp_ntz") for c in ("last_update", "payment_date")]
+    for batch, (rented, paid) in enumerate((early, [~e for e in early])):
+        film_totals.add_batch(store, batch, t.rental.where(rented), t.payment.where(paid), t.inventory)
+    before = film_totals.totals(t.film, store, 0).select("film_id", F.col("rentals").alias("rentals_before"), F.col("paid").alias("paid_before"))
+    return before.join(film_totals.totals(t.film, store, 1), "film_id")
+
+
 # Single operators ----------------------------------------------------------
 
 

@@ -48,13 +48,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from reelstat.functions.dates import as_date, check_range, date_range
 from reelstat.functions.feed_json import BAD_DAY, array_length, element_text, failure_reason, parse_records, product_id
 from reelstat.session import cut_lineage
 from reelstat.sources import feed
 from reelstat.sources.feed_source import register as register_feed_source
+from reelstat.sources.tables import read_part
 
 LATEST = "latest"
 EARLIEST = "earliest"
@@ -219,16 +219,6 @@ def append_quarantine(classified: DataFrame, store: SnapshotStore) -> None:
     failures(classified).write.mode("append").parquet(store.quarantine)
 
 
-def read_part(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """Read one part of a store; a part never written yet reads as empty."""
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _day_filter(df: DataFrame, date_from, date_to) -> DataFrame:
     if date_from is not None:
         df = df.where(F.col("process_date") >= F.lit(as_date(date_from)))

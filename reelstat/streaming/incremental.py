@@ -32,10 +32,11 @@ from reelstat.plans import snapshots
 from reelstat.plans.snapshots import SnapshotStore
 from reelstat.session import cut_lineage
 from reelstat.sources.feed import typed_responses
+from reelstat.sources.tables import read_part
 
 
 def _read_pending(spark: SparkSession, store: SnapshotStore) -> DataFrame:
-    return snapshots.read_part(spark, store.pending, snapshots.PENDING_SCHEMA)
+    return read_part(spark, store.pending, snapshots.PENDING_SCHEMA)
 
 
 def _newer_than(chosen: DataFrame, stored: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def load_parked_days(spark: SparkSession, store: SnapshotStore, start: dt.date,
     Repeating it changes nothing: stored days only give way to newer answers, and readers
     of the quarantine take each answer once.
     """
-    failed = snapshots.read_part(spark, store.later_failures, snapshots.QUARANTINE_SCHEMA)
+    failed = read_part(spark, store.later_failures, snapshots.QUARANTINE_SCHEMA)
     failed = failed.where(F.col("process_date").between(F.lit(start), F.lit(end)))
     failed.write.mode("append").parquet(store.quarantine)
     load_batch(spark.createDataFrame([], snapshots.CAPTURE_SCHEMA), store, start, end)
