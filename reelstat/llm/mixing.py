@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: A table of rates of so many sources is small enough to broadcast; beyond, it is joined by shuffles.
 BROADCAST_SOURCES = 20_000
+#: Larger rates are drawn as the sum of several smaller ones.
+LARGEST_RATE = 256
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, source: str = "source", size: float = 1.0) -> DataFrame:
@@ -49,6 +51,26 @@ def cumulative_poisson(rate: Column) -> Column:
     return F.aggregate(log_terms, start, add, lambda x: x["all"])
 
 
+def repetitions(rate: Column, chances: Column, draw: Column) -> Column:
+    """How often a document appears, from its hash ``draw``.
+
+    A Poisson number is the sum of independent ones whose means add up to its own, so a large
+    rate is drawn in parts of at most ``LARGEST_RATE``. ``chances`` are those of one part.
+    """
+
+    def one(hashed: Column) -> Column:
+        uniform = (F.pmod(hashed, F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+        return F.size(F.filter(chances, lambda p: p < uniform))
+
+    several = F.aggregate(F.sequence(F.lit(1), parts(rate)), F.lit(0), lambda total, part: total + one(F.xxhash64(draw, part)))
+    return F.when(rate <= LARGEST_RATE, one(draw)).otherwise(several)
+
+
+def parts(rate: Column) -> Column:
+    """In how many equal parts a rate is drawn."""
+    return F.greatest(F.ceil(rate / LARGEST_RATE), F.lit(1)).cast("int")
+
+
 def mix(
     docs: DataFrame,
     weights: DataFrame | None = None,
@@ -63,15 +85,14 @@ def mix(
     Copies of a document are equal rows; repeated input rows repeat equally often. A source
     without documents adds nothing. For ``weights`` and ``size`` see ``repetition_rates``.
     """
-    rates = repetition_rates(docs, weights, source, size).withColumn("chances", cumulative_poisson(F.col("rate")))
+    rates = repetition_rates(docs, weights, source, size).withColumn("chances", cumulative_poisson(F.col("rate") / parts(F.col("rate"))))
     # Counted no further than needed to tell whether the table may be broadcast.
     few = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     identity = F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed))
     rows = docs.select(F.struct("*").alias("doc"), F.col(source).cast("string").alias("source_key"), identity.alias("draw"))
     rates = rates.withColumnRenamed("source_key", "rated")
     joined = rows.join(F.broadcast(rates) if few else rates, F.col("source_key").eqNullSafe(F.col("rated")))
-    uniform = (F.pmod(F.col("draw"), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    times = F.size(F.filter("chances", lambda p: p < uniform))
+    times = repetitions(F.col("rate"), F.col("chances"), F.col("draw"))
     copies = joined.withColumn("times", times).where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
     # A uniform key spreads every source over all partitions, whatever its size.
     return copies.select("doc", F.xxhash64("draw", "copy").alias("place")).repartition("place").sortWithinPartitions("place").select("doc.*")
