@@ -64,6 +64,7 @@ top_category_by_rental_hours_nulls_last = _over_tables(reports.top_category_by_r
 segment_category_rental_hours = _over_tables(reports.segment_category_rental_hours)
 rental_hours_by_city = _over_tables(reports.rental_hours_by_city)
 overdue_rentals_by_store = _over_tables(reports.overdue_rentals_by_store, as_of=dt.datetime(2021, 9, 1))
+monthly_revenue_summary = _over_tables(reports.monthly_revenue_summary)
 join_chain = _over_tables(reports.join_chain)
 sold_out_hours_per_film = _over_tables(usage.sold_out_hours_per_film, as_of=dt.datetime(2021, 9, 1))
 renter_retention = _over_tables(usage.renter_retention)
@@ -249,6 +250,15 @@ def stock_out_periods(spark: SparkSession, root: str, stored_at: str | None = No
     return snapshots.stock_out_periods(snapshots.read_records(spark, store), snapshots.read_manifest(spark, store))
 
 
+def feed_field_profile(spark: SparkSession, root: str, stored_at: str | None = None) -> DataFrame:
+    """Fields and value types of the stored snapshots' records.
+
+    Reads the store at ``stored_at``; without it, stores every day first.
+    """
+    store = snapshots.SnapshotStore(stored_at) if stored_at else _full_store(spark, root, "snapshot-fields")
+    return snapshots.field_profile(snapshots.read_records(spark, store))
+
+
 def replay_quarantined_days(spark: SparkSession, root: str) -> DataFrame:
     """Store first answers, then reload every quarantined day; return the replayed days' records."""
     capture = feed.read_capture(spark, root)

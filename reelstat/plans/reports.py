@@ -434,6 +434,31 @@ def overdue_rentals_by_store(t: RentalTables, as_of: dt.datetime | None = None)
     )
 
 
+def monthly_revenue_summary(t: RentalTables) -> DataFrame:
+    """``(level, month, store_id, category, payments, revenue)``: revenue by category, store and month, and in all.
+
+    Payments without a known rental or copy have a NULL store and count all the same. At level
+    ``category`` a payment counts once for each category row of its film; the other levels
+    count it once, so stores add up to months and months to the total.
+    """
+    month = F.trunc("payment_date", "month").alias("month")
+    per_rental = t.payment.groupBy("rental_id", month).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    totals = [F.sum("n").alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("revenue")]
+    per_film = (
+        per_rental.join(t.rental.select("rental_id", "inventory_id"), "rental_id", "left")
+        .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", "left")
+        .groupBy("month", "store_id", "film_id")
+        .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    )
+    names = t.film_category.select("film_id", "category_id").join(t.category.select("category_id", "name"), "category_id", "left")
+    by_category = per_film.join(names, "film_id", "left").groupBy("month", "store_id", F.col("name").alias("category")).agg(*totals)
+    # 0, 1 and 3 tell which of month and store_id are summed over.
+    level = F.element_at(F.array(F.lit("store"), F.lit("month"), F.lit(None), F.lit("total")), F.grouping_id().cast("int") + 1)
+    others = per_film.rollup("month", "store_id").agg(level.alias("level"), *totals)
+    columns = ["level", "month", "store_id", "category", "payments", "revenue"]
+    return by_category.withColumn("level", F.lit("category")).select(*columns).union(others.withColumn("category", F.lit(None).cast("string")).select(*columns))
+
+
 # ---------------------------------------------------------------------------
 # The full chain
 # ---------------------------------------------------------------------------

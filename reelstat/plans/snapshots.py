@@ -424,6 +424,26 @@ def stock_out_periods(records: DataFrame, days: DataFrame) -> DataFrame:
     ).drop("period")
 
 
+def field_profile(records: DataFrame) -> DataFrame:
+    """``(field, type, records, first_day, last_day)``: the fields of stored records and the JSON types they hold.
+
+    Fields are told apart exactly as spelled. Of a field repeated within a record the last
+    value counts; records that aren't objects have none.
+    """
+    fields = F.from_json("record", "map<string,variant>", {"allowSingleQuotes": "false"})
+    objects = records.where(F.col("record").startswith("{")).select("process_date", fields.alias("fields"))
+    names = F.map_keys("fields")
+    last = F.filter(F.map_entries("fields"), lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]))
+    held = objects.select("process_date", F.explode(last).alias("entry"))
+    stored = F.regexp_extract(F.coalesce(F.schema_of_variant("entry.value"), F.lit("VOID")), "^[A-Z]+", 0)
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    kind = F.coalesce(*[F.when(stored == name, kind) for name, kind in kinds.items()], F.lit("number"))
+    return (
+        held.groupBy(F.col("entry.key").alias("field"), kind.alias("type"))
+        .agg(F.count(F.lit(1)).alias("records"), F.min("process_date").alias("first_day"), F.max("process_date").alias("last_day"))
+    )
+
+
 def snapshot_history(responses: DataFrame) -> DataFrame:
     """Every good answer per day, with its record count and whether it is the day's snapshot.
 

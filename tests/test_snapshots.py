@@ -264,3 +264,14 @@ def test_periods_out_of_stock_skip_missing_days_and_end_at_empty_ones(spark):
     days = spark.createDataFrame([(dt.date(2021, 1, day),) for day in stored], "process_date date")
     found = sorted((r.product_id, r.first_day.day, r.last_day.day, r.days) for r in snapshots.stock_out_periods(records, days).collect())
     assert found == [(5, 1, 4, 3), (5, 6, 6, 1), (7, 1, 1, 1), (7, 4, 4, 1), (7, 6, 6, 1)]
+
+
+def test_fields_are_told_apart_by_spelling_and_type(spark):
+    """Records are made up, odd ones included."""
+    bodies = ['{"a":1,"a":"x","A ":null}', '{"a":1.5,"b":{"c":[1]},"d":[],"e":true}', '"{x"', "[1]", "{}", '{"\\u0061":1e300}']
+    records = spark.createDataFrame([(dt.date(2021, 1, i), i, body) for i, body in enumerate(bodies, 1)], "process_date date, pos int, record string")
+    found = {(r.field, r.type): (r.records, r.first_day.day, r.last_day.day) for r in snapshots.field_profile(records).collect()}
+    assert found == {
+        ("a", "string"): (1, 1, 1), ("A ", "null"): (1, 1, 1), ("a", "number"): (2, 2, 6),
+        ("b", "object"): (1, 2, 2), ("d", "array"): (1, 2, 2), ("e", "boolean"): (1, 2, 2),
+    }

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators.quantiles import group_quantiles
-from reelstat.plans import rental_facts, references, usage
+from reelstat.plans import references, rental_facts, reports, usage
 from reelstat.sources.tables import RentalTables
 from tests.tables import write_tables
 
@@ -105,3 +105,24 @@ def test_storing_a_month_again_leaves_the_others(spark, stored_facts):
     removed = rental_facts.read(spark, path, "2021-04-01", "2021-04-30").count() - 3
     rental_facts.store(april, path)
     assert rental_facts.read(spark, path).count() == before - removed
+
+
+def test_revenue_counts_a_payment_once_above_the_categories(spark, scratch):
+    may, june = dt.datetime(2021, 5, 31, 23), dt.datetime(2021, 6, 1)
+    tables = {
+        "payment": (["payment_id", "rental_id", "amount", "payment_date"], [
+            (1, 1, Decimal("2.00"), may), (2, 1, None, june), (3, None, Decimal("1.00"), may), (4, 9, Decimal("0.50"), june),
+        ]),
+        "rental": (["rental_id", "inventory_id"], [(1, 1)]),
+        "inventory": (["inventory_id", "film_id", "store_id"], [(1, 1, 3)]),
+        "film_category": (["film_id", "category_id"], [(1, 1), (1, 2), (1, 2)]),
+        "category": (["category_id", "name"], [(1, "Drama"), (2, "Crime")]),
+    }
+    rows = reports.monthly_revenue_summary(RentalTables(spark, write_tables(spark, scratch, tables))).collect()
+    found = {(r.level, r.month and r.month.month, r.store_id, r.category): (r.payments, r.revenue and float(r.revenue)) for r in rows}
+    assert len(rows) == len(found) and found == {
+        ("category", 5, 3, "Drama"): (1, 2.0), ("category", 5, 3, "Crime"): (2, 4.0), ("category", 5, None, None): (1, 1.0),
+        ("category", 6, 3, "Drama"): (1, None), ("category", 6, 3, "Crime"): (2, None), ("category", 6, None, None): (1, 0.5),
+        ("store", 5, 3, None): (1, 2.0), ("store", 5, None, None): (1, 1.0), ("store", 6, 3, None): (1, None), ("store", 6, None, None): (1, 0.5),
+        ("month", 5, None, None): (2, 3.0), ("month", 6, None, None): (2, 0.5), ("total", None, None, None): (4, 3.5),
+    }
