@@ -10,6 +10,7 @@ a new folder below the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from reelstat.plans import rental_facts as facts
 from reelstat.session import fresh_work_dir
 from reelstat.sources import feed, tables
 from reelstat.sources.tables import RentalTables
+from reelstat.streaming import incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -259,6 +261,27 @@ def feed_field_profile(spark: SparkSession, root: str, stored_at: str | None = N
     return snapshots.field_profile(snapshots.read_records(spark, store))
 
 
+def extend_daily_load(
+    spark: SparkSession, root: str, date_from: str = "2021-07-19", ends: tuple[str, ...] = ("2021-08-10", "2021-08-23"), stored_at: str | None = None
+) -> DataFrame:
+    """Run the streaming load once for each end date; per day, the run that stored it and its failures.
+
+    A later run resumes from the checkpoint, so it loads days that had been received before
+    without a new answer.
+    """
+    work = stored_at or fresh_work_dir(spark, "extended-load")
+    store, starts = snapshots.SnapshotStore(f"{work}/store"), []
+    for end in ends:
+        starts.append(time.time_ns())
+        # A table of a single file can only be streamed by a pattern.
+        answers = feed.read_capture_stream(spark, tables.table_path(root, "stock_feed") + "*")
+        incremental.start_incremental_load(answers, store, date_from, end, f"{work}/checkpoint").awaitTermination()
+    history = incremental.load_history(spark, store, date_from, FEED_SPAN_TO)
+    # The run that stored a day is the last one that began before it was stored.
+    run = F.size(F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col("load_id")))
+    return history.select("process_date", F.when(F.col("load_id").isNotNull(), run).alias("run"), "records", "failed")
+
+
 def replay_quarantined_days(spark: SparkSession, root: str) -> DataFrame:
     """Store first answers, then reload every quarantined day; return the replayed days' records."""
     capture = feed.read_capture(spark, root)

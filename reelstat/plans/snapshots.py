@@ -237,7 +237,10 @@ def read_records(
 
 
 def read_manifest(spark: SparkSession, store: SnapshotStore) -> DataFrame:
-    """The stored answer of each day: ``(process_date, response_id, fetched_at, records)``."""
+    """The stored answer of each day: ``(process_date, response_id, fetched_at, records, load_id)``.
+
+    ``load_id`` is the time at which it was stored, in nanoseconds since 1970.
+    """
     log = read_part(spark, store.manifest, MANIFEST_SCHEMA)
     # Each load writes one entry per day, so the latest load id picks one entry.
     latest = log.groupBy(F.col("process_date").alias("latest_day")).agg(F.max("load_id").alias("latest_load"))
@@ -245,7 +248,7 @@ def read_manifest(spark: SparkSession, store: SnapshotStore) -> DataFrame:
         F.broadcast(latest),
         (F.col("process_date") == F.col("latest_day")) & (F.col("load_id") == F.col("latest_load")),
     )
-    return current.select("process_date", "response_id", "fetched_at", "records").dropDuplicates(["process_date"])
+    return current.select("process_date", "response_id", "fetched_at", "records", "load_id").dropDuplicates(["process_date"])
 
 
 def read_quarantine(spark: SparkSession, store: SnapshotStore) -> DataFrame:

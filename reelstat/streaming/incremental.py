@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstat.functions.dates import as_date, check_range
+from reelstat.functions.dates import as_date, check_range, date_range
 from reelstat.functions.feed_json import array_length
 from reelstat.plans import snapshots
 from reelstat.plans.snapshots import SnapshotStore
@@ -151,3 +151,18 @@ def start_incremental_load(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def load_history(spark: SparkSession, store: SnapshotStore, date_from: dt.date | str, date_to: dt.date | str) -> DataFrame:
+    """``(process_date, load_id, records, failed)``: when each day was stored, and its failures on record.
+
+    ``load_id`` and ``records`` are NULL for days not stored. Failures of days that the load's
+    range doesn't cover yet are included.
+    """
+    failures = [read_part(spark, part, snapshots.QUARANTINE_SCHEMA) for part in (store.quarantine, store.later_failures)]
+    failed = failures[0].union(failures[1]).select("response_id", "process_date").distinct()
+    failed = failed.groupBy("process_date").agg(F.count(F.lit(1)).alias("failed"))
+    stored = snapshots.read_manifest(spark, store).select("process_date", "load_id", "records")
+    days = date_range(spark, date_from, date_to).withColumnRenamed("day", "process_date")
+    history = days.join(stored, "process_date", "left").join(failed, "process_date", "left")
+    return history.select("process_date", "load_id", "records", F.coalesce("failed", F.lit(0)).alias("failed"))
