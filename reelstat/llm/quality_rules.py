@@ -162,6 +162,8 @@ def judge(
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance"]
         return pd.DataFrame(rows, columns=names)
 
-    joined = docs.join(references, F.col(language).cast("string") == F.col("_language"), "left")
-    quality = measure(F.col(text), F.col(language).cast("string"), *(F.col(f"_usual.{c}") for c in usual))
-    return joined.withColumn("quality", quality).drop("_language", "_usual")
+    rows = docs.select(F.struct("*").alias("doc"))
+    spoken = F.col("doc")[language].cast("string")
+    joined = rows.join(references, spoken == F.col("_language"), "left")
+    quality = measure(F.col("doc")[text], spoken, *(F.col(f"_usual.{c}") for c in usual))
+    return joined.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "quality"], quality.alias("quality"))
