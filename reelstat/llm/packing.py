@@ -10,9 +10,10 @@ Martello and Toth's reduction, then fills the rest best-fit.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pandas as pd
@@ -22,38 +23,68 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.storage import written
-from reelstat.llm.token_counts import MEMORY, SEPARATORS, STRETCH, TokenCounter
+from reelstat.llm.token_counts import MEMORY, TokenCounter
 
-#: Stretches that a separable tokenizer encodes on their own, words without a stop or comma after them.
-WORD_OR_STRETCH = re.compile(r"\s*+[^\W\d_]++(?=[.,]\s)|" + STRETCH.pattern)
+#: White space beyond ASCII, in UTF-8.
+WIDE_SPACE = re.compile(b"|".join(chr(c).encode() for c in range(0x80, 0x3001) if chr(c).isspace()))
 #: The lengths of the pieces in a sequence, in order.
 Pattern = tuple[int, ...]
 
 
+def piece_ends(added: Iterable[str]) -> np.ndarray:
+    """For two neighbouring bytes of UTF-8, whether a byte-level tokenizer always cuts between them.
+
+    It cuts after letters, digits and punctuation where another kind follows, except after an
+    apostrophe, which may begin a contraction. Beyond ASCII only white space is told apart, and
+    what precedes it must not be ``WIDE_SPACE``. Tokens in ``added`` are never cut.
+    """
+    kind = np.zeros(256, np.int8)
+    kind[128:] = 5
+    for number, characters in enumerate((ascii_letters, digits, punctuation, " \t\n\r\v\f"), 1):
+        kind[[*characters.encode()]] = number
+    left, right = kind[:, None], kind
+    ends = np.isin(left, (1, 2, 3)) & np.isin(right, (1, 2, 3, 4)) & (left != right) | (left == 5) & (right == 4)
+    ends[ord("'")] = right == 4
+    for a, b in chain.from_iterable(pairwise(token.encode()) for token in added):
+        ends[a, b] = False
+    return ends
+
+
 class TokenEncoder(TokenCounter):
     """Token ids as the tokenizers library gives them, packed as little-endian 32-bit integers."""
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
         self.packed: dict[str, bytes] = {}
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        #: A word ends before a stop or comma, unless an added token may span it.
-        self.stretch = STRETCH if any(set(",.") & set(t.content) for t in added) else WORD_OR_STRETCH
+        self.ends = piece_ends(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def _pack(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        return [packed[4 * a : 4 * b] for a, b in pairwise(accumulate(map(len, ids), initial=0))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each whole text, without added special tokens."""
+        """Ids of each whole text, without added special tokens.
+
+        All texts are cut into stretches at once, and each different stretch is encoded once.
+        """
         if not self.separable:
             return self._pack(texts)
         if len(self.packed) > MEMORY:
             self.packed.clear()
-        # Texts that can't be divided are a stretch of their own.
-        divided = [[t] if SEPARATORS.search(t) else self.stretch.findall(t) for t in texts]
-        new = [s for s in set(chain.from_iterable(divided)) if s not in self.packed]
+        encoded = [t.encode() for t in texts]
+        joined, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        data, cut = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+        cut[1:-1] = self.ends[data[:-1], data[1:]]
+        cut[[space.end() for space in WIDE_SPACE.finditer(joined)]] = False
+        cut[bounds] = True
+        starts = np.flatnonzero(cut)
+        stretches = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(joined)).dictionary_encode()
+        different = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [s for s in different if s not in self.packed]
         self.packed.update(zip(new, self._pack(new), strict=True))
-        return [b"".join(map(self.packed.__getitem__, stretches)) for stretches in divided]
+        ids = np.array([self.packed[s] for s in different], object)[stretches.indices.to_numpy()]
+        return [b"".join(ids[a:b]) for a, b in pairwise(np.searchsorted(starts, bounds))]
 
 
 @lru_cache(maxsize=2)

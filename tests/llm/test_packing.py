@@ -59,6 +59,24 @@ def unpacked(rows, capacity):
     return documents
 
 
+def test_ids_equal_the_library_wherever_texts_are_cut():
+    rng = random.Random(4)
+    parts = [*map(chr, range(128)), "'s", "'ll", "é", "²", "…", "\xa0", "\x85", "\u2003", "\u3000", "日本", "<|endoftext|>", "<|end", *"  \n\nabT7" * 4]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(5000)]
+    encoder = packing.TokenEncoder(MODEL)
+    wanted = [e.ids for e in Tokenizer.from_file(MODEL).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == wanted
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(monkeypatch):
+    encoder, encoded = packing.TokenEncoder(MODEL), []
+    pack = encoder._pack
+    monkeypatch.setattr(encoder, "_pack", lambda texts: encoded.extend(texts) or pack(texts))
+    encoder.encode(["a word! a word? a word; a word) a word", "a word's a word"])
+    encoder.encode(["a word: a word"])
+    assert sorted(encoded) == sorted(["a", " a", " word", "!", "?", ";", ")", "'s", ":"])
+
+
 @pytest.mark.parametrize("capacity", [7, 64])
 def test_documents_come_back_from_their_sequences(spark, capacity):
     rng = random.Random(8)
